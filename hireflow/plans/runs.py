@@ -15,8 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import Period, ReportScope, Settings
-from hireflow.operators import health, reports
+from hireflow.operators import bulk, experiments, health, ingest, reports, snapshots, syndication
+from hireflow.plans import bulk as bulk_plan
+from hireflow.plans import experiments as ab_plan
+from hireflow.plans import feed as feed_plan
+from hireflow.plans import ingestion, reporting
 from hireflow.schemas import schema
+from hireflow.sources import export, feed_xml
+from hireflow.sources.payloads import decode_applications as decode_bodies
+from hireflow.sources.storage import new_folder, write_snapshot
 from hireflow.sources.tables import load_table, read_table, table_path
 
 # Parameters of the sample deployment.
@@ -165,3 +172,298 @@ def posting_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.orphan_postings(_t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"))
+
+
+def posting_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reporting.posting_dashboard(
+        spark, _t(spark, base_dir, "postings"), REPORT_PERIOD, new_folder(spark, "posting_dashboard"),
+        as_of=MONITOR_AS_OF)
+
+
+def application_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reporting.application_report(
+        spark, _t(spark, base_dir, "applicants"), _t(spark, base_dir, "openings"), _scope(),
+        new_folder(spark, "application_report"))
+
+
+def export_integration_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    report = reports.integration_report(
+        _t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"),
+        _t(spark, base_dir, "applicants"), REPORT_PERIOD, CHANNEL)
+    return export.export_report(report, new_folder(spark, "export_integration_report"),
+                                "integration_report", FEED_AS_OF)
+
+
+def merge_opening_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    merged = snapshots.merge_opening_changes(_t(spark, base_dir, "openings"), _t(spark, base_dir, "opening_changes"))
+    path = write_snapshot(merged, new_folder(spark, "merge_opening_changes"), "openings")
+    return spark.read.parquet(path).select(
+        "job_id", "job_title", "company", "status", "post_enabled", "city", "country", "lower_range",
+        "upper_range", "created_at", "modified_at")
+
+
+# Syndication ------------------------------------------------------------------------------
+
+def normalize_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syndication.normalize_openings(_t(spark, base_dir, "openings"), SETTINGS)
+
+
+def _candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syndication.posting_candidates(_t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"),
+                                          SETTINGS)
+
+
+def posting_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _candidates(spark, base_dir).select("job_id", "job_title", "company", "created_at")
+
+
+def draft_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syndication.draft_postings(_candidates(spark, base_dir), _t(spark, base_dir, "currencies"),
+                                      SETTINGS).select(
+        "job_id", "status", "method", "job_title", "company", "employment_type", "currency", "location",
+        "salary_range", "application_url", "feed_included")
+
+
+def build_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syndication.build_feed(_t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"), SETTINGS)
+
+
+def api_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syndication.api_requests(_candidates(spark, base_dir), SETTINGS)
+
+
+def api_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syndication.api_results(_t(spark, base_dir, "responses")).drop("received_at")
+
+
+def apply_posting_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    ledger = syndication.apply_posting_results(
+        _t(spark, base_dir, "postings"), syndication.api_results(_t(spark, base_dir, "responses")),
+        SETTINGS, SYNC_AS_OF)
+    path = write_snapshot(ledger, new_folder(spark, "apply_posting_results"), "postings")
+    return spark.read.parquet(path).select(
+        "posting_id", "job_id", "status", "board_job_id", "job_url", "posted_at", "last_sync_at",
+        "error_message", "feed_included")
+
+
+def sync_board_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    synced = syndication.sync_board_ids(_t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"))
+    path = write_snapshot(synced, new_folder(spark, "sync_board_ids"), "openings")
+    return spark.read.parquet(path).select("job_id", "board_job_id")
+
+
+def mark_feed_included(spark: SparkSession, base_dir: str) -> DataFrame:
+    postings = _t(spark, base_dir, "postings")
+    feed = syndication.build_feed(postings, _t(spark, base_dir, "openings"), SETTINGS)
+    path = write_snapshot(syndication.mark_feed_included(postings, feed), new_folder(spark, "mark_feed_included"),
+                          "postings")
+    return spark.read.parquet(path).select("posting_id", "feed_included")
+
+
+def touch_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    postings = _t(spark, base_dir, "postings")
+    outcomes, ledger = syndication.touch_sync(postings, postings.select("job_id"), SYNC_AS_OF)
+    write_snapshot(ledger, new_folder(spark, "touch_sync"), "postings")
+    return outcomes
+
+
+def write_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    feed = syndication.build_feed(_t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"), SETTINGS)
+    return feed_xml.write_feed(spark, feed.select(*feed_plan.FEED_COLUMNS), new_folder(spark, "write_feed"),
+                               SETTINGS.feed_publisher, SETTINGS.feed_publisher_url, FEED_AS_OF)
+
+
+def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_xml.read_feed(_t(spark, base_dir, "feed_docs"))
+
+
+def audit_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_xml.audit_feeds(_t(spark, base_dir, "feed_docs"))
+
+
+def append_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    current = feed_xml.current_feed(_t(spark, base_dir, "feed_docs"))
+    return syndication.append_feed(current, _candidates(spark, base_dir), SETTINGS, FEED_AS_OF)
+
+
+def regenerate_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_plan.regenerate_feed(spark, _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),
+                                     SETTINGS, FEED_AS_OF, new_folder(spark, "regenerate_feed"))
+
+
+def post_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_plan.post_openings(
+        spark, _t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"),
+        _t(spark, base_dir, "currencies"), SETTINGS, FEED_AS_OF, new_folder(spark, "post_openings"),
+        feed_docs=_t(spark, base_dir, "feed_docs"))
+
+
+def failure_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_plan.failure_monitor(spark, _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),
+                                     SETTINGS, MONITOR_AS_OF, new_folder(spark, "failure_monitor"))
+
+
+# Ingestion ----------------------------------------------------------------------------------
+
+def verify_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.verify_envelopes(_t(spark, base_dir, "envelopes"), SETTINGS.webhook_secret).select(
+        "envelope_id", "received_at", "signature", "authentic")
+
+
+def decode_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    authentic = ingest.verify_envelopes(_t(spark, base_dir, "envelopes"), SETTINGS.webhook_secret).where(
+        "authentic")
+    return decode_bodies(authentic).select(
+        "envelope_id", "received_at", "malformed", "application_id", "board_job_id", "external_id", "name",
+        "email", "phone", "title", "date", "resume_url", "cover_letter", "answers")
+
+
+def _judged(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.judge_envelopes(
+        _t(spark, base_dir, "envelopes"), _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),
+        _t(spark, base_dir, "applicants"), SETTINGS)
+
+
+def _decoded_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    first = ingest.verify_envelopes(ingest.first_deliveries(_t(spark, base_dir, "envelopes")),
+                                    SETTINGS.webhook_secret)
+    return decode_bodies(first.where("authentic")).where(~F.col("malformed"))
+
+
+def resolve_opening(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.resolve_opening(_decoded_first(spark, base_dir), _t(spark, base_dir, "postings"),
+                                  _t(spark, base_dir, "openings")).select("envelope_id", "job_id", "via")
+
+
+def dedupe_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    resolved = ingest.resolve_opening(_decoded_first(spark, base_dir), _t(spark, base_dir, "postings"),
+                                      _t(spark, base_dir, "openings")).where(F.col("job_id").isNotNull())
+    return ingest.dedupe_applications(resolved, _t(spark, base_dir, "applicants")).select(
+        "envelope_id", "duplicate")
+
+
+def build_applicants(spark: SparkSession, base_dir: str) -> DataFrame:
+    accepted = _judged(spark, base_dir).where(F.col("outcome") == "accepted")
+    return ingest.build_applicants(accepted, CHANNEL)
+
+
+def notification_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.notification_recipients(_t(spark, base_dir, "staff"), SETTINGS.contact_email)
+
+
+def applicant_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
+    new = ingest.build_applicants(_judged(spark, base_dir).where(F.col("outcome") == "accepted"), CHANNEL)
+    recipients = ingest.notification_recipients(_t(spark, base_dir, "staff"), SETTINGS.contact_email)
+    return ingest.applicant_notifications(new, recipients, SETTINGS)
+
+
+def register_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.register_sources(_t(spark, base_dir, "applicants"), (*KNOWN_SOURCES, CHANNEL))
+
+
+def resume_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.resume_catalog(_decoded_first(spark, base_dir), _t(spark, base_dir, "resume_files"))
+
+
+def ingest_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion.ingest_applications(
+        spark, _t(spark, base_dir, "envelopes"), _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),
+        _t(spark, base_dir, "applicants"), _t(spark, base_dir, "staff"), SETTINGS,
+        new_folder(spark, "ingest_applications"), KNOWN_SOURCES)
+
+
+def daily_ingest_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingestion.daily_ingest_outcomes(_judged(spark, base_dir))
+
+
+# A/B tests ----------------------------------------------------------------------------------
+
+def validate_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.validate_campaigns(_t(spark, base_dir, "campaigns"), _t(spark, base_dir, "openings"))
+
+
+def default_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.default_variants(_t(spark, base_dir, "campaigns"), _t(spark, base_dir, "openings")).select(
+        "campaign_id", "a_title", "a_description", "b_title", "b_description")
+
+
+def campaign_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    current = _t(spark, base_dir, "campaigns")
+    previous = current.withColumn("status", F.lit("Planning"))
+    return experiments.campaign_transitions(previous, current)
+
+
+def spawn_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    campaigns, openings = _t(spark, base_dir, "campaigns"), _t(spark, base_dir, "openings")
+    ready, _ = experiments.launchable(campaigns, openings)
+    return experiments.spawn_variants(experiments.default_variants(ready, openings), openings).select(
+        *ab_plan.LAUNCH_COLUMNS)
+
+
+def launch_ab_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ab_plan.launch_ab_tests(spark, _t(spark, base_dir, "campaigns"), _t(spark, base_dir, "openings"),
+                                   new_folder(spark, "launch_ab_tests"))
+
+
+def variant_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.variant_metrics(_t(spark, base_dir, "campaigns"), _t(spark, base_dir, "applicants"))
+
+
+def ab_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    metrics = experiments.variant_metrics(_t(spark, base_dir, "campaigns"), _t(spark, base_dir, "applicants"))
+    return experiments.ab_significance(metrics).select("campaign_id", "chi2", "significant", "confidence",
+                                                       "winner")
+
+
+def ab_conclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    campaigns = _t(spark, base_dir, "campaigns")
+    verdicts = experiments.ab_significance(experiments.variant_metrics(campaigns, _t(spark, base_dir, "applicants")))
+    return experiments.ab_conclusions(campaigns, verdicts)
+
+
+def complete_ab_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ab_plan.complete_ab_tests(spark, _t(spark, base_dir, "campaigns"), _t(spark, base_dir, "applicants"),
+                                     new_folder(spark, "complete_ab_tests"))
+
+
+def promote_winners(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ab_plan.promote_winners(spark, _t(spark, base_dir, "campaigns"), _t(spark, base_dir, "applicants"),
+                                   _t(spark, base_dir, "openings"), new_folder(spark, "promote_winners"))
+
+
+# Bulk commands ----------------------------------------------------------------------------
+
+def select_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bulk.select_openings(_t(spark, base_dir, "openings"), company=SAMPLE_COMPANY, status="Open", limit=100)
+
+
+def _apply(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    return bulk_plan.apply_commands(
+        spark, _t(spark, base_dir, "commands"), _t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"),
+        _t(spark, base_dir, "currencies"), SETTINGS, FEED_AS_OF, new_folder(spark, job))
+
+
+def bulk_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bulk.bulk_outcomes(_apply(spark, base_dir, "bulk_apply"))
+
+
+def bulk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = bulk.evaluate_commands(_t(spark, base_dir, "commands"), _t(spark, base_dir, "openings"),
+                                _t(spark, base_dir, "postings"))
+    return bulk.bulk_summary(bulk.bulk_outcomes(ev))
+
+
+def bulk_update_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = _apply(spark, base_dir, "bulk_update_status")
+    return ev.where(F.col("operation") == bulk.UPDATE_STATUS).select(
+        "seq", "job_id", "success", "message", "final_status")
+
+
+def bulk_set_posting(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = _apply(spark, base_dir, "bulk_set_posting")
+    return ev.where(F.col("operation") == bulk.POST).select("seq", "job_id", "success", "message")
+
+
+def bulk_remove(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = _apply(spark, base_dir, "bulk_remove")
+    return ev.where(F.col("operation") == bulk.REMOVE).select("seq", "job_id", "success", "message", "ledger_rows")
