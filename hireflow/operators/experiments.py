@@ -217,12 +217,12 @@ def promote_winners(verdicts: DataFrame, openings: DataFrame) -> tuple[DataFrame
     """(outcomes, promoted openings): copy each winning variant as '<title> (Optimized)'."""
     win_id = (F.when(F.col("winner") == VARIANT_A, F.col("a_job_id"))
               .when(F.col("winner") == VARIANT_B, F.col("b_job_id")))
-    w = verdicts.select("campaign_id", win_id.alias("source_job_id"))
+    w = verdicts.select("campaign_id", win_id.alias("source_job_id")).alias("w")
     src = openings.alias("o")
-    j = w.join(src, F.col("source_job_id") == F.col("o.job_id"), "left")
+    j = w.join(src, F.col("w.source_job_id") == F.col("o.job_id"), "left")
     promoted = F.col("o.job_id").isNotNull()
     outcomes = j.select(
-        "campaign_id", promoted.alias("promoted"),
+        F.col("w.campaign_id").alias("campaign_id"), promoted.alias("promoted"),
         F.when(promoted, F.col("source_job_id")).alias("source_job_id"),
         F.when(promoted, F.concat(F.col("o.job_title"), F.lit(" (Optimized)"))).alias("job_title"),
         F.when(promoted, F.col("o.company")).alias("company"),

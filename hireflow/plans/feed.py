@@ -16,7 +16,7 @@ FEED_COLUMNS = ("title", "date", "referencenumber", "url", "company", "city", "d
                 "salary")
 
 
-def _pair_posting_ids(written: DataFrame, feed: DataFrame) -> DataFrame:
+def pair_posting_ids(written: DataFrame, feed: DataFrame) -> DataFrame:
     """Give read-back jobs their ledger ids; an opening listed twice has identical rows."""
     w_order = Window.partitionBy("referencenumber").orderBy("path")
     f_order = Window.partitionBy("referencenumber").orderBy("posting_id")
@@ -37,7 +37,7 @@ def regenerate_feed(spark: SparkSession, postings: DataFrame, openings: DataFram
                         cfg.feed_publisher, cfg.feed_publisher_url, as_of)
     write_snapshot(syndication.mark_feed_included(postings, feed), folder, "postings")
     written = feed_xml.read_feed(feed_xml.read_documents(spark, f"{folder}/feed"))
-    return _pair_posting_ids(written, feed)
+    return pair_posting_ids(written, feed)
 
 
 def failure_monitor(spark: SparkSession, postings: DataFrame, openings: DataFrame, cfg: Settings,

@@ -467,3 +467,49 @@ def bulk_set_posting(spark: SparkSession, base_dir: str) -> DataFrame:
 def bulk_remove(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = _apply(spark, base_dir, "bulk_remove")
     return ev.where(F.col("operation") == bulk.REMOVE).select("seq", "job_id", "success", "message", "ledger_rows")
+
+
+# Streams --------------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A stored table read as a file stream (the folder, filtered to the table's files)."""
+    return (spark.readStream.schema(schema(name)).option("maxFilesPerTrigger", 1)
+            .option("pathGlobFilter", f"{name}.parquet").parquet(base_dir))
+
+
+def stream_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hireflow.streaming import jobs as streams
+
+    store = new_folder(spark, "stream_applications")
+    streams.stream_applications(
+        spark, _stream(spark, base_dir, "envelopes"), _t(spark, base_dir, "postings"),
+        _t(spark, base_dir, "openings"), _t(spark, base_dir, "applicants"), SETTINGS, store)
+    return streams.stream_outcomes(spark, store)
+
+
+def stream_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hireflow.streaming import jobs as streams
+
+    store = new_folder(spark, "stream_postings")
+    streams.stream_postings(spark, _stream(spark, base_dir, "opening_changes"), _t(spark, base_dir, "postings"),
+                            _t(spark, base_dir, "currencies"), SETTINGS, FEED_AS_OF, store)
+    return streams.stream_posted(spark, store)
+
+
+def refresh_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hireflow.streaming import jobs as streams
+
+    store = new_folder(spark, "refresh_feed_stream")
+    openings = _t(spark, base_dir, "openings")
+    streams.refresh_feed_stream(spark, _stream(spark, base_dir, "postings"), openings, SETTINGS, FEED_AS_OF, store)
+    return streams.latest_feed(spark, store, openings, SETTINGS)
+
+
+def stream_failure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hireflow.streaming import jobs as streams
+
+    store = new_folder(spark, "stream_failure_alerts")
+    streams.stream_failure_alerts(spark, _stream(spark, base_dir, "postings"), store)
+    daily = streams.daily_failures(spark, store)
+    write_snapshot(streams.failure_alert_rows(daily, SETTINGS.contact_email), store, "alerts")
+    return daily
