@@ -95,18 +95,36 @@ def write_feed(
     per written document: its path and job count.
     """
     build_date = rfc822(as_of)
+    header, footer = _header_lines(publisher, publisher_url, build_date), f"</{ROOT_TAG}>"
     lines = feed.select(job_element(feed).alias("value"))
     if documents is not None:
         lines = lines.repartition(documents)
-    elif lines.rdd.getNumPartitions() == 0:
-        lines = lines.repartition(1)
-    wrapped = lines.mapInArrow(
-        _document_wrapper(_header_lines(publisher, publisher_url, build_date), f"</{ROOT_TAG}>"),
-        "value string")
+    wrapped = lines.mapInArrow(_document_wrapper(header, footer), "value string")
     wrapped.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(folder)
+    if not _keep_documents(spark, folder):
+        # An empty input has no partitions to wrap: write the header-only feed.
+        (spark.createDataFrame([(line,) for line in [*header, footer]], "value string").coalesce(1)
+         .write.mode("append").text(folder))
     return written_documents(spark, folder)
 
 
+def _keep_documents(spark: SparkSession, folder: str) -> bool:
+    """Drop empty part files this write produced; report whether any document remains."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    kept = False
+    for st in fs.listStatus(root):
+        name = str(st.getPath().getName())
+        if not name.startswith("part-"):
+            continue
+        if st.getLen() == 0:
+            fs.delete(st.getPath(), False)
+        else:
+            kept = True
+    return kept
+
+
 def written_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per written document: path and number of job elements."""
     text = spark.read.text(folder).select(F.col("_metadata.file_path").alias("path"), "value")
