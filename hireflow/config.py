@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,7 +87,6 @@ class ReportScope:
     job: str | None = None
     source: str | None = None
     channel: str = "JobBoard"
-    extra: dict = field(default_factory=dict)
 
 
 def ts_lit(value: dt.datetime | str) -> Column:

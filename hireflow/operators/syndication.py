@@ -98,7 +98,8 @@ def draft_postings(candidates: DataFrame, currencies: DataFrame, cfg: Settings)
     )
 
 
-def feed_job_columns(openings_side: DataFrame, cfg: Settings, date: Column) -> list[Column]:
+def feed_job_columns(cfg: Settings, date: Column) -> list[Column]:
+    """Feed job fields from opening columns, with the given date text."""
     return [
         F.col("job_title").alias("title"),
         date.alias("date"),
@@ -116,13 +117,13 @@ def build_feed(postings: DataFrame, openings: DataFrame, cfg: Settings) -> DataF
     """One feed row per live ledger row (Posted or Active) whose opening exists."""
     live = postings.where(F.col("status").isin(*LIVE_STATUSES)).select("posting_id", "job_id")
     joined = live.join(openings, "job_id")
-    return joined.select("posting_id", *feed_job_columns(joined, cfg, feed_date(F.col("created_at"))))
+    return joined.select("posting_id", *feed_job_columns(cfg, feed_date(F.col("created_at"))))
 
 
 def append_rows(candidates: DataFrame, cfg: Settings, as_of: dt.datetime) -> DataFrame:
     """Feed rows of newly posted openings, dated as_of, with category and experience."""
     return candidates.select(
-        *feed_job_columns(candidates, cfg, feed_date(ts_lit(as_of))),
+        *feed_job_columns(cfg, feed_date(ts_lit(as_of))),
         blank_to_null(F.col("designation")).alias("category"),
         blank_to_null(F.col("experience")).alias("experience"),
     )

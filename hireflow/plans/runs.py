@@ -281,6 +281,10 @@ def audit_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_xml.audit_feeds(_t(spark, base_dir, "feed_docs"))
 
 
+def feed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_xml.feed_changes(_t(spark, base_dir, "feed_docs"))
+
+
 def append_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     current = feed_xml.current_feed(_t(spark, base_dir, "feed_docs"))
     return syndication.append_feed(current, _candidates(spark, base_dir), SETTINGS, FEED_AS_OF)
@@ -365,6 +369,12 @@ def resume_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.resume_catalog(_decoded_first(spark, base_dir), _t(spark, base_dir, "resume_files"))
 
 
+def resume_fetch_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    decoded = _decoded_first(spark, base_dir)
+    files = _t(spark, base_dir, "resume_files")
+    return ingest.resume_fetch_gaps(ingest.resume_catalog(decoded, files), decoded, files)
+
+
 def ingest_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingestion.ingest_applications(
         spark, _t(spark, base_dir, "envelopes"), _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),

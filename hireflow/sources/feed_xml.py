@@ -205,5 +205,36 @@ def current_feed(docs: DataFrame) -> DataFrame:
     return read_feed(docs.join(newest, "path", "left_semi"))
 
 
+def feed_changes(docs: DataFrame) -> DataFrame:
+    """Jobs added, removed or changed between the two newest well-formed documents.
+
+    Documents are ordered by fetched_at, then path. A job is keyed by its
+    referencenumber; unchanged jobs give no row.
+    """
+    candidates = _parsed(docs).where("well_formed").select("path", "fetched_at")
+    newest = candidates.agg(F.max(F.struct("fetched_at", "path")).alias("m")).select(
+        F.col("m.path").alias("path"), F.lit(1).alias("age"))
+    previous = (candidates.join(newest, "path", "left_anti")
+                .agg(F.max(F.struct("fetched_at", "path")).alias("m"))
+                .select(F.col("m.path").alias("path"), F.lit(2).alias("age")))
+    ranked = newest.unionByName(previous).where(F.col("path").isNotNull())
+    jobs = read_feed(docs.join(ranked.select("path", "age"), "path")).join(ranked.select("path", "age"), "path")
+    fields = [f for f in JOB_FIELDS if f != "referencenumber"]
+    state = F.struct(*[F.col(f) for f in fields])
+    per_doc = jobs.groupBy("referencenumber").agg(
+        F.max(F.when(F.col("age") == 1, state)).alias("new"),
+        F.max(F.when(F.col("age") == 2, state)).alias("old"),
+        F.max(F.when(F.col("age") == 1, True)).alias("in_new"),
+        F.max(F.when(F.col("age") == 2, True)).alias("in_old"),
+    )
+    change = (F.when(F.col("in_new") & F.col("in_old").isNull(), F.lit("added"))
+              .when(F.col("in_old") & F.col("in_new").isNull(), F.lit("removed"))
+              .when(~F.col("new").eqNullSafe(F.col("old")), F.lit("changed")))
+    return per_doc.select(
+        "referencenumber", change.alias("change"),
+        F.coalesce(F.col("new.title"), F.col("old.title")).alias("title"),
+    ).where(F.col("change").isNotNull())
+
+
 __all__ = ["write_feed", "read_feed", "audit_feeds", "current_feed", "read_documents",
            "written_documents", "xml_text"]

@@ -170,3 +170,18 @@ def test_resume_file_names(spark):
          "fetched_at": ts("2025-01-01 00:00:00")}])
     got = {r.envelope_id: (r.path, r.file_name) for r in ingest.resume_catalog(decoded, files).collect()}
     assert got == {"e1": ("p1", "Ann ONeil_resume.pdf"), "e2": ("p2", "candidate_resume.doc"), "e3": (None, None)}
+
+
+def test_resume_fetch_gaps_by_day(spark):
+    decoded = spark.createDataFrame(
+        [("e1", dt.datetime(2026, 1, 1, 9), "u1", "A"), ("e2", dt.datetime(2026, 1, 1, 10), "u2", "B"),
+         ("e3", dt.datetime(2026, 1, 2, 9), "u3", "C")],
+        "envelope_id string, received_at timestamp_ntz, resume_url string, name string")
+    files = table(spark, "resume_files", [
+        {"resume_url": "u1", "path": "p1", "content_type": "application/pdf", "size_bytes": 10,
+         "fetched_at": ts("2026-01-01 00:00:00")},
+        {"resume_url": "u3", "path": "p3", "content_type": None, "size_bytes": 0,
+         "fetched_at": ts("2026-01-02 00:00:00")}])
+    catalog = ingest.resume_catalog(decoded, files)
+    got = sorted(tuple(r) for r in ingest.resume_fetch_gaps(catalog, decoded, files).collect())
+    assert got == [(dt.date(2026, 1, 1), 2, 1, 1, 0), (dt.date(2026, 1, 2), 1, 1, 0, 1)]

@@ -146,3 +146,19 @@ def test_any_ledger_row_blocks_posting(spark):
     off = Settings(auto_post=False)
     assert syndication.posting_candidates(o, p, off).count() == 0
     assert syndication.posting_candidates(o, p, off, manual=True).count() == 2
+
+
+def test_feed_changes_between_the_two_newest_documents(spark):
+    def doc(jobs):
+        body = "".join(f"<job><title>{t}</title><referencenumber>{r}</referencenumber></job>" for r, t in jobs)
+        return f"<source><publisher>p</publisher>{body}</source>"
+
+    docs = spark.createDataFrame([
+        ("a", ts("2026-06-01 00:00:00"), doc([("1", "x"), ("2", "y"), ("3", "z")])),
+        ("b", ts("2026-06-02 00:00:00"), doc([("1", "x"), ("2", "Y"), ("4", "w")])),
+        # A newer document cut off mid-write, made up for the test; it is ignored.
+        ("c", ts("2026-06-03 00:00:00"), "<source><job><title>"),
+        ("0", ts("2026-05-01 00:00:00"), doc([("9", "old")])),
+    ], "path string, fetched_at timestamp_ntz, xml string")
+    got = sorted(tuple(r) for r in feed_xml.feed_changes(docs).collect())
+    assert got == [("2", "changed", "Y"), ("3", "removed", "z"), ("4", "added", "w")]
