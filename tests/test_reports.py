@@ -125,3 +125,25 @@ def test_results_do_not_depend_on_partition_count(spark):
     one = sorted(reports.top_jobs_per_company(apps.repartition(1), openings.repartition(1), scope()).collect())
     many = sorted(reports.top_jobs_per_company(apps.repartition(7), openings.repartition(5), scope()).collect())
     assert one == many and len(one) == 9
+
+
+def test_shares_sum_to_one_hundred(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    openings = table(spark, "openings", [opening(f"J{i}", "2023-12-01 00:00:00", company=f"C{i % 2}")
+                                         for i in range(4)])
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["JobBoard", "Referral", None, "jobboard", " x"])),
+                    min_size=1, max_size=40))
+    def check(rows):
+        apps = table(spark, "applicants", [applicant(f"A{n}", f"J{j}", "2024-01-05 10:00:00", source=s)
+                                           for n, (j, s) in enumerate(rows)])
+        shares = reports.source_share(apps, openings, scope()).collect()
+        assert abs(sum(r.percent for r in shares) - 100.0) < 1e-9
+        assert sorted(r.rank for r in shares) == list(range(1, len(shares) + 1))
+        kpis = reports.application_kpis(apps, openings, scope()).collect()
+        assert sum(r.total for r in kpis) == len(rows)
+
+    check()
