@@ -1,0 +1,91 @@
+"""Running state per key in order, as a two-pass parallel prefix scan.
+
+A window over ``partitionBy(key).orderBy(order)`` puts every row of one key
+into one task. Here rows are range-partitioned on (key, order), so a hot key
+is spread over several partitions in order. Pass one reduces each partition
+to the state of its last key (one row per partition); the driver folds those
+few rows into the carry each partition starts with; pass two computes the
+running values in Arrow batches, starting from that carry.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+PRIOR_VALUE = "prior_value"
+PRIOR_FLAG = "prior_flag"
+
+
+def _carries(summary_rows: list) -> dict[int, tuple[str, str | None, bool]]:
+    """Carry into each partition: state of the key that the previous partitions end with."""
+    carries: dict[int, tuple[str, str | None, bool]] = {}
+    state: tuple[str, str | None, bool] | None = None
+    for row in sorted(summary_rows, key=lambda r: r["_pid"]):
+        if state is not None:
+            carries[row["_pid"]] = state
+        key, value, flag = row["last_key"], row["last_value"], bool(row["any_flag"])
+        if state is not None and state[0] == key and row["single_key"]:
+            value = value if value is not None else state[1]
+            flag = flag or state[2]
+        state = (key, value, flag)
+    return carries
+
+
+def _scan(key: str, value: str, flag: str, carries: dict):
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(**{PRIOR_VALUE: pd.Series(dtype=object), PRIOR_FLAG: pd.Series(dtype=bool)}).drop(
+                    columns=["_pid"])
+                continue
+            if carry is None:
+                carry = carries.get(int(pdf["_pid"].iloc[0]))
+            codes = pdf[key].ne(pdf[key].shift()).cumsum()
+            vals = pdf[value].where(pdf[value].notna())
+            prior = vals.groupby(codes).ffill().groupby(codes).shift(1)
+            flags = pdf[flag].fillna(False).astype(bool)
+            before = (flags.astype(int).groupby(codes).cumsum() - flags.astype(int)) > 0
+            if carry is not None:
+                head = pdf[key] == carry[0]
+                head &= codes == codes.iloc[0]
+                if carry[1] is not None:
+                    prior = prior.where(~(head & prior.isna()), carry[1])
+                if carry[2]:
+                    before = before | head
+            last_key = pdf[key].iloc[-1]
+            tail = codes == codes.iloc[-1]
+            tail_vals = vals[tail].dropna()
+            tail_flag = bool(flags[tail].any())
+            if carry is not None and carry[0] == last_key and bool((codes == codes.iloc[0]).all()):
+                carry = (last_key, tail_vals.iloc[-1] if len(tail_vals) else carry[1], tail_flag or carry[2])
+            else:
+                carry = (last_key, tail_vals.iloc[-1] if len(tail_vals) else None, tail_flag)
+            yield pdf.drop(columns=["_pid"]).assign(**{PRIOR_VALUE: prior.astype(object), PRIOR_FLAG: before})
+    return run
+
+
+def prior_state(df: DataFrame, key: str, order: str, value: str, flag: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``prior_value`` (last non-NULL string ``value`` before the row within
+    its key, by ``order``) and ``prior_flag`` (whether ``flag`` held on any
+    earlier row of the key)."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, key, order).sortWithinPartitions(key, order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    last = ranged.groupBy("_pid").agg(
+        F.max(F.struct(key, order)).alias("m"), F.count_distinct(key).alias("keys"))
+    tail = ranged.join(last.select("_pid", F.col(f"m.{key}").alias(key), "keys"), ["_pid", key])
+    summary = tail.groupBy("_pid", key, "keys").agg(
+        F.max(F.when(F.col(value).isNotNull(), F.struct(order, value))).alias("v"),
+        F.max(F.col(flag).cast("int")).alias("f"),
+    ).select("_pid", F.col(key).alias("last_key"), F.col(f"v.{value}").alias("last_value"),
+             (F.coalesce("f", F.lit(0)) > 0).alias("any_flag"), (F.col("keys") == 1).alias("single_key"))
+    carries = _carries([r.asDict() for r in summary.collect()])
+    out_schema = StructType([f for f in ranged.schema.fields if f.name != "_pid"]
+                            + [StructField(PRIOR_VALUE, StringType()), StructField(PRIOR_FLAG, BooleanType())])
+    return ranged.mapInPandas(_scan(key, value, flag, carries), out_schema)
