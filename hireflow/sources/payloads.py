@@ -35,28 +35,29 @@ def body_text(body: Column) -> Column:
     return F.when(F.is_valid_utf8(body), body.cast("string"))
 
 
-def decoded_columns(body: Column) -> tuple[Column, list[Column]]:
-    """(malformed flag, decoded field columns) for a BINARY body column."""
+def decode_applications(envelopes: DataFrame, keep_body: bool = False,
+                        only_when: Column | None = None) -> DataFrame:
+    """Typed application rows, one per input envelope row, with a malformed flag.
+
+    The body is parsed once into a VARIANT column and every field is read from
+    that column in a second projection, so the JSON text is not re-parsed per
+    field. ``only_when`` limits parsing to rows where it holds (others come
+    back malformed), so rejected deliveries cost no JSON parsing.
+    """
+    body = F.col("body") if only_when is None else F.when(only_when, F.col("body"))
     text = body_text(body)
-    v = F.try_parse_json(text)
-    malformed = ~F.coalesce(v.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+    parsed = envelopes.select(
+        "*",
+        F.try_parse_json(text).alias("_payload"),
+        F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)).alias("_object"),
+    )
+    v = F.col("_payload")
+    malformed = ~(v.isNotNull() & F.col("_object"))
     fields = [
         F.when(~malformed, F.coalesce(*[F.try_variant_get(v, p, "string") for p in paths])).alias(name)
         for name, paths in FIELD_PATHS.items()
     ]
     answers = F.coalesce(*[F.try_variant_get(v, p, ANSWERS_TYPE) for p in ANSWER_PATHS])
     fields.append(F.when(~malformed, answers).alias("answers"))
-    return malformed, fields
-
-
-def decode_applications(envelopes: DataFrame, keep_body: bool = False,
-                        only_when: Column | None = None) -> DataFrame:
-    """Typed application rows, one per input envelope row, with a malformed flag.
-
-    ``only_when`` limits parsing to rows where it holds (others come back
-    malformed), so rejected deliveries cost no JSON parsing.
-    """
-    body = F.col("body") if only_when is None else F.when(only_when, F.col("body"))
-    malformed, fields = decoded_columns(body)
     keep = [c for c in envelopes.columns if (keep_body or c != "body") and c not in DECODED_FIELDS]
-    return envelopes.select(*keep, malformed.alias("malformed"), *fields)
+    return parsed.select(*keep, malformed.alias("malformed"), *fields)
