@@ -167,8 +167,11 @@ _ERRORS_TYPE = "array<struct<message:string,field:string>>"
 
 def api_results(responses: DataFrame) -> DataFrame:
     """Classify each board API response as a success with ids or a failure with a message."""
-    v = F.try_parse_json(F.col("body"))
+    v = F.col("_payload")
     parsed = responses.select(
+        "request_id", "posting_id", "job_id", "status_code", "body", "received_at",
+        F.try_parse_json(F.col("body")).alias("_payload"),
+    ).select(
         "request_id", "posting_id", "job_id", "status_code", "body", "received_at",
         F.try_variant_get(v, "$.data.createJob.job", _JOB_TYPE).alias("job"),
         F.try_variant_get(v, "$.data.createJob.errors", _ERRORS_TYPE).alias("errors"),
