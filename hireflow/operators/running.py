@@ -1,17 +1,20 @@
-"""Running state per key in order, as a two-pass parallel prefix scan.
+"""Running state per key in order.
 
 A window over ``partitionBy(key).orderBy(order)`` puts every row of one key
-into one task. Here rows are range-partitioned on (key, order), so a hot key
-is spread over several partitions in order. Pass one reduces each partition
-to the state of its last key (one row per partition); the driver folds those
-few rows into the carry each partition starts with; pass two computes the
-running values in Arrow batches, starting from that carry.
+into one task, which is fine while keys are small. ``prior_state`` first
+measures the largest key; up to ``max_group_rows`` it uses that window,
+beyond it a two-pass parallel prefix scan: rows are range-partitioned on
+(key, order), so a hot key is spread over several partitions in order; pass
+one reduces each partition to the state of its last key (one row per
+partition); the driver folds those few rows into the carry each partition
+starts with; pass two computes the running values in Arrow batches, starting
+from that carry.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -68,11 +71,28 @@ def _scan(key: str, value: str, flag: str, carries: dict):
     return run
 
 
+MAX_GROUP_ROWS = 1_000_000
+
+
 def prior_state(df: DataFrame, key: str, order: str, value: str, flag: str,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add ``prior_value`` (last non-NULL string ``value`` before the row within
     its key, by ``order``) and ``prior_flag`` (whether ``flag`` held on any
     earlier row of the key)."""
+    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_group_rows:
+        earlier = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(
+            "*",
+            F.last(F.col(value), ignorenulls=True).over(earlier).cast("string").alias(PRIOR_VALUE),
+            F.coalesce(F.max(F.col(flag).cast("int")).over(earlier) > 0, F.lit(False)).alias(PRIOR_FLAG),
+        )
+    return prefix_scan(df, key, order, value, flag, partitions)
+
+
+def prefix_scan(df: DataFrame, key: str, order: str, value: str, flag: str,
+                partitions: int | None = None) -> DataFrame:
+    """``prior_state`` by range partitions and carries, for keys of any size."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, key, order).sortWithinPartitions(key, order)
