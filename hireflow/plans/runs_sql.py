@@ -307,3 +307,132 @@ SELECT coalesce(l.job_id, o.job_id) AS job_id,
        CASE WHEN l.job_id IS NOT NULL THEN l.c.changed_at ELSE o.modified_at END AS modified_at
 FROM openings o FULL OUTER JOIN latest l ON o.job_id = l.job_id
 """
+
+RECOMMENDATION_CODES_SQL = f"""
+WITH scoped AS (
+  SELECT a.*, o.company FROM applicants a LEFT JOIN openings o USING (job_id)
+  WHERE a.created_at >= {PERIOD_START} AND a.created_at < {PERIOD_END}
+), companies AS (SELECT DISTINCT company FROM openings),
+k AS (
+  SELECT c.company, count(s.applicant_id) AS total, count_if(s.source = 'JobBoard') AS channel,
+         count(DISTINCT CASE WHEN s.applicant_id IS NOT NULL THEN coalesce(s.source, 'Unknown') END) AS source_count
+  FROM companies c LEFT JOIN scoped s ON s.company = c.company GROUP BY c.company
+), tta AS ({TIME_TO_APPLY_SQL}),
+m AS (
+  SELECT k.company, k.total, CASE WHEN k.total = 0 THEN 0.0 ELSE 100.0 * k.channel / k.total END AS share,
+         tta.mean_days, k.source_count
+  FROM k JOIN tta USING (company)
+), coded AS (
+  SELECT company, total, list_filter([
+    CASE WHEN share < 20 THEN 'low_channel_share' WHEN share > 50 THEN 'strong_channel_share' END,
+    CASE WHEN total < 10 THEN 'low_volume' END,
+    CASE WHEN mean_days > 14 THEN 'slow_to_apply' WHEN mean_days < 2 THEN 'fast_to_apply' END,
+    CASE WHEN source_count = 1 THEN 'single_source' END], lambda x: x IS NOT NULL) AS codes
+  FROM m
+), filled AS (
+  SELECT company, total, CASE WHEN len(codes) = 0 THEN ['keep_monitoring'] ELSE codes END AS codes FROM coded
+)
+SELECT company, CAST(unnest(generate_series(1, len(codes))) AS INTEGER) AS position, unnest(codes) AS code, total
+FROM filled
+"""
+
+_PAIRED_METRICS = f"""
+  SELECT campaign_id,
+         max(CASE WHEN variant = 'A' THEN applications END) AS a_applications,
+         max(CASE WHEN variant = 'A' THEN views END) AS a_views,
+         max(CASE WHEN variant = 'A' THEN rate END) AS a_rate,
+         max(CASE WHEN variant = 'B' THEN applications END) AS b_applications,
+         max(CASE WHEN variant = 'B' THEN views END) AS b_views,
+         max(CASE WHEN variant = 'B' THEN rate END) AS b_rate,
+         max(CASE WHEN variant = 'A' THEN job_id END) AS a_job_id,
+         max(CASE WHEN variant = 'B' THEN job_id END) AS b_job_id
+  FROM ({VARIANT_METRICS_SQL}) GROUP BY campaign_id
+"""
+
+_VERDICTS = f"""
+  WITH p AS ({_PAIRED_METRICS}),
+  e AS (
+    SELECT *, CAST(a_applications + b_applications AS DOUBLE) AS total, CAST(a_views + b_views AS DOUBLE) AS v
+    FROM p
+  ), x AS (
+    SELECT *, CASE WHEN v > 0 THEN a_views / v * total END AS ea, CASE WHEN v > 0 THEN b_views / v * total END AS eb
+    FROM e
+  ), c AS (
+    SELECT *, CASE WHEN total > 0 AND v > 0 AND ea <> 0 AND eb <> 0
+                   THEN pow(a_applications - ea, 2) / ea + pow(b_applications - eb, 2) / eb END AS chi2
+    FROM x
+  )
+  SELECT *, coalesce(chi2 > 3.84, false) AS significant,
+         CASE WHEN chi2 > 3.84 THEN 95.0 WHEN chi2 IS NOT NULL THEN chi2 / 3.84 * 95.0 ELSE 0.0 END AS confidence,
+         CASE WHEN chi2 > 3.84 THEN CASE WHEN a_rate > b_rate THEN 'Variant A' ELSE 'Variant B' END
+              ELSE 'No Significant Difference' END AS winner
+  FROM c
+"""
+
+AB_SIGNIFICANCE_SQL = f"""
+SELECT campaign_id, chi2, significant, confidence, winner FROM ({_VERDICTS})
+"""
+
+_GAP_ADVICE = """
+  CASE WHEN winner IN ('Variant A', 'Variant B') THEN abs(a_rate - b_rate) END AS gap,
+  CASE winner WHEN 'Variant A' THEN 'use_variant_a' WHEN 'Variant B' THEN 'use_variant_b'
+       ELSE 'test_other_variables' END AS advice
+"""
+
+AB_CONCLUSIONS_SQL = f"""
+SELECT c.campaign_id, c.test_name, c.start_date, c.end_date, c.test_variable, c.a_title, c.b_title,
+       v.a_applications, v.a_rate, v.b_applications, v.b_rate, v.winner, v.confidence, {_GAP_ADVICE},
+       NOT v.significant AS caution
+FROM campaigns c JOIN ({_VERDICTS}) v USING (campaign_id)
+"""
+
+COMPLETED_TESTS_SQL = f"""
+SELECT v.campaign_id, a_applications, b_applications, a_rate, b_rate, chi2, significant, confidence, winner,
+       {_GAP_ADVICE}
+FROM ({_VERDICTS}) v JOIN campaigns c USING (campaign_id) WHERE c.status = 'Completed'
+"""
+
+PROMOTED_WINNERS_SQL = f"""
+WITH w AS (
+  SELECT v.campaign_id, CASE v.winner WHEN 'Variant A' THEN v.a_job_id WHEN 'Variant B' THEN v.b_job_id END AS win
+  FROM ({_VERDICTS}) v JOIN campaigns c USING (campaign_id) WHERE c.status = 'Completed'
+)
+SELECT w.campaign_id, o.job_id IS NOT NULL AS promoted, o.job_id AS source_job_id,
+       o.job_title || ' (Optimized)' AS job_title, o.company
+FROM w LEFT JOIN openings o ON o.job_id = w.win
+"""
+
+FAILURE_MONITOR_SQL = """
+SELECT TIMESTAMP '2026-05-15 00:00:00' AS as_of, count(*) AS failed,
+       'Failed jobs in last 24hrs: ' || CAST(count(*) AS VARCHAR) AS message
+FROM postings WHERE status IN ('Error', 'Failed') AND created_at >= TIMESTAMP '2026-05-14 00:00:00'
+HAVING count(*) > 0
+"""
+
+POSTING_DASHBOARD_SQL = f"""
+SELECT company, count(*) AS total, count_if(status = 'Posted') AS successful,
+       count_if(status IN ('Error', 'Failed')) AS failed, count_if(status IN ('Draft', 'Pending')) AS pending,
+       count_if(status IN ('Posted', 'Active')) AS active, 100.0 * count_if(status = 'Posted') / count(*) AS success_rate,
+       coalesce(avg(CASE WHEN posted_at IS NOT NULL
+                         THEN date_diff('microsecond', created_at, posted_at) / 3.6e9 END), 0.0) AS mean_hours,
+       (SELECT max(created_at) FROM postings WHERE status = 'Posted') AS last_sync
+FROM postings WHERE created_at >= {PERIOD_START} AND created_at < {PERIOD_END} GROUP BY company
+"""
+
+VARIANT_OPENINGS_SQL = """
+WITH ready AS (
+  SELECT c.*, o.job_title AS base_title, o.description AS base_description, o.company,
+         coalesce(c.a_title, '') = '' AS fill
+  FROM campaigns c JOIN openings o ON o.job_id = c.base_job_id
+  WHERE c.status = 'Active' AND c.a_job_id IS NULL
+)
+SELECT campaign_id, 'Variant A' AS variant, CASE WHEN fill THEN base_title ELSE a_title END AS job_title,
+       CASE WHEN fill THEN base_description ELSE a_description END AS description, company,
+       true AS post_enabled, base_job_id
+FROM ready
+UNION ALL
+SELECT campaign_id, 'Variant B', CASE WHEN fill AND coalesce(b_title, '') = '' THEN base_title || ' (Variant B)'
+                                      ELSE b_title END,
+       b_description, company, true, base_job_id
+FROM ready
+"""

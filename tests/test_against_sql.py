@@ -46,6 +46,15 @@ CASES = [
     (runs.notification_recipients, runs_sql.NOTIFICATION_RECIPIENTS_SQL),
     (runs.register_sources, runs_sql.NEW_SOURCE_NAMES_SQL),
     (runs.merge_opening_changes, runs_sql.MERGED_OPENINGS_SQL),
+    (runs.recommendations, runs_sql.RECOMMENDATION_CODES_SQL),
+    (runs.ab_significance, runs_sql.AB_SIGNIFICANCE_SQL),
+    (runs.ab_conclusions, runs_sql.AB_CONCLUSIONS_SQL),
+    (runs.complete_ab_tests, runs_sql.COMPLETED_TESTS_SQL),
+    (runs.promote_winners, runs_sql.PROMOTED_WINNERS_SQL),
+    (runs.failure_monitor, runs_sql.FAILURE_MONITOR_SQL),
+    (runs.posting_dashboard, runs_sql.POSTING_DASHBOARD_SQL),
+    (runs.spawn_variants, runs_sql.VARIANT_OPENINGS_SQL),
+    (runs.launch_ab_tests, runs_sql.VARIANT_OPENINGS_SQL),
 ]
 
 
