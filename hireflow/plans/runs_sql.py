@@ -436,3 +436,29 @@ SELECT campaign_id, 'Variant B', CASE WHEN fill AND coalesce(b_title, '') = '' T
        b_description, company, true, base_job_id
 FROM ready
 """
+
+BOARD_RESPONSE_OUTCOMES_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS j FROM responses
+), x AS (
+  SELECT request_id, posting_id, job_id, status_code, body,
+         json_extract(j, '$.data.createJob.job') AS job, json_extract(j, '$.data.createJob.errors') AS errors
+  FROM p
+), f AS (
+  SELECT *, coalesce(json_type(job) = 'OBJECT', false) AS has_job,
+         coalesce(json_type(errors) = 'ARRAY' AND json_array_length(errors) > 0, false) AS has_errors
+  FROM x
+)
+SELECT request_id, posting_id, job_id,
+       status_code = 200 AND NOT has_errors AND has_job AS success,
+       CASE WHEN status_code = 200 AND NOT has_errors AND has_job THEN json_extract_string(job, '$.id') END
+         AS board_job_id,
+       CASE WHEN status_code = 200 AND NOT has_errors AND has_job THEN json_extract_string(job, '$.sourcedPostingId') END
+         AS sourced_posting_id,
+       CASE WHEN status_code = 200 AND NOT has_errors AND has_job THEN json_extract_string(job, '$.jobUrl') END
+         AS job_url,
+       CASE WHEN status_code <> 200 THEN 'HTTP ' || CAST(status_code AS VARCHAR) || ': ' || coalesce(body, '')
+            WHEN has_errors THEN array_to_string(json_extract_string(errors, '$[*].message'), '; ')
+            WHEN NOT has_job THEN 'Invalid response' END AS message
+FROM f
+"""

@@ -55,6 +55,7 @@ CASES = [
     (runs.posting_dashboard, runs_sql.POSTING_DASHBOARD_SQL),
     (runs.spawn_variants, runs_sql.VARIANT_OPENINGS_SQL),
     (runs.launch_ab_tests, runs_sql.VARIANT_OPENINGS_SQL),
+    (runs.api_results, runs_sql.BOARD_RESPONSE_OUTCOMES_SQL),
 ]
 
 
