@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import Settings
@@ -17,12 +17,16 @@ FEED_COLUMNS = ("title", "date", "referencenumber", "url", "company", "city", "d
 
 
 def pair_posting_ids(written: DataFrame, feed: DataFrame) -> DataFrame:
-    """Give read-back jobs their ledger ids; an opening listed twice has identical rows."""
-    w_order = Window.partitionBy("referencenumber").orderBy("path")
-    f_order = Window.partitionBy("referencenumber").orderBy("posting_id")
-    ids = feed.select("posting_id", "referencenumber").withColumn("n", F.row_number().over(f_order))
-    rows = written.withColumn("n", F.row_number().over(w_order))
-    return rows.join(ids, ["referencenumber", "n"]).select("posting_id", *FEED_COLUMNS)
+    """Give read-back jobs their ledger ids, one row per feed row.
+
+    An opening with several live ledger rows is written once per row, and its
+    copies are identical, so the read-back rows are reduced to distinct rows
+    (partial aggregation) and joined to the ledger ids on the reference number:
+    a many-to-one join with no pairing of copies.
+    """
+    rows = written.select(*FEED_COLUMNS).distinct()
+    ids = feed.select("posting_id", "referencenumber")
+    return ids.join(rows, "referencenumber").select("posting_id", *FEED_COLUMNS)
 
 
 def regenerate_feed(spark: SparkSession, postings: DataFrame, openings: DataFrame, cfg: Settings,
