@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireflow.config import Settings
 from hireflow.operators import ingest
-from hireflow.sources.storage import write_snapshot
+from hireflow.sources.storage import write_snapshot, write_snapshots
 
 OUTCOME_COLUMNS = ("envelope_id", "status_code", "outcome", "job_id")
 
@@ -40,20 +40,20 @@ def ingest_applications(
     judged_path = write_snapshot(ingest.judge_envelopes(envelopes, postings, openings, applicants, cfg),
                                  folder, "judged")
     judged = spark.read.parquet(judged_path)
-    write_snapshot(outcome_rows(judged), folder, "outcomes")
     new = ingest.build_applicants(judged.where(F.col("outcome") == "accepted"), cfg.channel)
     write_snapshot(new, folder, "new_applicants")
     new = spark.read.parquet(f"{folder}/new_applicants")
     fresh = ingest.as_history_rows(new).join(applicants.select("applicant_id"), "applicant_id", "left_anti")
-    write_snapshot(applicants.unionByName(fresh), folder, "applicants")
-    write_snapshot(
-        judged.where(F.col("outcome") != "accepted").select(
-            "envelope_id", "received_at", "signature", F.col("outcome").alias("reason"), "body"),
-        folder, "quarantine")
     recipients = ingest.notification_recipients(staff, cfg.contact_email)
-    write_snapshot(ingest.applicant_notifications(new, recipients, cfg), folder, "notifications")
     known = (*known_sources, cfg.channel)
-    write_snapshot(ingest.register_sources(new, known), folder, "new_sources")
+    write_snapshots([
+        (outcome_rows(judged), "outcomes"),
+        (applicants.unionByName(fresh), "applicants"),
+        (judged.where(F.col("outcome") != "accepted").select(
+            "envelope_id", "received_at", "signature", F.col("outcome").alias("reason"), "body"), "quarantine"),
+        (ingest.applicant_notifications(new, recipients, cfg), "notifications"),
+        (ingest.register_sources(applicants.unionByName(fresh), known), "new_sources"),
+    ], folder)
     return spark.read.parquet(f"{folder}/outcomes")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireflow.config import Period, ReportScope, StatusSets
 from hireflow.operators import health, reports
-from hireflow.sources.storage import write_snapshot
+from hireflow.sources.storage import write_snapshot, write_snapshots
 
 
 def application_report(spark: SparkSession, applicants: DataFrame, openings: DataFrame, scope: ReportScope,
@@ -17,16 +17,19 @@ def application_report(spark: SparkSession, applicants: DataFrame, openings: Dat
     Writes the KPI, source, weekly trend, top job and recommendation tables
     under ``folder``; the period and channel come from ``scope``.
     """
-    write_snapshot(reports.application_kpis(applicants, openings, scope), folder, "kpis")
-    write_snapshot(reports.source_share(applicants, openings, scope), folder, "sources")
-    write_snapshot(reports.weekly_trend(applicants, openings, scope), folder, "weekly_trend")
-    top = spark.read.parquet(write_snapshot(
-        reports.top_jobs_per_company(applicants, openings, scope), folder, "top_jobs"))
-    metrics = spark.read.parquet(write_snapshot(
-        reports.company_metrics(applicants, openings, scope), folder, "metrics"))
+    metrics = reports.company_metrics(applicants, openings, scope)
     recs = metrics.select("company", "total", F.posexplode(reports.recommendation_codes(metrics)).alias("pos", "code"))
-    write_snapshot(recs.select("company", (F.col("pos") + 1).cast("int").alias("position"), "code", "total"),
-                   folder, "recommendations")
+    write_snapshots([
+        (reports.application_kpis(applicants, openings, scope), "kpis"),
+        (reports.source_share(applicants, openings, scope), "sources"),
+        (reports.weekly_trend(applicants, openings, scope), "weekly_trend"),
+        (reports.top_jobs_per_company(applicants, openings, scope), "top_jobs"),
+        (metrics, "metrics"),
+        (recs.select("company", (F.col("pos") + 1).cast("int").alias("position"), "code", "total"),
+         "recommendations"),
+    ], folder)
+    top = spark.read.parquet(f"{folder}/top_jobs")
+    metrics = spark.read.parquet(f"{folder}/metrics")
     first = top.where(F.col("rank") == 1).select("company", F.col("job_id").alias("top_job_id"))
     return metrics.join(first, "company", "left").select(
         "company", "total", "channel", "channel_share", "mean_days", "source_count", "top_job_id",

@@ -36,3 +36,17 @@ def write_snapshot(df, folder: str, name: str) -> str:
     path = f"{folder}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_snapshots(items: list[tuple], folder: str, parallel: int = 4) -> list[str]:
+    """Write independent ``(DataFrame, name)`` outputs as concurrent Spark jobs.
+
+    Each output is its own job; running them from several driver threads lets
+    small jobs overlap and keeps the cluster busy while one job waits on a
+    straggler.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+        futures = [pool.submit(write_snapshot, df, folder, name) for df, name in items]
+        return [f.result() for f in futures]
