@@ -16,7 +16,9 @@ from hireflow.plans.feed import pair_posting_ids, regenerate_feed
 from hireflow.plans.ingestion import outcome_rows
 from hireflow.schemas import schema
 from hireflow.sources import feed_xml
-from hireflow.streaming.store import filesystem, batch_path, committed, read_store, write_batch
+from hireflow.streaming.store import (
+    attempt_path, batch_path, committed, committed_attempt, filesystem, read_store, write_batch,
+)
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -35,7 +37,7 @@ def _outcome_schema() -> StructType:
 
 def stream_applications(spark: SparkSession, envelope_stream: DataFrame, postings: DataFrame,
                         openings: DataFrame, applicants: DataFrame, cfg: Settings, store: str,
-                        available_now: bool = True):
+                        available_now: bool = True, checkpoint: str | None = None):
     """Ingest deliveries per micro-batch with the batch job's outcomes.
 
     Envelope ids judged by an earlier micro-batch are replays and add nothing;
@@ -62,7 +64,7 @@ def stream_applications(spark: SparkSession, envelope_stream: DataFrame, posting
             store, "quarantine", batch_id)
         write_batch(outcome_rows(j), store, "outcomes", batch_id)
 
-    return _run(envelope_stream, handle, f"{store}/_checkpoint", available_now)
+    return _run(envelope_stream, handle, checkpoint or f"{store}/_checkpoint", available_now)
 
 
 def stream_outcomes(spark: SparkSession, store: str) -> DataFrame:
@@ -106,7 +108,7 @@ def stream_postings(spark: SparkSession, change_stream: DataFrame, postings: Dat
         posted = syndication.posted_ledger_rows(drafts, feed_cfg, as_of)
         write_batch(posted.select(*syndication.LEDGER_COLUMNS), store, "ledger", batch_id)
         rows = syndication.append_rows(events, feed_cfg, as_of)
-        feed_xml.write_feed(spark, rows, batch_path(store, "feed", batch_id), feed_cfg.feed_publisher,
+        feed_xml.write_feed(spark, rows, attempt_path(store, "feed", batch_id), feed_cfg.feed_publisher,
                             feed_cfg.feed_publisher_url, as_of)
         write_batch(posted.select(*POSTED_STREAM_COLUMNS), store, "posted", batch_id)
 
@@ -129,11 +131,11 @@ def refresh_feed_stream(spark: SparkSession, posting_stream: DataFrame, openings
     ledger_schema = schema("postings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, batch_path(store, "refresh", batch_id) + "/postings"):
+        if committed_attempt(spark, store, "refresh", batch_id, "postings"):
             return
         write_batch(batch.select(*ledger_schema.fieldNames()), store, "ledger", batch_id)
         ledger = read_store(spark, store, "ledger", ledger_schema)
-        regenerate_feed(spark, ledger, openings, cfg, as_of, batch_path(store, "refresh", batch_id))
+        regenerate_feed(spark, ledger, openings, cfg, as_of, attempt_path(store, "refresh", batch_id))
 
     return _run(posting_stream, handle, f"{store}/_checkpoint", available_now)
 
@@ -142,9 +144,9 @@ def latest_feed(spark: SparkSession, store: str, openings: DataFrame, cfg: Setti
     """Jobs of the newest complete feed written by the refresh stream, read back with their ledger ids."""
     root = f"{store}/refresh"
     fs, path = filesystem(spark, root)
-    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(path))
-    done = [n for n in names if committed(spark, f"{root}/{n}/postings")]
-    folder = f"{root}/{done[-1]}"
+    batches = sorted(int(str(st.getPath().getName()).split("=")[1]) for st in fs.listStatus(path))
+    done = [f for f in (committed_attempt(spark, store, "refresh", b, "postings") for b in batches) if f]
+    folder = done[-1]
     ledger = spark.read.parquet(f"{folder}/postings")
     written = feed_xml.read_feed(feed_xml.read_documents(spark, f"{folder}/feed"))
     return pair_posting_ids(written, syndication.build_feed(ledger, openings, cfg))

@@ -41,3 +41,23 @@ def read_store(spark: SparkSession, store: str, table: str, schema, before: int
     if before is not None:
         df = df.where(F.col("batch").cast("long") < F.lit(before))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def attempt_path(store: str, table: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at a micro-batch whose writer never overwrites."""
+    import uuid
+
+    return f"{batch_path(store, table, batch_id)}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def committed_attempt(spark: SparkSession, store: str, table: str, batch_id: int, marker: str) -> str | None:
+    """The attempt folder of a micro-batch whose ``marker`` output finished, if any."""
+    base = batch_path(store, table, batch_id)
+    if not exists(spark, base):
+        return None
+    fs, path = filesystem(spark, base)
+    for st in fs.listStatus(path):
+        folder = f"{base}/{st.getPath().getName()}"
+        if committed(spark, f"{folder}/{marker}"):
+            return folder
+    return None
