@@ -156,17 +156,18 @@ def latest_feed(spark: SparkSession, store: str, openings: DataFrame, cfg: Setti
 
 def failure_counts_stream(posting_stream: DataFrame, failed_statuses=("Error", "Failed"),
                           lateness: str = "1 day") -> DataFrame:
-    """Distinct failed postings per day of created_at, as an update-mode stream.
+    """Distinct failed postings per calendar day of created_at, as an update-mode stream.
 
-    The watermark bounds both the de-duplication state and the window state;
+    The watermark bounds the de-duplication state (each posting counts once);
     rows more than ``lateness`` behind the newest created_at may be dropped.
+    Days are the stored wall-clock dates, whatever the session time zone, and
+    the count state holds one row per day.
     """
     events = (posting_stream.where(F.col("status").isin(*failed_statuses))
               .withColumn("event_time", F.col("created_at").cast("timestamp"))
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["posting_id"]))
-    return events.groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("failed")).select(
-        F.to_date(F.col("window.start")).alias("day"), "failed")
+    return events.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("failed"))
 
 
 def stream_failure_alerts(spark: SparkSession, posting_stream: DataFrame, store: str,
