@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,12 @@ def regenerate_feed(spark: SparkSession, postings: DataFrame, openings: DataFram
     ``<folder>/postings``; returns the written jobs read back, one per feed row.
     """
     feed = syndication.build_feed(postings, openings, cfg)
-    feed_xml.write_feed(spark, feed.select(*FEED_COLUMNS), f"{folder}/feed",
-                        cfg.feed_publisher, cfg.feed_publisher_url, as_of)
-    write_snapshot(syndication.mark_feed_included(postings, feed), folder, "postings")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [pool.submit(feed_xml.write_feed, spark, feed.select(*FEED_COLUMNS), f"{folder}/feed",
+                            cfg.feed_publisher, cfg.feed_publisher_url, as_of),
+                pool.submit(write_snapshot, syndication.mark_feed_included(postings, feed), folder, "postings")]
+        for job in jobs:
+            job.result()
     written = feed_xml.read_feed(feed_xml.read_documents(spark, f"{folder}/feed"))
     return pair_posting_ids(written, feed)
 

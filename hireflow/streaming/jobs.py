@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +59,13 @@ def stream_applications(spark: SparkSession, envelope_stream: DataFrame, posting
         write_batch(judged, store, "judged", batch_id)
         j = spark.read.parquet(batch_path(store, "judged", batch_id))
         new = ingest.as_history_rows(ingest.build_applicants(j.where(F.col("outcome") == "accepted"), cfg.channel))
-        write_batch(new, store, "applicants", batch_id)
-        write_batch(j.where(F.col("outcome") != "accepted").select(
-            "envelope_id", "received_at", "signature", F.col("outcome").alias("reason"), "body"),
-            store, "quarantine", batch_id)
+        rejected = j.where(F.col("outcome") != "accepted").select(
+            "envelope_id", "received_at", "signature", F.col("outcome").alias("reason"), "body")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for f in [pool.submit(write_batch, new, store, "applicants", batch_id),
+                      pool.submit(write_batch, rejected, store, "quarantine", batch_id)]:
+                f.result()
+        # Outcomes last: their commit marks the micro-batch as done.
         write_batch(outcome_rows(j), store, "outcomes", batch_id)
 
     return _run(envelope_stream, handle, checkpoint or f"{store}/_checkpoint", available_now)
@@ -131,11 +135,14 @@ def refresh_feed_stream(spark: SparkSession, posting_stream: DataFrame, openings
     ledger_schema = schema("postings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if committed_attempt(spark, store, "refresh", batch_id, "postings"):
+        if committed_attempt(spark, store, "refresh", batch_id, "done"):
             return
         write_batch(batch.select(*ledger_schema.fieldNames()), store, "ledger", batch_id)
         ledger = read_store(spark, store, "ledger", ledger_schema)
-        regenerate_feed(spark, ledger, openings, cfg, as_of, attempt_path(store, "refresh", batch_id))
+        attempt = attempt_path(store, "refresh", batch_id)
+        regenerate_feed(spark, ledger, openings, cfg, as_of, attempt)
+        # A marker written after the feed and the flagged ledger: the attempt is complete.
+        spark.range(1).write.parquet(f"{attempt}/done")
 
     return _run(posting_stream, handle, f"{store}/_checkpoint", available_now)
 
@@ -145,7 +152,7 @@ def latest_feed(spark: SparkSession, store: str, openings: DataFrame, cfg: Setti
     root = f"{store}/refresh"
     fs, path = filesystem(spark, root)
     batches = sorted(int(str(st.getPath().getName()).split("=")[1]) for st in fs.listStatus(path))
-    done = [f for f in (committed_attempt(spark, store, "refresh", b, "postings") for b in batches) if f]
+    done = [f for f in (committed_attempt(spark, store, "refresh", b, "done") for b in batches) if f]
     folder = done[-1]
     ledger = spark.read.parquet(f"{folder}/postings")
     written = feed_xml.read_feed(feed_xml.read_documents(spark, f"{folder}/feed"))
