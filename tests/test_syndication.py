@@ -162,3 +162,25 @@ def test_feed_changes_between_the_two_newest_documents(spark):
     ], "path string, fetched_at timestamp_ntz, xml string")
     got = sorted(tuple(r) for r in feed_xml.feed_changes(docs).collect())
     assert got == [("2", "changed", "Y"), ("3", "removed", "z"), ("4", "added", "w")]
+
+
+def test_delivery_methods_of_new_ledger_rows(spark):
+    import dataclasses
+
+    o = table(spark, "openings", [opening("J1", city="Lima"), opening("J2")])
+    drafts = syndication.draft_postings(o, table(spark, "currencies", []), CFG)
+    xml = {r.job_id: r for r in syndication.posted_ledger_rows(drafts, CFG, AS_OF).collect()}
+    assert all((r.status, r.board_job_id, r.feed_included, r.posted_at, r.error_message) ==
+               ("Posted", j, True, AS_OF, None) for j, r in xml.items())
+    third = dataclasses.replace(CFG, method="THIRD_PARTY")
+    rows = syndication.posted_ledger_rows(syndication.draft_postings(o, table(spark, "currencies", []), third),
+                                          third, AS_OF).collect()
+    assert all(r.status == "Error" and not r.feed_included and r.error_message for r in rows)
+    api = dataclasses.replace(CFG, method="API", api_token="t")
+    ok = json.dumps({"data": {"createJob": {"job": {"id": "B1", "jobUrl": "U"}, "errors": []}}})
+    responses = table(spark, "responses", [{"request_id": "r1", "posting_id": "JBP-J1", "job_id": "J1",
+                                            "status_code": 200, "body": ok, "received_at": ts("2026-06-01 00:00:00")}])
+    got = {r.job_id: (r.status, r.board_job_id) for r in syndication.posted_ledger_rows(
+        syndication.draft_postings(o, table(spark, "currencies", []), api), api, AS_OF,
+        syndication.api_results(responses)).collect()}
+    assert got == {"J1": ("Posted", "B1"), "J2": ("Draft", None)}
