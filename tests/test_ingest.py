@@ -185,3 +185,34 @@ def test_resume_fetch_gaps_by_day(spark):
     catalog = ingest.resume_catalog(decoded, files)
     got = sorted(tuple(r) for r in ingest.resume_fetch_gaps(catalog, decoded, files).collect())
     assert got == [(dt.date(2026, 1, 1), 2, 1, 1, 0), (dt.date(2026, 1, 2), 1, 1, 0, 1)]
+
+
+def test_decoding_matches_python_json_on_stored_deliveries(spark, sf):
+    from hireflow.sources.tables import read_table
+
+    env = read_table(spark, sf, "envelopes")
+    got = {(r.envelope_id, r.received_at): (r.malformed, r.email, r.title, r.board_job_id, r.external_id, r.name)
+           for r in decode_applications(env).collect()}
+
+    def pick(obj, *paths):
+        for path in paths:
+            cur = obj
+            for key in path.split("."):
+                cur = cur.get(key) if isinstance(cur, dict) else None
+            if cur is not None:
+                return cur if isinstance(cur, str) else json.dumps(cur)
+        return None
+
+    for r in env.collect():
+        try:
+            obj = json.loads(bytes(r.body).decode("utf-8"))
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            expected = (True, None, None, None, None, None)
+        else:
+            expected = (False, pick(obj, "candidate_email", "candidate.email", "applicant_email"),
+                        pick(obj, "job_title", "job.title"), pick(obj, "job_id", "job.id"),
+                        pick(obj, "external_id", "job_reference"),
+                        pick(obj, "candidate_name", "candidate.name", "applicant_name"))
+        assert got[(r.envelope_id, r.received_at)] == expected
