@@ -216,3 +216,61 @@ def test_decoding_matches_python_json_on_stored_deliveries(spark, sf):
                         pick(obj, "external_id", "job_reference"),
                         pick(obj, "candidate_name", "candidate.name", "applicant_name"))
         assert got[(r.envelope_id, r.received_at)] == expected
+
+
+def test_ingestion_outcomes_match_a_sequential_brute_force(spark, sf):
+    from hireflow.sources.tables import read_table
+
+    secret = b"whsec_demo_4f2a9c"  # the demonstration secret the stored deliveries are signed with
+    cfg = Settings(site="https://careers.example.com", channel="JobBoard", webhook_secret=secret.decode())
+    env, postings = read_table(spark, sf, "envelopes"), read_table(spark, sf, "postings")
+    openings, applicants = read_table(spark, sf, "openings"), read_table(spark, sf, "applicants")
+    got = {r.envelope_id: (r.outcome, r.job_id if r.outcome in ("duplicate", "accepted") else None)
+           for r in ingest.judge_envelopes(env, postings, openings, applicants, cfg).collect()}
+
+    first = {}
+    for r in env.collect():
+        row = (r.received_at, r.signature or "", bytes(r.body), r.signature)
+        if r.envelope_id not in first or row[:3] < first[r.envelope_id][:3]:
+            first[r.envelope_id] = row
+    boards = {}
+    for p in postings.collect():
+        if p.board_job_id:
+            cand = (p.created_at, p.posting_id, p.job_id)
+            boards[p.board_job_id] = min(boards.get(p.board_job_id, cand), cand)
+    known = {o.job_id for o in openings.collect()}
+    key = lambda email, title: ((email or "").strip(" ").lower() or None, title or "")
+    history = {key(a.email, a.applied_title) for a in applicants.collect()}
+
+    judged = {}
+    eligible = []
+    for eid, (received, _, body, sig) in first.items():
+        if sig != "sha256=" + hmac.new(secret, body, hashlib.sha256).hexdigest():
+            judged[eid] = ("bad_signature", None)
+            continue
+        try:
+            obj = json.loads(body.decode("utf-8"))
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            judged[eid] = ("malformed", None)
+            continue
+        job = obj.get("job") if isinstance(obj.get("job"), dict) else {}
+        cand = obj.get("candidate") if isinstance(obj.get("candidate"), dict) else {}
+        board = obj.get("job_id") if obj.get("job_id") is not None else job.get("id")
+        ext = obj.get("external_id") if obj.get("external_id") is not None else obj.get("job_reference")
+        email = next((v for v in (obj.get("candidate_email"), cand.get("email"), obj.get("applicant_email"))
+                      if v is not None), None)
+        title = obj.get("job_title") if obj.get("job_title") is not None else job.get("title")
+        job_id = boards[board][2] if board in boards else (ext if ext in known else None)
+        if job_id is None:
+            judged[eid] = ("unknown_opening", None)
+            continue
+        eligible.append(((received, eid), key(email, title), job_id))
+    seen = set()
+    for (_, eid), k, job_id in sorted(eligible):
+        dup = k[0] is not None and (k in history or k in seen)
+        if k[0] is not None:
+            seen.add(k)
+        judged[eid] = ("duplicate" if dup else "accepted", job_id)
+    assert got == judged
