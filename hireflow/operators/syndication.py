@@ -336,3 +336,25 @@ def posted_ledger_rows(drafts: DataFrame, cfg: Settings, as_of: dt.datetime,
     if "created_at" not in out.columns:
         out = out.withColumn("created_at", now)
     return out
+
+
+def posting_retry_queue(postings: DataFrame, openings: DataFrame, results: DataFrame,
+                        failed_statuses: tuple[str, ...] = ("Error", "Failed")) -> DataFrame:
+    """Failed ledger rows of openings still flagged for posting, with their delivery history.
+
+    These are the rows that ``posting_candidates(retry_statuses=...)`` would
+    post again. attempts counts the board responses logged for the row;
+    last_message is the latest response's message.
+    """
+    history = results.groupBy("posting_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.struct("received_at", "request_id", "message")).alias("last"),
+    )
+    flagged = openings.where(F.col("post_enabled")).select("job_id")
+    failed = postings.where(F.col("status").isin(*failed_statuses)).join(flagged, "job_id", "left_semi")
+    return failed.join(history, "posting_id", "left").select(
+        "posting_id", "job_id", "status", "error_message",
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("last.received_at").alias("last_response_at"),
+        F.col("last.message").alias("last_message"),
+    )

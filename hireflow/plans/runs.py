@@ -236,6 +236,12 @@ def api_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return syndication.api_results(_t(spark, base_dir, "responses")).drop("received_at")
 
 
+def posting_retry_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return syndication.posting_retry_queue(
+        _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),
+        syndication.api_results(_t(spark, base_dir, "responses")))
+
+
 def apply_posting_results(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = syndication.apply_posting_results(
         _t(spark, base_dir, "postings"), syndication.api_results(_t(spark, base_dir, "responses")),

@@ -462,3 +462,16 @@ SELECT request_id, posting_id, job_id,
             WHEN NOT has_job THEN 'Invalid response' END AS message
 FROM f
 """
+
+POSTING_RETRY_QUEUE_SQL = f"""
+WITH r AS ({BOARD_RESPONSE_OUTCOMES_SQL}),
+h AS (
+  SELECT r.posting_id, count(*) AS attempts, max(x.received_at) AS last_response_at,
+         arg_max_null(r.message, (x.received_at, r.request_id)) AS last_message
+  FROM r JOIN responses x USING (request_id) GROUP BY r.posting_id
+)
+SELECT p.posting_id, p.job_id, p.status, p.error_message, coalesce(h.attempts, 0) AS attempts,
+       h.last_response_at, h.last_message
+FROM postings p LEFT JOIN h USING (posting_id)
+WHERE p.status IN ('Error', 'Failed') AND p.job_id IN (SELECT job_id FROM openings WHERE post_enabled)
+"""

@@ -56,6 +56,7 @@ CASES = [
     (runs.spawn_variants, runs_sql.VARIANT_OPENINGS_SQL),
     (runs.launch_ab_tests, runs_sql.VARIANT_OPENINGS_SQL),
     (runs.api_results, runs_sql.BOARD_RESPONSE_OUTCOMES_SQL),
+    (runs.posting_retry_queue, runs_sql.POSTING_RETRY_QUEUE_SQL),
 ]
 
 
