@@ -153,3 +153,11 @@ def posting_dashboard(scoped: DataFrame, postings: DataFrame,
         "company", "total", "successful", "failed", "pending", "active", "success_rate",
         "mean_hours", "last_sync",
     )
+
+
+def closed_but_live(postings: DataFrame, openings: DataFrame, live: tuple[str, ...] = ("Posted", "Active")) -> DataFrame:
+    """Live ledger rows whose opening is no longer Open: jobs the feed still lists
+    although the vacancy is closed or on hold, so they should be withdrawn."""
+    state = openings.where(F.col("status") != "Open").select("job_id", F.col("status").alias("opening_status"))
+    return postings.where(F.col("status").isin(*live)).join(state, "job_id").select(
+        "posting_id", "job_id", "opening_status", F.col("status").alias("posting_status"), "posted_at")

@@ -170,6 +170,10 @@ def posting_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.posting_status(_t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"))
 
 
+def closed_but_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.closed_but_live(_t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"))
+
+
 def orphan_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.orphan_postings(_t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"))
 

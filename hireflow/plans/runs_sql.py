@@ -475,3 +475,9 @@ SELECT p.posting_id, p.job_id, p.status, p.error_message, coalesce(h.attempts, 0
 FROM postings p LEFT JOIN h USING (posting_id)
 WHERE p.status IN ('Error', 'Failed') AND p.job_id IN (SELECT job_id FROM openings WHERE post_enabled)
 """
+
+CLOSED_BUT_LIVE_SQL = """
+SELECT p.posting_id, p.job_id, o.status AS opening_status, p.status AS posting_status, p.posted_at
+FROM postings p JOIN openings o USING (job_id)
+WHERE p.status IN ('Posted', 'Active') AND o.status <> 'Open'
+"""
