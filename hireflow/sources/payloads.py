@@ -35,14 +35,28 @@ def body_text(body: Column) -> Column:
     return F.when(F.is_valid_utf8(body), body.cast("string"))
 
 
+# Top-level keys of the flat and short shapes, and the nested objects of the nested shape.
+TOP_LEVEL_KEYS = ("application_id", "job_id", "external_id", "candidate_name", "candidate_email",
+                  "candidate_phone", "job_title", "application_date", "resume_url", "cover_letter",
+                  "job_reference", "applicant_name", "applicant_email")
+NESTED_KEYS = {"job": ("id", "title"), "candidate": ("name", "email", "phone", "resume_url"),
+               "application": ("id", "date", "cover_letter")}
+
+
+def _struct_type(keys) -> str:
+    return "struct<" + ",".join(f"{k}:string" for k in keys) + ">"
+
+
 def decode_applications(envelopes: DataFrame, keep_body: bool = False,
                         only_when: Column | None = None) -> DataFrame:
     """Typed application rows, one per input envelope row, with a malformed flag.
 
-    The body is parsed once into a VARIANT column and every field is read from
-    that column in a second projection, so the JSON text is not re-parsed per
-    field. ``only_when`` limits parsing to rows where it holds (others come
-    back malformed), so rejected deliveries cost no JSON parsing.
+    The body is parsed once into a VARIANT column; the top-level keys and each
+    nested object are then read with one cast each (any JSON value reads as
+    text, so a stray type only empties its own object), and the fields take
+    the first non-NULL value across the shapes. ``only_when`` limits parsing
+    to rows where it holds (others come back malformed), so rejected
+    deliveries cost no JSON parsing.
     """
     body = F.col("body") if only_when is None else F.when(only_when, F.col("body"))
     text = body_text(body)
@@ -52,12 +66,20 @@ def decode_applications(envelopes: DataFrame, keep_body: bool = False,
         F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)).alias("_object"),
     )
     v = F.col("_payload")
-    malformed = ~(v.isNotNull() & F.col("_object"))
-    fields = [
-        F.when(~malformed, F.coalesce(*[F.try_variant_get(v, p, "string") for p in paths])).alias(name)
-        for name, paths in FIELD_PATHS.items()
-    ]
-    answers = F.coalesce(*[F.try_variant_get(v, p, ANSWERS_TYPE) for p in ANSWER_PATHS])
-    fields.append(F.when(~malformed, answers).alias("answers"))
+    parts = parsed.select(
+        "*",
+        F.try_variant_get(v, "$", _struct_type(TOP_LEVEL_KEYS)).alias("_top"),
+        *[F.try_variant_get(v, f"$.{obj}", _struct_type(keys)).alias(f"_{obj}") for obj, keys in NESTED_KEYS.items()],
+        F.coalesce(*[F.try_variant_get(v, p, ANSWERS_TYPE) for p in ANSWER_PATHS]).alias("_answers"),
+    )
+    malformed = ~(F.col("_payload").isNotNull() & F.col("_object"))
+
+    def field(path: str) -> Column:
+        head, _, rest = path[2:].partition(".")
+        return F.col(f"_{head}.{rest}") if rest else F.col(f"_top.{head}")
+
+    fields = [F.when(~malformed, F.coalesce(*[field(p) for p in paths])).alias(name)
+              for name, paths in FIELD_PATHS.items()]
+    fields.append(F.when(~malformed, F.col("_answers")).alias("answers"))
     keep = [c for c in envelopes.columns if (keep_body or c != "body") and c not in DECODED_FIELDS]
-    return parsed.select(*keep, malformed.alias("malformed"), *fields)
+    return parts.select(*keep, malformed.alias("malformed"), *fields)
