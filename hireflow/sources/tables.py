@@ -46,10 +46,15 @@ def load_table(
 ) -> DataFrame:
     """Typed scan: check the stored schema first, then select and filter.
 
-    The check reads only file footers. The column list and the filter reach
-    the Parquet scan as ReadSchema and PushedFilters.
+    The check merges the footers of every file (a distributed metadata job),
+    so one file stored with other types is enough to fail. The column list
+    and the filter reach the Parquet scan as ReadSchema and PushedFilters.
     """
-    check_schema(spark.read.parquet(path).schema, schema)
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as err:
+        raise SchemaMismatch(f"files under {path} disagree on column types: {err}") from err
+    check_schema(stored, schema)
     df = spark.read.schema(schema).parquet(path)
     if where is not None:
         df = df.where(where)

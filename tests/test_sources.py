@@ -34,3 +34,13 @@ def test_distinct_candidates_within_five_percent(spark, sf):
              .where(key.isNotNull()).groupBy("company").agg(F.count_distinct(key).alias("n")).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
+
+
+def test_load_table_checks_every_file(spark, sf):
+    folder = new_folder(spark, "test_mixed_files")
+    good = read_table(spark, sf, "openings")
+    good.write.parquet(f"{folder}/openings.parquet")
+    good.limit(1).withColumn("post_enabled", F.col("post_enabled").cast("string")) \
+        .write.mode("append").parquet(f"{folder}/openings.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_table(spark, f"{folder}/openings.parquet", schema("openings"))
