@@ -48,6 +48,7 @@ def test_signature_rules(spark):
         envelope("upper", None, "2026-01-01 00:00:00", raw=body, signature=sign(body).upper()),
         envelope("bare", None, "2026-01-01 00:00:00", raw=body, signature=sign(body)[7:]),
         envelope("none", None, "2026-01-01 00:00:00", raw=body, signature=""),
+        envelope("accent", None, "2026-01-01 00:00:00", raw=body, signature="sha256=é"),
         {"envelope_id": "null", "body": body, "received_at": ts("2026-01-01 00:00:00"), "signature": None},
         # Deliberately invalid UTF-8 bytes, signed as sent, made up for the test.
         envelope("binary", None, "2026-01-01 00:00:00", raw=b"\xff\xfe{"),
@@ -55,7 +56,7 @@ def test_signature_rules(spark):
     plan = {r.envelope_id: r.authentic for r in ingest.verify_envelopes(env, SECRET).collect()}
     arrow = {r.envelope_id: r.authentic for r in ingest.verify_envelopes(env, SECRET, in_plan=False).collect()}
     assert plan == arrow == {"ok": True, "upper": False, "bare": False, "none": False, "null": False,
-                             "binary": True}
+                             "binary": True, "accent": False}
     assert all(r.authentic for r in ingest.verify_envelopes(env, "").collect())
 
 
