@@ -86,9 +86,19 @@ def week_start(ts: Column) -> Column:
     return F.date_trunc("week", ts).cast("date")
 
 
+# Characters XML 1.0 cannot hold, even as references: C0 controls other than tab,
+# line feed and carriage return, and the two non-characters U+FFFE and U+FFFF.
+XML_INVALID = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+
+
 def xml_text(c: Column) -> Column:
-    """Escape text for an XML element: &, <, > and carriage returns."""
-    out = F.replace(c, F.lit("&"), F.lit("&amp;"))
+    """Escape text for an XML element: &, <, > and carriage returns.
+
+    Characters XML 1.0 cannot represent are dropped, so every document stays
+    well-formed.
+    """
+    out = F.regexp_replace(c, XML_INVALID, "")
+    out = F.replace(out, F.lit("&"), F.lit("&amp;"))
     out = F.replace(out, F.lit("<"), F.lit("&lt;"))
     out = F.replace(out, F.lit(">"), F.lit("&gt;"))
     return F.replace(out, F.lit("\r"), F.lit("&#13;"))

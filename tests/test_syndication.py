@@ -184,3 +184,16 @@ def test_delivery_methods_of_new_ledger_rows(spark):
         syndication.draft_postings(o, table(spark, "currencies", []), api), api, AS_OF,
         syndication.api_results(responses)).collect()}
     assert got == {"J1": ("Posted", "B1"), "J2": ("Draft", None)}
+
+
+
+def test_feed_stays_well_formed_with_control_characters(spark):
+    # Text with stray control characters, made up for the test.
+    rows = spark.createDataFrame([("Bell\x07 title", "d", "R1", "u", "C", "", "tab\tand\x00nul", "Full-time", None)],
+                                 ", ".join(f"{c} string" for c in (
+                                     "title", "date", "referencenumber", "url", "company", "city", "description",
+                                     "jobtype", "salary")))
+    folder = new_folder(spark, "test_control_chars")
+    feed_xml.write_feed(spark, rows, folder, "P", "https://x", AS_OF)
+    back = feed_xml.read_feed(feed_xml.read_documents(spark, folder)).collect()
+    assert [(r.title, r.description) for r in back] == [("Bell title", "tab\tandnul")]
