@@ -25,6 +25,8 @@ class Settings:
     contact_email: str | None = None
     api_token: str | None = None
     webhook_secret: str = ""
+    # False checks webhook signatures in Arrow batches, keeping the secret out of query plans.
+    sign_in_plan: bool = True
 
     @property
     def feed_publisher(self) -> str:

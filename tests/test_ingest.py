@@ -1,5 +1,6 @@
 """Signature checks, payload decoding, resolution, de-duplication and the batch pipeline."""
 
+import dataclasses
 import datetime as dt
 import hashlib
 import hmac
@@ -144,6 +145,10 @@ def test_pipeline_outcomes_and_replay_adds_nothing(spark):
             ingest_applications(spark, env, postings, openings, grown, staff, CFG, again).collect()}
     assert out2 == out
     assert spark.read.parquet(f"{again}/applicants").count() == 4
+    hidden = dataclasses.replace(CFG, sign_in_plan=False)
+    out3 = {r.envelope_id: (r.status_code, r.outcome, r.job_id) for r in
+            ingest.judge_envelopes(env, postings, openings, history, hidden).collect()}
+    assert out3 == out
 
 
 def test_built_applicant_fields(spark):
