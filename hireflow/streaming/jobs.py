@@ -17,9 +17,7 @@ from hireflow.plans.feed import pair_posting_ids, regenerate_feed
 from hireflow.plans.ingestion import outcome_rows
 from hireflow.schemas import schema
 from hireflow.sources import feed_xml
-from hireflow.streaming.store import (
-    attempt_path, batch_path, committed, committed_attempt, filesystem, read_store, write_batch,
-)
+from hireflow.streaming.store import attempt_path, done_attempts, new_attempt, read_done, write_attempt
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -49,30 +47,31 @@ def stream_applications(spark: SparkSession, envelope_stream: DataFrame, posting
     app_schema = schema("applicants")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, batch_path(store, "outcomes", batch_id)):
+        if batch_id in done_attempts(spark, store, "outcomes"):
             return
-        seen = read_store(spark, store, "outcomes", _outcome_schema(), before=batch_id).select("envelope_id")
-        earlier_apps = read_store(spark, store, "applicants", app_schema, before=batch_id)
+        attempt = new_attempt()
+        seen = read_done(spark, store, "outcomes", _outcome_schema(), "outcomes", before=batch_id).select(
+            "envelope_id")
+        earlier_apps = read_done(spark, store, "applicants", app_schema, "outcomes", before=batch_id)
         history = applicants.unionByName(earlier_apps)
         fresh = batch.join(seen, "envelope_id", "left_anti")
         judged = ingest.judge_envelopes(fresh, postings, openings, history, cfg)
-        write_batch(judged, store, "judged", batch_id)
-        j = spark.read.parquet(batch_path(store, "judged", batch_id))
+        j = spark.read.parquet(write_attempt(judged, store, "judged", batch_id, attempt))
         new = ingest.as_history_rows(ingest.build_applicants(j.where(F.col("outcome") == "accepted"), cfg.channel))
         rejected = j.where(F.col("outcome") != "accepted").select(
             "envelope_id", "received_at", "signature", F.col("outcome").alias("reason"), "body")
         with ThreadPoolExecutor(max_workers=2) as pool:
-            for f in [pool.submit(write_batch, new, store, "applicants", batch_id),
-                      pool.submit(write_batch, rejected, store, "quarantine", batch_id)]:
+            for f in [pool.submit(write_attempt, new, store, "applicants", batch_id, attempt),
+                      pool.submit(write_attempt, rejected, store, "quarantine", batch_id, attempt)]:
                 f.result()
         # Outcomes last: their commit marks the micro-batch as done.
-        write_batch(outcome_rows(j), store, "outcomes", batch_id)
+        write_attempt(outcome_rows(j), store, "outcomes", batch_id, attempt)
 
     return _run(envelope_stream, handle, checkpoint or f"{store}/_checkpoint", available_now)
 
 
 def stream_outcomes(spark: SparkSession, store: str) -> DataFrame:
-    return read_store(spark, store, "outcomes", _outcome_schema())
+    return read_done(spark, store, "outcomes", _outcome_schema(), "outcomes")
 
 
 # Posting on opening changes ---------------------------------------------------------------
@@ -99,9 +98,10 @@ def stream_postings(spark: SparkSession, change_stream: DataFrame, postings: Dat
     feed_cfg = dataclasses.replace(cfg, method="XML_FEED")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, batch_path(store, "posted", batch_id)):
+        if batch_id in done_attempts(spark, store, "posted"):
             return
-        earlier = read_store(spark, store, "posted", _posted_schema(), before=batch_id).select("job_id")
+        attempt = new_attempt()
+        earlier = read_done(spark, store, "posted", _posted_schema(), "posted", before=batch_id).select("job_id")
         triggers = batch.dropDuplicates(["seq"]).where((F.col("origin") == "user") & F.col("post_enabled"))
         first = triggers.groupBy("job_id").agg(F.min_by(F.struct(*triggers.columns), F.col("seq")).alias("e"))
         events = (first.select("e.*")
@@ -110,17 +110,18 @@ def stream_postings(spark: SparkSession, change_stream: DataFrame, postings: Dat
         drafts = syndication.draft_postings(events, currencies, feed_cfg).join(
             events.select("job_id", "seq"), "job_id")
         posted = syndication.posted_ledger_rows(drafts, feed_cfg, as_of)
-        write_batch(posted.select(*syndication.LEDGER_COLUMNS), store, "ledger", batch_id)
+        write_attempt(posted.select(*syndication.LEDGER_COLUMNS), store, "ledger", batch_id, attempt)
         rows = syndication.append_rows(events, feed_cfg, as_of)
-        feed_xml.write_feed(spark, rows, attempt_path(store, "feed", batch_id), feed_cfg.feed_publisher,
+        feed_xml.write_feed(spark, rows, attempt_path(store, "feed", batch_id, attempt), feed_cfg.feed_publisher,
                             feed_cfg.feed_publisher_url, as_of)
-        write_batch(posted.select(*POSTED_STREAM_COLUMNS), store, "posted", batch_id)
+        # The posted rows last: their commit marks the micro-batch as done.
+        write_attempt(posted.select(*POSTED_STREAM_COLUMNS), store, "posted", batch_id, attempt)
 
     return _run(change_stream, handle, f"{store}/_checkpoint", available_now)
 
 
 def stream_posted(spark: SparkSession, store: str) -> DataFrame:
-    return read_store(spark, store, "posted", _posted_schema())
+    return read_done(spark, store, "posted", _posted_schema(), "posted")
 
 
 # Feed refresh -------------------------------------------------------------------------------
@@ -135,25 +136,23 @@ def refresh_feed_stream(spark: SparkSession, posting_stream: DataFrame, openings
     ledger_schema = schema("postings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if committed_attempt(spark, store, "refresh", batch_id, "done"):
+        if batch_id in done_attempts(spark, store, "done"):
             return
-        write_batch(batch.select(*ledger_schema.fieldNames()), store, "ledger", batch_id)
-        ledger = read_store(spark, store, "ledger", ledger_schema)
-        attempt = attempt_path(store, "refresh", batch_id)
-        regenerate_feed(spark, ledger, openings, cfg, as_of, attempt)
-        # A marker written after the feed and the flagged ledger: the attempt is complete.
-        spark.range(1).write.parquet(f"{attempt}/done")
+        attempt = new_attempt()
+        rows = spark.read.parquet(write_attempt(batch.select(*ledger_schema.fieldNames()), store, "ledger",
+                                                batch_id, attempt))
+        ledger = read_done(spark, store, "ledger", ledger_schema, "done", before=batch_id).unionByName(rows)
+        regenerate_feed(spark, ledger, openings, cfg, as_of, attempt_path(store, "refresh", batch_id, attempt))
+        # A marker written after the feed and the flagged ledger: the micro-batch is done.
+        write_attempt(spark.range(1), store, "done", batch_id, attempt)
 
     return _run(posting_stream, handle, f"{store}/_checkpoint", available_now)
 
 
 def latest_feed(spark: SparkSession, store: str, openings: DataFrame, cfg: Settings) -> DataFrame:
     """Jobs of the newest complete feed written by the refresh stream, read back with their ledger ids."""
-    root = f"{store}/refresh"
-    fs, path = filesystem(spark, root)
-    batches = sorted(int(str(st.getPath().getName()).split("=")[1]) for st in fs.listStatus(path))
-    done = [f for f in (committed_attempt(spark, store, "refresh", b, "done") for b in batches) if f]
-    folder = done[-1]
+    batch_id, attempt = max(done_attempts(spark, store, "done").items())
+    folder = attempt_path(store, "refresh", batch_id, attempt)
     ledger = spark.read.parquet(f"{folder}/postings")
     written = feed_xml.read_feed(feed_xml.read_documents(spark, f"{folder}/feed"))
     return pair_posting_ids(written, syndication.build_feed(ledger, openings, cfg))
@@ -183,7 +182,10 @@ def stream_failure_alerts(spark: SparkSession, posting_stream: DataFrame, store:
     counts = failure_counts_stream(posting_stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), store, "counts", batch_id)
+        if batch_id in done_attempts(spark, store, "counts"):
+            return
+        write_attempt(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), store, "counts", batch_id,
+                      new_attempt())
 
     query = (counts.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{store}/_checkpoint"))
@@ -196,8 +198,8 @@ def stream_failure_alerts(spark: SparkSession, posting_stream: DataFrame, store:
 
 def daily_failures(spark: SparkSession, store: str) -> DataFrame:
     """Latest count per day across the stream's micro-batches, with an alert per day."""
-    counts = read_store(spark, store, "counts",
-                        StructType.fromDDL("day date, failed bigint, batch_id bigint"))
+    counts = read_done(spark, store, "counts", StructType.fromDDL("day date, failed bigint, batch_id bigint"),
+                       "counts")
     latest = counts.groupBy("day").agg(F.max_by("failed", "batch_id").alias("failed"))
     return latest.select("day", F.col("failed").cast("bigint").alias("failed"))
 

@@ -1,9 +1,19 @@
-"""Micro-batch keyed output folders of a streaming job."""
+"""Micro-batch keyed output folders of a streaming job.
+
+Each run of a micro-batch writes its tables under
+``<store>/<table>/batch=<id>/attempt=<uuid>``, a folder no earlier attempt
+used, so nothing is ever overwritten. A micro-batch is done once its marker
+table committed; readers take, per micro-batch, the attempt whose marker
+committed, so the partial output of an interrupted attempt is never read.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -23,41 +33,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def batch_path(store: str, table: str, batch_id: int) -> str:
-    return f"{store}/{table}/batch={batch_id:012d}"
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:12]
 
 
-def write_batch(df: DataFrame, store: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows of a table; a re-run of the same batch replaces only its own folder."""
-    df.write.mode("overwrite").parquet(batch_path(store, table, batch_id))
+def attempt_path(store: str, table: str, batch_id: int, attempt: str) -> str:
+    return f"{store}/{table}/batch={batch_id:012d}/attempt={attempt}"
 
 
-def read_store(spark: SparkSession, store: str, table: str, schema, before: int | None = None) -> DataFrame:
-    """All micro-batches of a table written so far (optionally only those before a batch id)."""
-    path = f"{store}/{table}"
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch").cast("long") < F.lit(before))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def write_attempt(df: DataFrame, store: str, table: str, batch_id: int, attempt: str) -> str:
+    path = attempt_path(store, table, batch_id, attempt)
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
-def attempt_path(store: str, table: str, batch_id: int) -> str:
-    """A fresh folder for one attempt at a micro-batch whose writer never overwrites."""
-    import uuid
+def done_attempts(spark: SparkSession, store: str, marker: str) -> dict[int, str]:
+    """Micro-batch id -> attempt id, for every micro-batch whose marker table committed."""
+    root = f"{store}/{marker}"
+    if not exists(spark, root):
+        return {}
+    fs, path = filesystem(spark, root)
+    done: dict[int, str] = {}
+    for batch in fs.listStatus(path):
+        batch_id = int(str(batch.getPath().getName()).split("=")[1])
+        for attempt in fs.listStatus(batch.getPath()):
+            name = str(attempt.getPath().getName())
+            if committed(spark, f"{root}/{batch.getPath().getName()}/{name}"):
+                done[batch_id] = name.split("=")[1]
+                break
+    return done
 
-    return f"{batch_path(store, table, batch_id)}/attempt={uuid.uuid4().hex[:12]}"
 
-
-def committed_attempt(spark: SparkSession, store: str, table: str, batch_id: int, marker: str) -> str | None:
-    """The attempt folder of a micro-batch whose ``marker`` output finished, if any."""
-    base = batch_path(store, table, batch_id)
-    if not exists(spark, base):
-        return None
-    fs, path = filesystem(spark, base)
-    for st in fs.listStatus(path):
-        folder = f"{base}/{st.getPath().getName()}"
-        if committed(spark, f"{folder}/{marker}"):
-            return folder
-    return None
+def read_done(spark: SparkSession, store: str, table: str, schema: StructType, marker: str,
+              before: int | None = None) -> DataFrame:
+    """A table's rows from the committed attempt of each done micro-batch (optionally before a batch id)."""
+    paths = [attempt_path(store, table, b, a) for b, a in sorted(done_attempts(spark, store, marker).items())
+             if before is None or b < before]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(*paths)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
