@@ -280,3 +280,19 @@ def test_ingestion_outcomes_match_a_sequential_brute_force(spark, sf):
             seen.add(k)
         judged[eid] = ("duplicate" if dup else "accepted", job_id)
     assert got == judged
+
+
+def test_no_recipients_means_no_notifications(spark):
+    staff = spark.createDataFrame([("u1", "", "A", ["HR User"], True), ("u2", None, "B", ["HR Manager"], True),
+                                   ("u3", "x@y.test", "C", ["Recruiter"], True)],
+                                  "user_id string, email string, full_name string, roles array<string>, enabled boolean")
+    recipients = ingest.notification_recipients(staff, None)
+    assert recipients.count() == 0
+    new = spark.createDataFrame([("A1", "Ann", "", None, "Nurse")],
+                                "applicant_id string, applicant_name string, email string, phone string, "
+                                "applied_title string")
+    assert ingest.applicant_notifications(new, recipients, CFG).count() == 0
+    with_contact = ingest.notification_recipients(staff, "hr@example.test")
+    rows = ingest.applicant_notifications(new, with_contact, CFG).collect()
+    assert [(r.recipients, r.email, r.phone, r.subject) for r in rows] == [
+        (["hr@example.test"], "Not provided", "Not provided", "New Job Application: Ann")]
