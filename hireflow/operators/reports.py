@@ -345,3 +345,17 @@ def duplicate_applicant_groups(applicants: DataFrame) -> DataFrame:
         .select("email", "applied_title", "rows",
                 F.col("first.applicant_id").alias("first_applicant_id"), "job_ids")
     )
+
+
+def source_variants(applicants: DataFrame) -> DataFrame:
+    """Source names that differ only by case or surrounding spaces.
+
+    One row per stored source value whose trimmed, lower-cased form is shared
+    with another stored value, with its application count, so the source
+    dimension can be cleaned (reports match sources exactly).
+    """
+    counts = (applicants.where(F.col("source").isNotNull())
+              .groupBy("source").agg(F.count(F.lit(1)).alias("applications"))
+              .withColumn("normalized", F.lower(F.trim("source"))))
+    shared = counts.groupBy("normalized").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") > 1)
+    return counts.join(shared.select("normalized"), "normalized").select("normalized", "source", "applications")

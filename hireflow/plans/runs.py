@@ -131,6 +131,10 @@ def unique_candidates_approx(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "applicants"), _t(spark, base_dir, "openings"))
 
 
+def source_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.source_variants(_t(spark, base_dir, "applicants"))
+
+
 def duplicate_applicant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.duplicate_applicant_groups(_t(spark, base_dir, "applicants"))
 

@@ -481,3 +481,10 @@ SELECT p.posting_id, p.job_id, o.status AS opening_status, p.status AS posting_s
 FROM postings p JOIN openings o USING (job_id)
 WHERE p.status IN ('Posted', 'Active') AND o.status <> 'Open'
 """
+
+SOURCE_SPELLINGS_SQL = """
+WITH c AS (SELECT source, count(*) AS applications, lower(trim(source)) AS normalized
+           FROM applicants WHERE source IS NOT NULL GROUP BY source)
+SELECT normalized, source, applications FROM c
+WHERE normalized IN (SELECT normalized FROM c GROUP BY normalized HAVING count(*) > 1)
+"""

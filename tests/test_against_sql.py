@@ -58,6 +58,7 @@ CASES = [
     (runs.api_results, runs_sql.BOARD_RESPONSE_OUTCOMES_SQL),
     (runs.posting_retry_queue, runs_sql.POSTING_RETRY_QUEUE_SQL),
     (runs.closed_but_live, runs_sql.CLOSED_BUT_LIVE_SQL),
+    (runs.source_variants, runs_sql.SOURCE_SPELLINGS_SQL),
 ]
 
 
