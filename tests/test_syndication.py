@@ -197,3 +197,24 @@ def test_feed_stays_well_formed_with_control_characters(spark):
     feed_xml.write_feed(spark, rows, folder, "P", "https://x", AS_OF)
     back = feed_xml.read_feed(feed_xml.read_documents(spark, folder)).collect()
     assert [(r.title, r.description) for r in back] == [("Bell title", "tab\tandnul")]
+
+
+def test_current_feed_is_the_newest_well_formed_document(spark):
+    def doc(ref):
+        return f"<source><job><title>t</title><referencenumber>{ref}</referencenumber></job></source>"
+
+    docs = spark.createDataFrame([
+        ("a", ts("2026-06-01 00:00:00"), doc("A")),
+        ("b", ts("2026-06-02 00:00:00"), doc("B")),
+        ("c", ts("2026-06-02 00:00:00"), doc("C")),
+        # A newer document cut off mid-write, made up for the test.
+        ("d", ts("2026-06-03 00:00:00"), "<source><job>"),
+    ], "path string, fetched_at timestamp_ntz, xml string")
+    assert [r.referencenumber for r in feed_xml.current_feed(docs).collect()] == ["C"]
+
+
+def test_open_only_candidates(spark):
+    o = table(spark, "openings", [opening("J1"), opening("J2", status="Closed")])
+    p = table(spark, "postings", [])
+    assert sorted(r.job_id for r in syndication.posting_candidates(o, p, CFG).collect()) == ["J1", "J2"]
+    assert [r.job_id for r in syndication.posting_candidates(o, p, CFG, open_only=True).collect()] == ["J1"]
