@@ -218,3 +218,20 @@ def test_open_only_candidates(spark):
     p = table(spark, "postings", [])
     assert sorted(r.job_id for r in syndication.posting_candidates(o, p, CFG).collect()) == ["J1", "J2"]
     assert [r.job_id for r in syndication.posting_candidates(o, p, CFG, open_only=True).collect()] == ["J1"]
+
+
+def test_touch_sync_stamps_only_rows_with_a_board_id(spark):
+    p = table(spark, "postings", [
+        {"posting_id": "P1", "job_id": "J1", "board_job_id": "B1", "status": "Posted", "method": "API",
+         "feed_included": False, "created_at": ts("2026-01-01 00:00:00"), "last_sync_at": ts("2026-01-02 00:00:00")},
+        {"posting_id": "P2", "job_id": "J1", "board_job_id": None, "status": "Error", "method": "API",
+         "feed_included": False, "created_at": ts("2026-01-05 00:00:00")},
+        {"posting_id": "P3", "job_id": "J2", "board_job_id": "", "status": "Draft", "method": "API",
+         "feed_included": False, "created_at": ts("2026-01-01 00:00:00"), "last_sync_at": ts("2026-01-03 00:00:00")},
+    ])
+    as_of = dt.datetime(2026, 7, 1)
+    outcomes, ledger = syndication.touch_sync(p, p.select("job_id"), as_of)
+    got = {r.job_id: (r.posting_id, r.success, r.last_sync_at) for r in outcomes.collect()}
+    assert got == {"J1": ("P1", True, as_of), "J2": ("P3", False, ts("2026-01-03 00:00:00"))}
+    stamps = {r.posting_id: r.last_sync_at for r in ledger.collect()}
+    assert stamps == {"P1": as_of, "P2": None, "P3": ts("2026-01-03 00:00:00")}
