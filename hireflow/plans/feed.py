@@ -70,12 +70,16 @@ def post_openings(spark: SparkSession, openings: DataFrame, postings: DataFrame,
     """Syndicate flagged openings without a ledger row.
 
     Writes the next ledger (new rows added), the next openings (board ids
-    copied back) and, for XML_FEED, the feed with the new jobs appended.
+    copied back) and, for XML_FEED, the feed with the new jobs appended; for
+    API, the request outbox, with outcomes taken from ``responses``.
     Rerunning on the written snapshots adds nothing: posted openings are no
     longer candidates.
     """
     candidates = syndication.posting_candidates(openings, postings, cfg)
     drafts = syndication.draft_postings(candidates, currencies, cfg)
+    if cfg.method == "API":
+        # The create-job requests go out through an outbox of JSON lines, one per candidate.
+        syndication.api_requests(candidates, cfg).write.mode("errorifexists").json(f"{folder}/api_outbox")
     deliveries = syndication.api_results(responses) if responses is not None else None
     new_rows = syndication.posted_ledger_rows(drafts, cfg, as_of, deliveries)
     write_snapshot(new_rows.select(*syndication.LEDGER_COLUMNS), folder, "new_postings")
