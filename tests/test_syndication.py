@@ -235,3 +235,12 @@ def test_touch_sync_stamps_only_rows_with_a_board_id(spark):
     assert got == {"J1": ("P1", True, as_of), "J2": ("P3", False, ts("2026-01-03 00:00:00"))}
     stamps = {r.posting_id: r.last_sync_at for r in ledger.collect()}
     assert stamps == {"P1": as_of, "P2": None, "P3": ts("2026-01-03 00:00:00")}
+
+
+def test_chosen_number_of_documents_each_with_a_header(spark):
+    rows = _feed_rows(spark)
+    folder = new_folder(spark, "test_three_docs")
+    docs = feed_xml.write_feed(spark, rows, folder, "P", "https://x", AS_OF, documents=3).collect()
+    assert len(docs) == 3 and sum(d.jobs for d in docs) == 3
+    audit = feed_xml.audit_feeds(feed_xml.read_documents(spark, folder)).collect()
+    assert all(r.parsed and r.passed >= 4 for r in audit)
