@@ -244,3 +244,17 @@ def test_chosen_number_of_documents_each_with_a_header(spark):
     assert len(docs) == 3 and sum(d.jobs for d in docs) == 3
     audit = feed_xml.audit_feeds(feed_xml.read_documents(spark, folder)).collect()
     assert all(r.parsed and r.passed >= 4 for r in audit)
+
+
+def test_regenerate_feed_flags_the_included_ledger_rows(spark, sf):
+    from hireflow.sources.tables import read_table
+
+    postings, openings = read_table(spark, sf, "postings"), read_table(spark, sf, "openings")
+    folder = new_folder(spark, "test_regenerate_flags")
+    got = regenerate_feed(spark, postings, openings, CFG, AS_OF, folder)
+    included = {r.posting_id for r in got.collect()}
+    ledger = {r.posting_id: r.feed_included for r in spark.read.parquet(f"{folder}/postings").collect()}
+    stored = {r.posting_id: r.feed_included for r in postings.collect()}
+    assert set(ledger) == set(stored)
+    assert all(ledger[p] for p in included)
+    assert all(ledger[p] == stored[p] for p in ledger if p not in included)
