@@ -84,6 +84,10 @@ def _spans(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), places).otherwise(F.array().cast(kind))
 
 
+def _valid_spans(kind: str) -> Column:
+    return F.filter(_spans(F.col("text"), PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
+
+
 def find_values(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, text) with an array column for each of KINDS: start, end and value of what it holds.
 
@@ -92,7 +96,7 @@ def find_values(docs: DataFrame) -> DataFrame:
     9 to 15 digits."""
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", text.alias("text")).select("doc_id", "text", *[
-        F.filter(_spans(F.col("text"), PATTERNS[k]), lambda s, k=k: _valid(k, s["value"])).alias(k) for k in KINDS])
+        _valid_spans(k).alias(k) for k in KINDS])
 
 
 def _words(text: Column) -> Column:
@@ -126,8 +130,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     end, value) and words (start, end, value, action: generalise or remove). Places count characters, ends are
     exclusive. Null and empty texts hold nothing. Rows that are equal in doc_id and text have equal results."""
     found = saved(find_values(docs).withColumn("row", F.xxhash64("doc_id", "text")), "personal-data")
-    values = F.concat(*[F.transform(k, lambda s, k=k: F.struct(
-        F.concat(F.lit(f"{k}:"), F.lower(s["value"])).alias("value"), s["start"].alias("start"), s["end"].alias("end"))) for k in KINDS])
+    named = lambda kind: F.transform(kind, lambda s: F.struct(
+        F.concat(F.lit(f"{kind}:"), F.lower(s["value"])).alias("value"), s["start"].alias("start"), s["end"].alias("end")))
+    values = F.concat(*[named(k) for k in KINDS])
     near = lambda s: F.array_distinct(F.concat(
         F.slice(F.reverse(_words(F.substring(F.col("text"), F.greatest(s["start"] - 99, F.lit(1)), F.least(s["start"], F.lit(100))))), 1, REACH),
         F.slice(_words(F.substring(F.col("text"), s["end"] + 1, F.lit(100))), 1, REACH)))
@@ -153,8 +158,9 @@ def sanitised(found: DataFrame) -> DataFrame:
     findings overlap, the one that begins first counts, then the longer one."""
     tag = lambda column, label: F.transform(column, lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("minus_end"), label(s).alias("label")))
-    spans = F.sort_array(F.concat(*[tag(k, lambda s, k=k: F.lit(f"<{k}>")) for k in KINDS],
-                                  tag("words", lambda s: F.when(s["action"] == "remove", "").otherwise("<word>"))))
+    kind = lambda k: tag(k, lambda s: F.lit(f"<{k}>"))
+    word = tag("words", lambda s: F.when(s["action"] == "remove", "").otherwise("<word>"))
+    spans = F.sort_array(F.concat(*[kind(k) for k in KINDS], word))
     step = lambda done, s: F.when(s["start"] < done["at"], done).otherwise(F.struct(
         (-s["minus_end"]).alias("at"), F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]), s["label"]).alias("out")))
     clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
