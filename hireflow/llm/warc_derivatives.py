@@ -80,7 +80,7 @@ def decode(headers: dict[str, str], body: bytes) -> str:
 
 def page_text(page: str) -> str:
     """Visible text of an HTML page: a line per block, single spaces."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", " ".join(_HIDDEN.sub(" ", page).split()))))
     return "\n".join(line for line in (" ".join(raw.split()) for raw in text.split("\n")) if line)
 
 
