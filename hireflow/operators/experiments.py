@@ -129,8 +129,8 @@ def record_variant_ids(campaigns: DataFrame, launched: DataFrame) -> DataFrame:
 def variant_metrics(campaigns: DataFrame, applicants: DataFrame, views: DataFrame | None = None) -> DataFrame:
     """Applications, views and rate per campaign and variant within the test dates.
 
-    Applicants are counted per (job, day) first, so the range join sees one
-    row per variant opening and day instead of one per application.
+    Only applicants of variant openings are counted, and per (job, day) first,
+    so the range join sees one row per variant opening and day.
     """
     variants = campaigns.select(
         "campaign_id", "start_date", "end_date",
@@ -140,7 +140,8 @@ def variant_metrics(campaigns: DataFrame, applicants: DataFrame, views: DataFram
         )),
     )
     day = F.coalesce(F.col("application_date"), F.to_date("created_at"))
-    per_day = applicants.groupBy("job_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    tested = variants.where(F.col("job_id").isNotNull()).select("job_id").distinct()
+    per_day = applicants.join(tested, "job_id", "left_semi").groupBy("job_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
     hits = variants.alias("v").join(
         per_day.alias("a"),
         (F.col("v.job_id") == F.col("a.job_id")) & F.col("a.day").between(F.col("v.start_date"), F.col("v.end_date")),
@@ -228,7 +229,7 @@ def promote_winners(verdicts: DataFrame, openings: DataFrame) -> tuple[DataFrame
         F.when(promoted, F.col("o.company")).alias("company"),
     )
     copies = j.where(promoted).select(*[
-        F.concat(F.col("o.job_id"), F.lit("-OPT")).alias(c) if c == "job_id"
+        F.concat(F.col("w.campaign_id"), F.lit("-OPT")).alias(c) if c == "job_id"
         else F.concat(F.col("o.job_title"), F.lit(" (Optimized)")).alias(c) if c == "job_title"
         else F.lit(None).cast("string").alias(c) if c in ("campaign_id", "variant", "board_job_id")
         else F.col(f"o.{c}").alias(c)

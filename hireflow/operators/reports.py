@@ -310,20 +310,19 @@ def candidate_key(email: Column) -> Column:
 def unique_candidates_approx(applicants: DataFrame, openings: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct candidates per company.
 
-    A HyperLogLog sketch is built per job (partial aggregation absorbs hot
-    jobs), sketches are unioned per company, and only sketches are shuffled.
+    Repeated applications to an opening go first, as hashes; each company
+    then has one HyperLogLog sketch, built in parts before the shuffle.
     """
-    per_job = (
+    applied = (
         applicants.select("job_id", candidate_key(F.col("email")).alias("candidate"))
         .where(F.col("candidate").isNotNull())
-        .groupBy("job_id")
-        .agg(F.hll_sketch_agg("candidate", lg_k).alias("sketch"))
+        .select("job_id", F.xxhash64("candidate").alias("candidate"))
+        .distinct()
     )
     return (
-        per_job.join(openings.select("job_id", "company"), "job_id")
+        applied.join(openings.select("job_id", "company"), "job_id")
         .groupBy("company")
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
-        .select("company", F.hll_sketch_estimate("sketch").cast("double").alias("candidates"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("candidate", lg_k)).cast("double").alias("candidates"))
     )
 
 

@@ -14,6 +14,7 @@ from hireflow.functions.columns import (
     blank_to_null, employment_type_code, feed_date, feed_salary, has_salary, is_blank,
     ledger_salary, location,
 )
+from hireflow.sources.payloads import strict_json
 
 LIVE_STATUSES = ("Posted", "Active")
 DEFAULT_EMPLOYMENT_TYPE = "Full-time"
@@ -71,11 +72,8 @@ def new_posting_id(job_id: Column) -> Column:
 
 
 def draft_postings(candidates: DataFrame, currencies: DataFrame, cfg: Settings) -> DataFrame:
-    """New Draft ledger rows with location, salary text and application address.
-
-    The currency lookup is a fixed ISO code list, so it is broadcast.
-    """
-    symbols = F.broadcast(currencies.select("currency", "symbol"))
+    """New Draft ledger rows with location, salary text and application address."""
+    symbols = currencies.select("currency", "symbol")
     return candidates.join(symbols, "currency", "left").select(
         new_posting_id(F.col("job_id")).alias("posting_id"),
         "job_id",
@@ -170,7 +168,7 @@ def api_results(responses: DataFrame) -> DataFrame:
     v = F.col("_payload")
     parsed = responses.select(
         "request_id", "posting_id", "job_id", "status_code", "body", "received_at",
-        F.try_parse_json(F.col("body")).alias("_payload"),
+        strict_json(responses.sparkSession, F.col("body")).alias("_payload"),
     ).select(
         "request_id", "posting_id", "job_id", "status_code", "body", "received_at",
         F.try_variant_get(v, "$.data.createJob.job", _JOB_TYPE).alias("job"),

@@ -41,6 +41,11 @@ COMPLETE_COLUMNS = ("campaign_id", "a_applications", "b_applications", "a_rate",
                     "significant", "confidence", "winner", "gap", "advice")
 
 
+# Written onto the campaign with the prefix result_; a later run replaces them.
+STORED_RESULTS = ("winner", "confidence", "significant", "a_applications", "b_applications", "a_rate", "b_rate",
+                  "advice")
+
+
 def completed_verdicts(campaigns: DataFrame, applicants: DataFrame, views: DataFrame | None = None) -> DataFrame:
     done = campaigns.where(F.col("status") == "Completed")
     return ab.ab_significance(ab.variant_metrics(done, applicants, views)).select(
@@ -53,18 +58,20 @@ def complete_ab_tests(spark: SparkSession, campaigns: DataFrame, applicants: Dat
     results_path = write_snapshot(completed_verdicts(campaigns, applicants, views).select(*COMPLETE_COLUMNS),
                                   folder, "results")
     results = spark.read.parquet(results_path)
-    annotated = campaigns.join(results.select(
-        "campaign_id", F.col("winner").alias("result_winner"), F.col("confidence").alias("result_confidence"),
-        F.col("a_applications").alias("result_a_applications"),
-        F.col("b_applications").alias("result_b_applications"), F.col("advice").alias("result_advice")),
-        "campaign_id", "left")
+    stored = {f"result_{c}": c for c in STORED_RESULTS}
+    annotated = campaigns.drop(*stored).join(
+        results.select("campaign_id", *[F.col(c).alias(name) for name, c in stored.items()]), "campaign_id", "left")
     write_snapshot(annotated, folder, "campaigns")
     return results
 
 
 def promote_winners(spark: SparkSession, campaigns: DataFrame, applicants: DataFrame, openings: DataFrame,
                     folder: str) -> DataFrame:
-    """Copy each Completed test's winning opening; write the grown openings snapshot."""
+    """Copy each Completed test's winning opening; write the grown openings snapshot.
+
+    A copy's id derives from its campaign, so running again on that snapshot adds no copy twice.
+    """
     outcomes, copies = ab.promote_winners(completed_verdicts(campaigns, applicants), openings)
-    write_snapshot(openings.unionByName(copies), folder, "openings")
+    new = copies.join(openings.select("job_id"), "job_id", "left_anti")
+    write_snapshot(openings.unionByName(new), folder, "openings")
     return outcomes

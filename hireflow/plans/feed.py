@@ -44,8 +44,7 @@ def regenerate_feed(spark: SparkSession, postings: DataFrame, openings: DataFram
                 pool.submit(write_snapshot, syndication.mark_feed_included(postings, feed), folder, "postings")]
         for job in jobs:
             job.result()
-    written = feed_xml.read_feed(feed_xml.read_documents(spark, f"{folder}/feed"))
-    return pair_posting_ids(written, feed)
+    return pair_posting_ids(feed_xml.read_written_jobs(spark, f"{folder}/feed"), feed)
 
 
 def failure_monitor(spark: SparkSession, postings: DataFrame, openings: DataFrame, cfg: Settings,
@@ -59,6 +58,16 @@ def failure_monitor(spark: SparkSession, postings: DataFrame, openings: DataFram
     return summary
 
 
+def deliver_to_feed(spark: SparkSession, posted: DataFrame, cfg: Settings, as_of: dt.datetime, folder: str,
+                    feed_docs: DataFrame | None = None) -> DataFrame:
+    """Write the current feed with newly posted openings appended to ``<folder>/feed``."""
+    current = (feed_xml.current_feed(feed_docs) if feed_docs is not None
+               else spark.createDataFrame([], ", ".join(f"{c} string" for c in feed_xml.JOB_FIELDS)))
+    feed = syndication.append_feed(current, posted, cfg, as_of)
+    return feed_xml.write_feed(spark, feed.drop("appended"), f"{folder}/feed", cfg.feed_publisher,
+                               cfg.feed_publisher_url, as_of)
+
+
 POSTED_COLUMNS = ("posting_id", "job_id", "status", "method", "board_job_id", "job_title", "company",
                   "location", "employment_type", "currency", "salary_range", "application_url",
                   "feed_included", "posted_at", "last_sync_at", "error_message")
@@ -88,10 +97,5 @@ def post_openings(spark: SparkSession, openings: DataFrame, postings: DataFrame,
     write_snapshot(ledger, folder, "postings")
     write_snapshot(syndication.sync_board_ids(openings, added), folder, "openings")
     if cfg.method == "XML_FEED":
-        current = (feed_xml.current_feed(feed_docs) if feed_docs is not None
-                   else spark.createDataFrame([], "referencenumber string, " + ", ".join(
-                       f"{c} string" for c in feed_xml.JOB_FIELDS if c != "referencenumber")))
-        feed = syndication.append_feed(current, candidates, cfg, as_of)
-        feed_xml.write_feed(spark, feed.drop("appended"), f"{folder}/feed", cfg.feed_publisher,
-                            cfg.feed_publisher_url, as_of)
+        deliver_to_feed(spark, candidates, cfg, as_of, folder, feed_docs)
     return added.select(*POSTED_COLUMNS)

@@ -29,13 +29,15 @@ def ingest_applications(
     cfg: Settings,
     folder: str,
     known_sources: tuple[str, ...] = (),
+    resume_files: DataFrame | None = None,
 ) -> DataFrame:
     """Judge a batch of deliveries and write outcomes, applicants and side outputs.
 
     The judged batch is written once and every output is derived from that
-    table, so the joins run a single time. Outputs under ``folder``:
-    outcomes, new_applicants, applicants (next snapshot), quarantine (rejected
-    deliveries with reason and raw body), notifications and new_sources.
+    table, so the joins run a single time. Outputs under ``folder``: outcomes,
+    new_applicants, applicants (the rows to append to the stored history, which
+    is never rewritten), quarantine (rejected deliveries with reason and raw
+    body), notifications and new_sources.
     """
     judged_path = write_snapshot(ingest.judge_envelopes(envelopes, postings, openings, applicants, cfg),
                                  folder, "judged")
@@ -43,16 +45,18 @@ def ingest_applications(
     new = ingest.build_applicants(judged.where(F.col("outcome") == "accepted"), cfg.channel)
     write_snapshot(new, folder, "new_applicants")
     new = spark.read.parquet(f"{folder}/new_applicants")
-    fresh = ingest.as_history_rows(new).join(applicants.select("applicant_id"), "applicant_id", "left_anti")
+    resumes = None if resume_files is None else ingest.resume_catalog(
+        judged.where(F.col("outcome") == "accepted"), resume_files)
+    fresh = ingest.as_history_rows(new, resumes).join(applicants.select("applicant_id"), "applicant_id", "left_anti")
     recipients = ingest.notification_recipients(staff, cfg.contact_email)
     known = (*known_sources, cfg.channel)
     write_snapshots([
         (outcome_rows(judged), "outcomes"),
-        (applicants.unionByName(fresh), "applicants"),
+        (fresh, "applicants"),
         (judged.where(F.col("outcome") != "accepted").select(
             "envelope_id", "received_at", "signature", F.col("outcome").alias("reason"), "body"), "quarantine"),
         (ingest.applicant_notifications(new, recipients, cfg), "notifications"),
-        (ingest.register_sources(applicants.unionByName(fresh), known), "new_sources"),
+        (ingest.register_sources(new, known), "new_sources"),
     ], folder)
     return spark.read.parquet(f"{folder}/outcomes")
 

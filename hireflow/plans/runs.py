@@ -393,7 +393,7 @@ def ingest_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingestion.ingest_applications(
         spark, _t(spark, base_dir, "envelopes"), _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),
         _t(spark, base_dir, "applicants"), _t(spark, base_dir, "staff"), SETTINGS,
-        new_folder(spark, "ingest_applications"), KNOWN_SOURCES)
+        new_folder(spark, "ingest_applications"), KNOWN_SOURCES, _t(spark, base_dir, "resume_files"))
 
 
 def daily_ingest_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -464,7 +464,8 @@ def select_openings(spark: SparkSession, base_dir: str) -> DataFrame:
 def _apply(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
     return bulk_plan.apply_commands(
         spark, _t(spark, base_dir, "commands"), _t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"),
-        _t(spark, base_dir, "currencies"), SETTINGS, FEED_AS_OF, new_folder(spark, job))
+        _t(spark, base_dir, "currencies"), SETTINGS, FEED_AS_OF, new_folder(spark, job),
+        feed_docs=_t(spark, base_dir, "feed_docs"))
 
 
 def bulk_apply(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -496,9 +497,12 @@ def bulk_remove(spark: SparkSession, base_dir: str) -> DataFrame:
 # Streams --------------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A stored table read as a file stream (the folder, filtered to the table's files)."""
-    return (spark.readStream.schema(schema(name)).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(base_dir))
+    """A stored table read as a file stream, be it one file or a folder of part files.
+
+    A file stream takes a folder or a pattern; this pattern matches just the table's own path.
+    """
+    return (spark.readStream.schema(schema(name)).option("maxFilesPerTrigger", 16)
+            .parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def stream_applications(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -138,6 +138,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("xml"))
 
 
+def read_written_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs of the feed documents in a folder, read job by job, so a large document is never one row."""
+    schema = ", ".join(f"{f} string" for f in JOB_FIELDS)
+    return spark.read.schema(schema).options(rowTag="job", ignoreSurroundingSpaces="false").xml(folder)
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
     return docs.select(
         "*",

@@ -8,7 +8,7 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ANSWERS_TYPE = "array<struct<question:string,answer:string>>"
@@ -30,6 +30,20 @@ ANSWER_PATHS = ("$.screening_answers", "$.application.screening_answers")
 DECODED_FIELDS = (*FIELD_PATHS, "answers")
 
 
+def strict_json(spark: SparkSession, text: Column) -> Column:
+    """The text as a VARIANT if it is one whole JSON object, else NULL.
+
+    The parser stops after the first value, so the text is parsed as the first of two array elements, the
+    second being its own hash: with anything after the object, that element is missing or in another place.
+    Repeated keys are valid JSON (the last one counts) and need a session setting.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    item = lambda k, kind: F.try_variant_get(both, f"$[{k}]", kind)
+    alone = (item(1, "string") == F.md5(text)) & item(2, "variant").isNull()
+    return F.when(alone & text.rlike(r"^\s*\{"), item(0, "variant"))
+
+
 def body_text(body: Column) -> Column:
     """The body as text when it is valid UTF-8, else NULL."""
     return F.when(F.is_valid_utf8(body), body.cast("string"))
@@ -62,8 +76,7 @@ def decode_applications(envelopes: DataFrame, keep_body: bool = False,
     text = body_text(body)
     parsed = envelopes.select(
         "*",
-        F.try_parse_json(text).alias("_payload"),
-        F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)).alias("_object"),
+        strict_json(envelopes.sparkSession, text).alias("_payload"),
     )
     v = F.col("_payload")
     parts = parsed.select(
@@ -72,7 +85,7 @@ def decode_applications(envelopes: DataFrame, keep_body: bool = False,
         *[F.try_variant_get(v, f"$.{obj}", _struct_type(keys)).alias(f"_{obj}") for obj, keys in NESTED_KEYS.items()],
         F.coalesce(*[F.try_variant_get(v, p, ANSWERS_TYPE) for p in ANSWER_PATHS]).alias("_answers"),
     )
-    malformed = ~(F.col("_payload").isNotNull() & F.col("_object"))
+    malformed = F.col("_payload").isNull()
 
     def field(path: str) -> Column:
         head, _, rest = path[2:].partition(".")

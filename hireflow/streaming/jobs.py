@@ -128,20 +128,28 @@ def stream_posted(spark: SparkSession, store: str) -> DataFrame:
 
 def refresh_feed_stream(spark: SparkSession, posting_stream: DataFrame, openings: DataFrame, cfg: Settings,
                         as_of: dt.datetime, store: str, available_now: bool = True):
-    """Rebuild the whole feed from the ledger seen so far on every micro-batch.
+    """Rebuild the whole feed from the current ledger on every micro-batch.
 
-    Ledger rows are appended to the store; each trigger writes a complete
-    feed (and the flagged ledger) to its own folder.
+    The current ledger is the one written by the newest earlier micro-batch,
+    with each posting that arrives now replaced or added. Of several versions
+    in one micro-batch the one with the latest sync or creation time counts.
+    Each trigger writes a complete feed and the flagged ledger to its own folder.
     """
     ledger_schema = schema("postings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done_attempts(spark, store, "done"):
+        done = done_attempts(spark, store, "done")
+        if batch_id in done:
             return
         attempt = new_attempt()
-        rows = spark.read.parquet(write_attempt(batch.select(*ledger_schema.fieldNames()), store, "ledger",
-                                                batch_id, attempt))
-        ledger = read_done(spark, store, "ledger", ledger_schema, "done", before=batch_id).unionByName(rows)
+        version = F.struct(F.greatest("last_sync_at", "posted_at", "created_at"), *ledger_schema.fieldNames())
+        newest = batch.groupBy("posting_id").agg(F.max(version).alias("v")).select(
+            *[F.col(f"v.{c}") for c in ledger_schema.fieldNames()])
+        ledger = spark.read.parquet(write_attempt(newest, store, "ledger", batch_id, attempt))
+        earlier = max((b for b in done if b < batch_id), default=None)
+        if earlier is not None:
+            stored = spark.read.parquet(f"{attempt_path(store, 'refresh', earlier, done[earlier])}/postings")
+            ledger = ledger.unionByName(stored.join(ledger.select("posting_id"), "posting_id", "left_anti"))
         regenerate_feed(spark, ledger, openings, cfg, as_of, attempt_path(store, "refresh", batch_id, attempt))
         # A marker written after the feed and the flagged ledger: the micro-batch is done.
         write_attempt(spark.range(1), store, "done", batch_id, attempt)
@@ -154,8 +162,7 @@ def latest_feed(spark: SparkSession, store: str, openings: DataFrame, cfg: Setti
     batch_id, attempt = max(done_attempts(spark, store, "done").items())
     folder = attempt_path(store, "refresh", batch_id, attempt)
     ledger = spark.read.parquet(f"{folder}/postings")
-    written = feed_xml.read_feed(feed_xml.read_documents(spark, f"{folder}/feed"))
-    return pair_posting_ids(written, syndication.build_feed(ledger, openings, cfg))
+    return pair_posting_ids(feed_xml.read_written_jobs(spark, f"{folder}/feed"), syndication.build_feed(ledger, openings, cfg))
 
 
 # Daily failure counts ---------------------------------------------------------------------

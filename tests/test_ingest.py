@@ -136,7 +136,7 @@ def test_pipeline_outcomes_and_replay_adds_nothing(spark):
     assert out == {"e1": (200, "accepted", "J1"), "e2": (400, "duplicate", "J1"), "e3": (400, "duplicate", "J1"),
                    "e4": (400, "unknown_opening", None), "e5": (401, "bad_signature", None),
                    "e6": (400, "malformed", None), "e7": (200, "accepted", "J1"), "e8": (200, "accepted", "J1")}
-    grown = spark.read.parquet(f"{folder}/applicants")
+    grown = history.unionByName(spark.read.parquet(f"{folder}/applicants"))
     assert grown.count() == 4
     notes = spark.read.parquet(f"{folder}/notifications").collect()
     assert len(notes) == 3 and notes[0].recipients == ["hr@example.test", "hr@x.test"]
@@ -144,7 +144,7 @@ def test_pipeline_outcomes_and_replay_adds_nothing(spark):
     out2 = {r.envelope_id: (r.status_code, r.outcome, r.job_id) for r in
             ingest_applications(spark, env, postings, openings, grown, staff, CFG, again).collect()}
     assert out2 == out
-    assert spark.read.parquet(f"{again}/applicants").count() == 4
+    assert spark.read.parquet(f"{again}/applicants").count() == 0
     hidden = dataclasses.replace(CFG, sign_in_plan=False)
     out3 = {r.envelope_id: (r.status_code, r.outcome, r.job_id) for r in
             ingest.judge_envelopes(env, postings, openings, history, hidden).collect()}
@@ -296,3 +296,23 @@ def test_no_recipients_means_no_notifications(spark):
     rows = ingest.applicant_notifications(new, with_contact, CFG).collect()
     assert [(r.recipients, r.email, r.phone, r.subject) for r in rows] == [
         (["hr@example.test"], "Not provided", "Not provided", "New Job Application: Ann")]
+
+
+def test_bodies_must_be_one_whole_json_object(spark):
+    # Made-up bodies: text after the object, repeated keys, arrays and scalars.
+    bodies = {b'{"job_id": "a"} junk': None, b'{"job_id": "a"},{}': None, b'{"job_id": "a"}, "end"': None, b'{"job_id": "a"}]': None,
+              b'{"job_id": "a"},"end"],[{}': None, b' {"job_id": "a", "job_id": "b"} \n': "b", b'[{"job_id": "a"}]': None, b'"{}"': None, b"{}": ""}
+    env = table(spark, "envelopes", [envelope(str(i), None, "2026-01-05 00:00:00", raw=b) for i, b in enumerate(bodies)])
+    got = {int(r.envelope_id): None if r.malformed else r.board_job_id or "" for r in decode_applications(env).collect()}
+    assert got == dict(enumerate(bodies.values()))
+
+
+def test_accepted_applicants_get_their_fetched_resume_and_history_stays(spark):
+    openings, postings, history, staff = _world(spark)
+    bodies = [{"job_id": "B1", "candidate_email": f"{i}@x.test", "job_title": "Nurse", "resume_url": f"http://x.test/{i}"} for i in range(2)]
+    files = table(spark, "resume_files", [{"resume_url": "http://x.test/0", "path": "/r/0.pdf", "content_type": "pdf", "size_bytes": 1,
+                                           "fetched_at": ts("2026-01-02 00:00:00")}])
+    folder = new_folder(spark, "test_resumes")
+    ingest_applications(spark, table(spark, "envelopes", [envelope(f"e{i}", b, "2026-01-01 00:00:00") for i, b in enumerate(bodies)]),
+                        postings, openings, history, staff, CFG, folder, resume_files=files)
+    assert {r.email: r.resume_path for r in spark.read.parquet(f"{folder}/applicants").collect()} == {"0@x.test": "/r/0.pdf", "1@x.test": None}
