@@ -236,3 +236,34 @@ def promote_winners(verdicts: DataFrame, openings: DataFrame) -> tuple[DataFrame
         for c in openings.columns
     ])
     return outcomes, copies
+
+
+def traffic_split_check(campaigns: DataFrame, views: DataFrame) -> DataFrame:
+    """Each variant's share of page views within the test dates against the configured split.
+
+    ``views`` holds partial daily counts per opening, which add up. Two rows
+    per campaign. mismatch flags tests whose traffic a goodness-of-fit
+    chi-square finds too far from the split; at a split outside 1..99, where
+    it isn't defined, any difference counts.
+    """
+    variants = campaigns.select("campaign_id", "start_date", "end_date", F.explode(F.array("a_job_id", "b_job_id")).alias("job_id")).where(
+        F.col("job_id").isNotNull()).distinct()
+    daily = views.join(variants.select("job_id").distinct(), "job_id", "left_semi").groupBy("job_id", "day").agg(
+        F.sum("views").alias("n"))
+    shown = variants.join(daily, "job_id").where(F.col("day").between(F.col("start_date"), F.col("end_date"))).groupBy(
+        "campaign_id", "job_id").agg(F.sum("n").alias("n"))
+    per_test = shown.groupBy("campaign_id").agg(F.map_from_entries(F.collect_list(F.struct("job_id", "n"))).alias("shown"))
+    seen = lambda job: F.coalesce(F.try_element_at("shown", F.col(job)), F.lit(0)).cast("bigint")
+    tests = campaigns.join(per_test, "campaign_id", "left").select(
+        "campaign_id", "a_job_id", "b_job_id", "traffic_split", seen("a_job_id").alias("a"), seen("b_job_id").alias("b"))
+    total = F.col("a") + F.col("b")
+    expected = total * F.col("traffic_split") / 100
+    distance = F.pow(F.col("a") - expected, 2)
+    chi2 = F.when((total > 0) & F.col("traffic_split").between(1, 99), distance / expected + distance / (total - expected))
+    side = lambda label, job, n, split: F.struct(
+        F.lit(label).alias("variant"), F.col(job).alias("job_id"), F.col(n).alias("views"),
+        F.when(total > 0, 100.0 * F.col(n) / total).alias("share"), split.cast("int").alias("configured"))
+    return tests.select("campaign_id", chi2.alias("chi2"), F.when(total == 0, F.lit(False)).otherwise(F.coalesce(
+        chi2 > F.lit(CHI2_CRITICAL), 100 * F.col("a") != F.col("traffic_split") * total)).alias("mismatch"), F.inline(F.array(
+            side("A", "a_job_id", "a", F.col("traffic_split")), side("B", "b_job_id", "b", 100 - F.col("traffic_split"))))).select(
+        "campaign_id", "variant", "job_id", "views", "share", "configured", "chi2", "mismatch")

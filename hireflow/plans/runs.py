@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import Period, ReportScope, Settings
-from hireflow.operators import bulk, experiments, health, ingest, reports, snapshots, syndication
+from hireflow.operators import bulk, candidates, experiments, health, ingest, reports, snapshots, syndication
 from hireflow.plans import bulk as bulk_plan
 from hireflow.plans import experiments as ab_plan
 from hireflow.plans import feed as feed_plan
-from hireflow.plans import ingestion, reporting
+from hireflow.plans import ingestion, reporting, repost
 from hireflow.schemas import schema
 from hireflow.sources import export, feed_xml
 from hireflow.sources.payloads import decode_applications as decode_bodies
@@ -139,6 +139,10 @@ def duplicate_applicant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.duplicate_applicant_groups(_t(spark, base_dir, "applicants"))
 
 
+def candidate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return candidates.candidate_profiles(_t(spark, base_dir, "applicants"), _t(spark, base_dir, "openings"))
+
+
 # Posting health --------------------------------------------------------------------------
 
 def filter_postings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,6 +320,20 @@ def post_openings(spark: SparkSession, base_dir: str) -> DataFrame:
         feed_docs=_t(spark, base_dir, "feed_docs"))
 
 
+def post_chosen_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Openings named by the bulk commands stand in for a recruiter's choice."""
+    return repost.post_chosen_openings(
+        spark, _t(spark, base_dir, "commands").select("job_id"), _t(spark, base_dir, "openings"),
+        _t(spark, base_dir, "postings"), _t(spark, base_dir, "currencies"), SETTINGS, FEED_AS_OF,
+        new_folder(spark, "post_chosen_openings"), _t(spark, base_dir, "feed_docs"))
+
+
+def retry_failed_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return repost.retry_failed_postings(
+        spark, _t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"), _t(spark, base_dir, "currencies"),
+        SETTINGS, FEED_AS_OF, new_folder(spark, "retry_failed_postings"), _t(spark, base_dir, "feed_docs"))
+
+
 def failure_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_plan.failure_monitor(spark, _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),
                                      SETTINGS, MONITOR_AS_OF, new_folder(spark, "failure_monitor"))
@@ -445,6 +463,10 @@ def ab_conclusions(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiments.ab_conclusions(campaigns, verdicts)
 
 
+def traffic_split_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.traffic_split_check(_t(spark, base_dir, "campaigns"), _t(spark, base_dir, "views"))
+
+
 def complete_ab_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     return ab_plan.complete_ab_tests(spark, _t(spark, base_dir, "campaigns"), _t(spark, base_dir, "applicants"),
                                      new_folder(spark, "complete_ab_tests"))

@@ -54,6 +54,7 @@ DDL = {
         "fetched_at timestamp_ntz"
     ),
     "feed_docs": "path string, fetched_at timestamp_ntz, xml string",
+    "views": "job_id string, day date, views bigint",
     "currencies": "currency string, symbol string, fraction_units int",
     "staff": "user_id string, email string, full_name string, roles array<string>, enabled boolean",
 }

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
-from hireflow.config import Period
-from hireflow.operators import experiments, health, ingest, reports, snapshots, syndication
+from hireflow.config import Period, Settings
+from hireflow.operators import candidates, experiments, health, ingest, reports, snapshots, syndication
+from hireflow.plans import repost
+from hireflow.sources.feed_xml import read_written_jobs
+from hireflow.sources.storage import new_folder
 from tests.helpers import table, ts
 
 JAN = ts("2026-01-01 00:00:00")
@@ -101,3 +104,44 @@ def test_conclusions_follow_the_chi_square_rule(spark):
     metrics = experiments.variant_metrics(campaigns, people)
     row = experiments.ab_conclusions(campaigns, experiments.ab_significance(metrics)).first()
     assert (row.a_applications, row.b_applications, row.winner, row.gap, row.advice) == (30, 10, "Variant A", 20.0, "use_variant_a")
+
+
+def test_applications_of_one_address_make_one_profile(spark):
+    jobs = openings(spark, {"job_id": "J1"}, {"job_id": "J2", "company": "Beta"})
+    later = ts("2026-01-05 00:00:00")
+    people = applicants(spark, {"applicant_id": "1", "email": "Ann@x.test", "phone": "1", "applicant_name": "Ann"},
+                        {"applicant_id": "2", "email": " ann@x.test", "job_id": "J2", "created_at": later, "applicant_name": "Ann B", "status": "Accepted"},
+                        {"applicant_id": "3", "email": "ann@X.test ", "job_id": "gone"}, {"applicant_id": "4", "email": " "}, {"applicant_id": "5"})
+    rows = candidates.candidate_profiles(people, jobs).collect()
+    assert [tuple(r) for r in rows] == [("ann@x.test", "Ann B", "1", None, 3, ["Acme", "Beta"], JAN, later, True)]
+
+
+def test_traffic_is_compared_with_the_split(spark):
+    day, other = dt.date(2026, 1, 2), dt.date(2026, 2, 1)
+    test = lambda i, split: {"campaign_id": i, "test_name": "n", "status": "Active", "test_variable": "Job Title", "traffic_split": split,
+                             "a_job_id": f"A{i}", "b_job_id": f"B{i}", "start_date": day, "end_date": day, "created_at": JAN}
+    campaigns = table(spark, "campaigns", [test("1", 50), test("2", 50), test("3", 50), test("4", 100), test("5", 100)])
+    counts = [("A1", day, 300), ("A1", day, 300), ("B1", day, 400), ("B1", other, 200), ("A2", day, 520), ("B2", day, 480), ("A4", day, 5), ("A5", day, 5), ("B5", day, 1)]
+    views = table(spark, "views", [{"job_id": j, "day": d, "views": n} for j, d, n in counts])
+    got = {(r.campaign_id, r.variant): (r.views, r.share, r.configured, r.chi2 and round(r.chi2, 9), r.mismatch) for r in experiments.traffic_split_check(campaigns, views).collect()}
+    assert got["1", "A"] == (600, 60.0, 50, 40.0, True) and got["1", "B"] == (400, 40.0, 50, 40.0, True)
+    assert got["2", "A"][3:] == (1.6, False) and got["3", "B"] == (0, None, 50, None, False)
+    assert got["4", "A"] == (5, 100.0, 100, None, False) and got["5", "B"][2:] == (0, None, True) and len(got) == 10
+
+
+def test_chosen_and_failed_openings_are_posted_once(spark):
+    jobs = openings(spark, {"job_id": "J1", "post_enabled": False}, {"job_id": "J2"}, {"job_id": "J3"}, {"job_id": "J4"})
+    ledger = postings(spark, {"posting_id": "1", "job_id": "J2", "status": "Error", "error_message": "first"},
+                      {"posting_id": "2", "job_id": "J2", "status": "Failed", "error_message": "second"},
+                      {"posting_id": "3", "job_id": "J3", "status": "Error"}, {"posting_id": "4", "job_id": "J3", "status": "Removed"})
+    cfg, as_of, money = Settings(site="https://x.test"), dt.datetime(2026, 6, 1), table(spark, "currencies", [])
+    chosen = spark.createDataFrame([("J1",), ("J1",), ("J2",), ("none",)], "job_id string")
+    first, second, third = (new_folder(spark, "test_repost") for _ in range(3))
+    got = {r.job_id: (r.success, r.outcome, r.board_job_id) for r in repost.post_chosen_openings(spark, chosen, jobs, ledger, money, cfg, as_of, first).collect()}
+    assert got == {"J1": (True, "posted", "J1"), "J2": (False, "already_posted", None), "none": (False, "unknown_opening", None)}
+    assert [r.referencenumber for r in read_written_jobs(spark, f"{first}/feed").collect()] == ["J1"]
+    rows = repost.retry_failed_postings(spark, jobs, ledger, money, cfg, as_of, second).collect()
+    assert [(r.job_id, r.attempts, r.last_posting_id, r.last_error, r.status) for r in rows] == [("J2", 2, "2", "second", "Posted")]
+    grown = spark.read.parquet(f"{second}/postings")
+    assert grown.count() == 5 == grown.select("posting_id").distinct().count()
+    assert repost.retry_failed_postings(spark, jobs, grown, money, cfg, as_of, third).count() == 0
