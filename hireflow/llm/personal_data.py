@@ -112,14 +112,17 @@ def revealing_words(found: DataFrame, documents: DataFrame) -> DataFrame:
     texts, so copies of a text add nothing; all are grouped counts over the whole corpus."""
     pairs = found.select("text_hash", "value", F.explode("near").alias("word")).distinct()
     both = pairs.groupBy("value", "word").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS)
-    both = saved(both, "personal-data")
-    holders = found.join(both.select("value").distinct(), "value", "left_semi").groupBy("value").agg(
-        F.countDistinct("text_hash").alias("n_value"))
+    total = documents.agg(F.approx_count_distinct(F.xxhash64("text"), 0.01).alias("n"))
+    holders = found.select("value", "text_hash").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+    beside = pairs.select("word", "text_hash").distinct().groupBy("word").agg(F.count("*").alias("n_beside"))
+    # A word stands in at least as many texts as beside values, so most common words drop out before they are counted.
+    most = F.col("n_both") * F.pow(F.col("n") / F.col("n_value"), 1 - GENERALISE)
+    both = saved(both.join(holders, "value").join(beside, "word").crossJoin(F.broadcast(total)).where(
+        "n > n_value").where(F.col("n_beside") <= most * 1.001).drop("n_beside"), "personal-data")
     words = documents.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
     words = words.join(both.select("word").distinct(), "word", "left_semi").distinct().groupBy("word").agg(F.count("*").alias("n_word"))
-    total = documents.agg(F.approx_count_distinct(F.xxhash64("text"), 0.01).alias("n"))
     share = F.log(F.col("n") * F.col("n_both") / (F.col("n_value") * F.col("n_word"))) / F.log(F.col("n") / F.col("n_value"))
-    return both.join(holders, "value").join(words, "word").crossJoin(F.broadcast(total)).where("n > n_value").select(
+    return both.join(words, "word").select(
         "value", "word", share.alias("share")).where(F.col("share") >= GENERALISE)
 
 
