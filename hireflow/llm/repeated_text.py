@@ -23,7 +23,7 @@ from hireflow.llm.steps import map_batches, saved
 from hireflow.llm.words import _BASE, _CODE, in_slices, mix, powers, text_bytes
 
 #: Most suffixes in a range, by round. The last round looks at single ones.
-WIDTHS = (192, 14, 1)
+WIDTHS = (192, 32, 6, 1)
 #: Bytes whose hash decides where the ranges of the first round meet.
 _GRAM = 8
 
@@ -108,11 +108,14 @@ def _next_cells(length: int, width: int):
     return job
 
 
-def _judged(cells: DataFrame) -> DataFrame:
+def _judged(cells: DataFrame, last: bool) -> DataFrame:
     """Ranges that repeat in full (repeated), and those to look at more closely (open).
 
-    A block is open if one of its ranges occurs once and others differ. Of equal ranges, one is enough there."""
+    A block is open if one of its ranges occurs once and others differ. Of equal ranges, one is enough there.
+    In the last round a range is a single suffix, and those that occur once are done."""
     kinds = cells.groupBy("core", "full").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
+    if last:
+        return cells.join(kinds.where("n > 1").select("core", "full"), ["core", "full"]).select("row", "lo", "hi", F.lit(True).alias("repeated"))
     blocks = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     marks = kinds.join(blocks.select("core", F.lit(True).alias("mixed")), "core", "left").where("n > 1 or mixed")
     return cells.join(marks, ["core", "full"]).select(
@@ -151,7 +154,7 @@ def without_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
     for level, width in enumerate(WIDTHS):
         if not level:
             cells = saved(map_batches(texts, _first_cells(length, width), _CELLS), "repeated-text")
-        judged = saved(_judged(cells), "repeated-text")
+        judged = saved(_judged(cells, width == 1), "repeated-text")
         found = judged.where("repeated").select("row", F.col("lo").alias("start"), (F.col("hi") + length).alias("end"))
         spans = found if spans is None else spans.unionByName(found)
         if level + 1 < len(WIDTHS):
