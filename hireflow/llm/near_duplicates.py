@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     near = near.unionByName(estimated(_centres(near, firsts))).distinct()
 
     linked = near.select(F.col("a").alias("id")).unionByName(near.select(F.col("b").alias("id"))).distinct()
-    members = saved(map_batches(docs.join(linked, "id", "left_semi").dropDuplicates(["id"]), _sets(shingle), "id long, members binary")
+    # Linked documents grow with the corpus, so they aren't broadcast where they would still fit.
+    members = saved(map_batches(docs.join(linked.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), _sets(shingle), "id long, members binary")
                     .join(firsts.select("id", "n_shingles"), "id"), "near-duplicates")
     confirm = lambda some: map_batches(_with_both(some, members, {"members": "of", "n_shingles": "n"}),
                                        _confirmed(percent), "a long, b long")
