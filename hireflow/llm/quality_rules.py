@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireflow.llm.steps import saved
+
 #: A word is a run of other characters than space and the control characters 9 to 13.
 SPACE = r"[\x20\x09-\x0D]+"
 _SPACES = " \t\n\x0b\x0c\r"
@@ -19,7 +21,7 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: Different texts of one host that may hold a line.
 MOST_TEXTS = 20
-#: Percentage of a document's words that has to remain without such lines.
+#: Percentage of a document's characters, without spaces, that has to remain without such lines.
 LEAST_LEFT = 50
 
 
@@ -61,21 +63,20 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row per line with a word: row, place, text_hash, source, line (hash of its normal form) and line_words.
+    """A row per line with a word: row, place, text_hash, source, line (hash of its normal form) and line_chars.
 
-    The normal form is lower-cased, with one space between words and every digit as 0."""
+    The normal form is lower-cased, without spaces and with every digit as 0."""
     text = F.coalesce("text", F.lit(""))
     lines = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("text_hash"), "source",
                         F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    normal = F.trim(F.regexp_replace(F.lower("line"), SPACE, " "))
-    lines = lines.select("row", "place", "text_hash", "source", normal.alias("line")).where("line != ''")
-    return lines.select("row", "place", "text_hash", "source", F.xxhash64(F.translate("line", "123456789", "000000000")).alias("line"),
-                        (F.length("line") - F.length(F.translate("line", " ", "")) + 1).alias("line_words"))
+    normal = F.translate(F.lower("line"), "123456789" + _SPACES, "000000000")
+    return lines.withColumn("line", normal).where("line != ''").select(
+        "row", "place", "text_hash", "source", F.xxhash64("line").alias("line"), F.length("line").alias("line_chars"))
 
 
-def common_lines(docs: DataFrame) -> DataFrame:
+def common_lines(lines: DataFrame) -> DataFrame:
     """Lines that more than MOST_TEXTS different texts of a host (`source`) hold: source, line, n_texts."""
-    return _lines(docs).select("source", "line", "text_hash").distinct().groupBy("source", "line").agg(
+    return lines.select("source", "line", "text_hash").distinct().groupBy("source", "line").agg(
         F.count("*").alias("n_texts")).where(F.col("n_texts") > MOST_TEXTS)
 
 
@@ -83,15 +84,16 @@ def quality(docs: DataFrame) -> DataFrame:
     """Judge every document by its counts and by what remains of it without its host's common lines.
 
     Takes doc_id, text and source of `docs` and returns the columns of `text_counts` but text and source, then
-    kept (false if base_failed or if less than LEAST_LEFT percent of the words remain) and n_common_words (those
-    in common lines). Copies of a text count once towards a line's limit. A null source is a host of its own."""
-    common = common_lines(docs).withColumnRenamed("source", "_source").withColumnRenamed("line", "_line")
-    lines = _lines(docs).drop("text_hash").distinct()
+    kept (false if base_failed or if less than LEAST_LEFT percent of its characters remain) and n_common_chars
+    (those in common lines). Copies of a text count once towards a line's limit. A null source is a host of its own."""
+    found = saved(_lines(docs), "quality-lines")
+    common = common_lines(found).withColumnRenamed("source", "_source").withColumnRenamed("line", "_line")
+    lines = found.drop("text_hash").distinct()
     lost = lines.join(common, (F.col("line") == F.col("_line")) & F.col("source").eqNullSafe(F.col("_source"))).groupBy("row").agg(
-        F.sum("line_words").alias("n_common_words"))
+        F.sum("line_chars").alias("n_common_chars"))
     rows = text_counts(docs).withColumn("row", F.xxhash64("doc_id", F.col("text")))
-    left = F.col("n_words") - F.col("n_common_words")
+    left = F.col("word_chars") - F.col("n_common_chars")
     return rows.drop("text", "source").join(lost, "row", "left").withColumn(
-        "n_common_words", F.coalesce("n_common_words", F.lit(0).cast("long"))).select(
+        "n_common_chars", F.coalesce("n_common_chars", F.lit(0).cast("long"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (100 * left >= LEAST_LEFT * F.col("n_words"))).alias("kept"), "n_common_words")
+        (~F.col("base_failed") & (100 * left >= LEAST_LEFT * F.col("word_chars"))).alias("kept"), "n_common_chars")

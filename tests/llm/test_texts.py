@@ -92,7 +92,7 @@ def test_documents_of_common_lines_are_rejected_within_their_host(spark):
     rows = [(i, f"{menu}\n{own(i, 10)}", "shop") for i in range(25)] + [(50, f"{menu}\n{own(50, 100)}", "shop"), (51, f"{menu}\n{own(51, 10)}", "blog"), (52, f"{menu}\n{own(52, 10)}", None)]
     rows += [(100 + i, f"copied text {own(7, 60)}", "shop") for i in range(30)]
     got = {r.doc_id: r for r in quality(spark.createDataFrame(rows, f"{DOCS}, source string")).collect()}
-    assert not any(got[i].kept for i in range(25)) and got[0].n_common_words == 60
+    assert not any(got[i].kept for i in range(25)) and got[0].n_common_chars == len(menu.replace(" ", ""))
     assert got[50].kept and got[51].kept and got[52].kept
     assert all(got[100 + i].kept for i in range(30)), "copies of a text count once"
 
