@@ -14,6 +14,7 @@ A reader finds a document with the index and decompresses that frame alone.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from pathlib import Path
 
@@ -37,7 +38,9 @@ KEPT_PIECES = 1_000_000
 
 _BLOCK = ("part int, number int, doc_ids array<bigint>, offsets array<bigint>, n_tokens array<bigint>, "
           "dictionary_hash string, frames binary")
-_encoders: dict[tuple, "Encoder"] = {}
+_encoders: dict[bytes, Encoder] = {}
+_SPACE_BEFORE_SPACE = re.compile(r"\s ")
+_CUT = re.compile(r"(?<=\S)(?= )")
 
 
 class Encoder:
@@ -51,34 +54,42 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether an id's text begins with a space, which the vocabulary writes as a visible letter.
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.pieces: dict[str, bytes] = {}
 
     @staticmethod
     def cut(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        out = [first]
-        for piece in rest:
-            if out[-1] and not out[-1][-1].isspace():
-                out.append(" " + piece)
-            else:
-                out[-1] += " " + piece
-        return out
+        if "\0" in text or _SPACE_BEFORE_SPACE.search(text):
+            return _CUT.split(text)
+        return text.replace(" ", "\0 ").split("\0")
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new pieces. Those with one space, in front, go together: each begins at an id with a space."""
+        plain, other = [], []
+        for piece in new:
+            (plain if piece.startswith(" ") and piece.count(" ") == 1 and not piece[-1].isspace() else other).append(piece)
+        for k in range(0, len(plain), 5000):
+            part = plain[k:k + 5000]
+            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, "<u4")
+            data, starts = ids.tobytes(), (np.flatnonzero(self.spaced[ids]) * 4).tolist()
+            self.pieces.update((p, data[a:b]) for p, a, b in zip(part, starts, [*starts[1:], len(data)], strict=True))
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.pieces.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(other, found, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.cut(t) for t in texts]
         if len(self.pieces) > KEPT_PIECES:
             self.pieces.clear()
-        new = list(set().union(*cut) - self.pieces.keys())
-        for k in range(0, len(new), 20_000):
-            part = new[k:k + 20_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.pieces.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(part, found, strict=True))
+        self._learn(list(set().union(*cut) - self.pieces.keys()))
         return [b"".join(map(self.pieces.__getitem__, c)) for c in cut]
 
 
 def _encoder(tokenizer: bytes) -> Encoder:
-    key = (hashlib.sha256(tokenizer).digest(),)
+    key = hashlib.sha256(tokenizer).digest()
     if key not in _encoders:
         _encoders[key] = Encoder(tokenizer)
     return _encoders[key]
