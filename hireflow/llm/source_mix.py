@@ -35,8 +35,8 @@ def source_targets(sizes: DataFrame, weights: list[float], epochs: float) -> Dat
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("_full").over(before), F.lit(0.0))
     rows = rows.withColumn("_level", left / F.sum("_weight").over(onward))
     rows = rows.withColumn("_open", F.col("_level") * F.col("_weight") < F.col("_full"))
-    level = F.min(F.when(F.col("_open"), F.struct(F.col("_full") / F.col("_weight"), F.col("_level").alias("level")))).over(everything)
-    return rows.withColumn("target", F.coalesce(F.least("_full", level["level"] * F.col("_weight")), F.col("_full"))).select(
+    level = F.max(F.when(F.col("_open"), F.col("_level"))).over(everything)
+    return rows.withColumn("target", F.coalesce(F.least("_full", level * F.col("_weight")), F.col("_full"))).select(
         "source", "source_size", "target")
 
 
