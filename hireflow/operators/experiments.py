@@ -267,3 +267,10 @@ def traffic_split_check(campaigns: DataFrame, views: DataFrame) -> DataFrame:
         chi2 > F.lit(CHI2_CRITICAL), 100 * F.col("a") != F.col("traffic_split") * total)).alias("mismatch"), F.inline(F.array(
             side("A", "a_job_id", "a", F.col("traffic_split")), side("B", "b_job_id", "b", 100 - F.col("traffic_split"))))).select(
         "campaign_id", "variant", "job_id", "views", "share", "configured", "chi2", "mismatch")
+
+
+def measured_metrics(campaigns: DataFrame, applicants: DataFrame, views: DataFrame) -> DataFrame:
+    """variant_metrics with the page views counted within each test's own dates."""
+    shown = traffic_split_check(campaigns, views).select("campaign_id", "variant", "views")
+    return variant_metrics(campaigns, applicants).drop("views", "rate").join(shown, ["campaign_id", "variant"]).withColumn(
+        "rate", F.coalesce(F.try_divide(F.col("applications") * 100.0, F.col("views")), F.lit(0.0)))

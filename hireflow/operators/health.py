@@ -161,3 +161,27 @@ def closed_but_live(postings: DataFrame, openings: DataFrame, live: tuple[str, .
     state = openings.where(F.col("status") != "Open").select("job_id", F.col("status").alias("opening_status"))
     return postings.where(F.col("status").isin(*live)).join(state, "job_id").select(
         "posting_id", "job_id", "opening_status", F.col("status").alias("posting_status"), "posted_at")
+
+
+def explain_missing_jobs(openings: DataFrame, postings: DataFrame, listed: DataFrame,
+                         statuses: StatusSets = StatusSets()) -> DataFrame:
+    """Why each opening that ``listed`` (referencenumber) lacks is not on the job board.
+
+    The first reason that holds is given, with the opening's latest ledger row.
+    """
+    ledger = postings.groupBy("job_id").agg(
+        F.max(F.struct("created_at", "posting_id", "status", "error_message")).alias("latest"),
+        F.max(F.coalesce(F.col("status").isin(*statuses.active), F.lit(False))).alias("live"))
+    missing = openings.join(listed.select(F.col("referencenumber").alias("job_id")), "job_id", "left_anti").join(ledger, "job_id", "left")
+    empty = lambda c: F.coalesce(F.col(c), F.lit("")) == ""
+    incomplete = (empty("job_title") | empty("company") | empty("description")
+                  | (empty("city") & empty("state") & empty("country")))
+    reason = (F.when(~F.col("post_enabled"), "not_flagged")
+              .when(~F.col("status").eqNullSafe("Open"), "not_open")
+              .when(F.col("latest").isNull(), "never_posted")
+              .when(~F.col("live") & F.col("latest.status").isin(*statuses.failed), "failed")
+              .when(~F.col("live"), "not_live")
+              .when(incomplete, "incomplete")
+              .otherwise("feed_outdated"))
+    return missing.select("job_id", reason.alias("reason"), F.col("latest.posting_id").alias("posting_id"),
+                          F.col("latest.status").alias("posting_status"), F.col("latest.error_message").alias("error_message"))

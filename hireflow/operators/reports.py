@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireflow.config import Period, ReportScope, StatusSets
+from hireflow.config import Period, ReportScope, StatusSets, date_lit
 from hireflow.functions.columns import count_where, is_blank, percent, week_start
 
 UNKNOWN_SOURCE = "Unknown"
@@ -358,3 +358,22 @@ def source_variants(applicants: DataFrame) -> DataFrame:
               .withColumn("normalized", F.lower(F.trim("source"))))
     shared = counts.groupBy("normalized").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") > 1)
     return counts.join(shared.select("normalized"), "normalized").select("normalized", "source", "applications")
+
+
+def conversion_funnel(openings: DataFrame, views: DataFrame, applicants: DataFrame, period: Period) -> DataFrame:
+    """Per company, how page views turn into applications, answered and accepted ones in the period.
+
+    ``views`` holds partial daily counts, which add up. Both large tables are
+    reduced to one row per opening before they meet the openings.
+    """
+    shown = views.where(F.col("day").between(date_lit(period.start), date_lit(period.end))).groupBy("job_id").agg(
+        F.sum("views").alias("views"))
+    applied = applicants.where(period.contains(F.col("created_at"))).groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("applications"), count_where(F.col("status") != "Open").alias("answered"),
+        count_where(F.col("status") == "Accepted").alias("accepted"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    rate = lambda part, whole: F.coalesce(F.try_divide(F.col(part) * 100.0, F.col(whole)), F.lit(0.0))
+    return openings.select("job_id", "company").join(shown, "job_id", "left").join(applied, "job_id", "left").groupBy("company").agg(
+        *[total(c) for c in ("views", "applications", "answered", "accepted")]).select(
+        "*", rate("applications", "views").alias("apply_rate"), rate("answered", "applications").alias("answer_rate"),
+        rate("accepted", "applications").alias("accept_rate"))

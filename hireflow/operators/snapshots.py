@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEPT_FROM_SNAPSHOT = ("board_job_id", "campaign_id", "variant")
@@ -40,3 +40,32 @@ def merge_opening_changes(openings: DataFrame, changes: DataFrame) -> DataFrame:
         else:
             cols.append(F.when(changed, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
     return j.select(*cols)
+
+
+AUDITED_FIELDS = ("job_title", "description", "company", "department", "designation", "status", "city", "state", "country",
+                  "employment_type", "experience", "currency", "lower_range", "upper_range", "post_enabled")
+
+
+def opening_audit_trail(openings: DataFrame, changes: DataFrame, range_width: int = 100_000) -> DataFrame:
+    """One row per change and field whose value differs from the opening's state before it.
+
+    Changes apply in seq order; copies of a seq are one change. The state is
+    carried over ranges of ``range_width`` seqs, so an opening with very many
+    changes is spread over tasks. The snapshot's state is the range before all
+    others; an opening that isn't in the snapshot starts from nothing.
+    """
+    state = F.struct(*[F.col(c).cast("string").alias(c) for c in AUDITED_FIELDS])
+    rows = changes.dropDuplicates(["seq"]).select(
+        "seq", "job_id", "changed_at", "origin", state.alias("new"), F.floor(F.col("seq") / range_width).alias("range"))
+    stored = openings.join(changes.select("job_id"), "job_id", "left_semi").select(
+        "job_id", F.lit(None).cast("bigint").alias("range"), state.alias("last"))
+    ends = rows.groupBy("job_id", "range").agg(F.max_by("new", "seq").alias("last")).unionByName(stored)
+    carried = ends.select("job_id", "range", F.lag("last").over(
+        Window.partitionBy("job_id").orderBy(F.col("range").asc_nulls_first())).alias("carried")).where(F.col("range").isNotNull())
+    before = F.lag("new").over(Window.partitionBy("job_id", "range").orderBy("seq"))
+    compared = rows.withColumn("before", before).join(carried, ["job_id", "range"]).withColumn("old", F.coalesce("before", "carried"))
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value"))
+                       for c in AUDITED_FIELDS])
+    return compared.select("seq", "job_id", "changed_at", "origin", F.inline(
+        F.filter(fields, lambda f: ~f["old_value"].eqNullSafe(f["new_value"])))).select(
+        "seq", "field", "job_id", "changed_at", "origin", "old_value", "new_value")

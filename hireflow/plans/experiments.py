@@ -75,3 +75,30 @@ def promote_winners(spark: SparkSession, campaigns: DataFrame, applicants: DataF
     new = copies.join(openings.select("job_id"), "job_id", "left_anti")
     write_snapshot(openings.unionByName(new), folder, "openings")
     return outcomes
+
+
+MEASURED_RESULTS = {"a_applications": "a_applications", "a_views": "a_views", "a_conversion": "a_rate",
+                    "b_applications": "b_applications", "b_views": "b_views", "b_conversion": "b_rate",
+                    "winner": "winner", "confidence": "confidence", "significant": "significant"}
+
+
+def run_ab_tests(spark: SparkSession, campaigns: DataFrame, openings: DataFrame, applicants: DataFrame, views: DataFrame,
+                 folder: str) -> DataFrame:
+    """The day's A/B test work: launch active tests and judge completed ones on measured page views.
+
+    Writes the next openings under ``<folder>/launch`` and the next campaigns,
+    with full results, to ``<folder>/campaigns``. Returns one row per campaign
+    with what was done. Running again on both launches nothing.
+    """
+    plain = campaigns.drop("action", *MEASURED_RESULTS)
+    launched = launch_ab_tests(spark, plain, openings, f"{folder}/launch").select(
+        "campaign_id", F.lit("launched").alias("started")).distinct()
+    rejected = spark.read.parquet(f"{folder}/launch/rejected").select("campaign_id", F.lit("rejected").alias("refused"))
+    done = plain.where(F.col("status") == "Completed")
+    results = ab.ab_significance(ab.measured_metrics(done, applicants, views)).select(
+        "campaign_id", *[F.col(c).alias(name) for name, c in MEASURED_RESULTS.items()])
+    action = F.coalesce("started", "refused", F.when(F.col("status") == "Completed", F.lit("completed")))
+    updated = spark.read.parquet(f"{folder}/launch/campaigns").join(launched, "campaign_id", "left").join(
+        rejected, "campaign_id", "left").join(results, "campaign_id", "left")
+    path = write_snapshot(updated.select(*plain.columns, action.alias("action"), *MEASURED_RESULTS), folder, "campaigns")
+    return spark.read.parquet(path).select("campaign_id", "action", "a_job_id", "b_job_id", *MEASURED_RESULTS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import Settings
-from hireflow.operators import health, syndication
+from hireflow.operators import health, snapshots, syndication
 from hireflow.sources import feed_xml
 from hireflow.sources.storage import write_snapshot
 
@@ -75,14 +75,14 @@ POSTED_COLUMNS = ("posting_id", "job_id", "status", "method", "board_job_id", "j
 
 def post_openings(spark: SparkSession, openings: DataFrame, postings: DataFrame, currencies: DataFrame,
                   cfg: Settings, as_of: dt.datetime, folder: str, feed_docs: DataFrame | None = None,
-                  responses: DataFrame | None = None) -> DataFrame:
+                  responses: DataFrame | None = None, deliver: bool = True) -> DataFrame:
     """Syndicate flagged openings without a ledger row.
 
     Writes the next ledger (new rows added), the next openings (board ids
     copied back) and, for XML_FEED, the feed with the new jobs appended; for
     API, the request outbox, with outcomes taken from ``responses``.
     Rerunning on the written snapshots adds nothing: posted openings are no
-    longer candidates.
+    longer candidates. Without ``deliver`` the caller writes the feed.
     """
     candidates = syndication.posting_candidates(openings, postings, cfg)
     drafts = syndication.draft_postings(candidates, currencies, cfg)
@@ -96,6 +96,25 @@ def post_openings(spark: SparkSession, openings: DataFrame, postings: DataFrame,
     ledger = postings.select(*syndication.LEDGER_COLUMNS).unionByName(added)
     write_snapshot(ledger, folder, "postings")
     write_snapshot(syndication.sync_board_ids(openings, added), folder, "openings")
-    if cfg.method == "XML_FEED":
+    if deliver and cfg.method == "XML_FEED":
         deliver_to_feed(spark, candidates, cfg, as_of, folder, feed_docs)
     return added.select(*POSTED_COLUMNS)
+
+
+def sync_board(spark: SparkSession, openings: DataFrame, changes: DataFrame, postings: DataFrame, currencies: DataFrame,
+               cfg: Settings, as_of: dt.datetime, folder: str) -> DataFrame:
+    """Nightly sync: apply the opening changes, post newly flagged openings, rebuild the feed.
+
+    The next openings are in ``<folder>/posted/openings``, the next ledger and
+    the feed documents in ``<folder>/board``. Returns the written jobs read
+    back, one per live ledger row; added marks rows that this run created,
+    whose posting_id is left out.
+    """
+    merged = spark.read.parquet(write_snapshot(snapshots.merge_opening_changes(openings, changes), folder, "merged"))
+    new = post_openings(spark, merged, postings, currencies, cfg, as_of, f"{folder}/posted", deliver=False)
+    current, ledger = (spark.read.parquet(f"{folder}/posted/{name}") for name in ("openings", "postings"))
+    jobs = regenerate_feed(spark, ledger, current, cfg, as_of, f"{folder}/board")
+    added = F.coalesce("is_new", F.lit(False))
+    return jobs.join(new.select("posting_id", F.lit(True).alias("is_new")), "posting_id", "left").select(
+        "referencenumber", F.when(~added, F.col("posting_id")).alias("posting_id"), added.alias("added"),
+        *[c for c in FEED_COLUMNS if c != "referencenumber"])

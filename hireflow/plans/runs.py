@@ -19,7 +19,7 @@ from hireflow.operators import bulk, candidates, experiments, health, ingest, re
 from hireflow.plans import bulk as bulk_plan
 from hireflow.plans import experiments as ab_plan
 from hireflow.plans import feed as feed_plan
-from hireflow.plans import ingestion, reporting, repost
+from hireflow.plans import ingestion, reporting, repost, retention
 from hireflow.schemas import schema
 from hireflow.sources import export, feed_xml
 from hireflow.sources.payloads import decode_applications as decode_bodies
@@ -33,6 +33,7 @@ REPORT_PERIOD = Period(dt.date(2026, 5, 2), dt.date(2026, 5, 31))
 MONITOR_AS_OF = dt.datetime(2026, 5, 15)
 FEED_AS_OF = dt.datetime(2026, 6, 1)
 SYNC_AS_OF = dt.datetime(2026, 7, 1)
+RETENTION_DAYS = 90
 SAMPLE_COMPANY = "Veltrax Freight"
 KNOWN_SOURCES = ("Campaign", "Employee Referral", "Walk In", "Website Listing")
 SETTINGS = Settings(
@@ -563,3 +564,37 @@ def stream_failure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     daily = streams.daily_failures(spark, store)
     write_snapshot(streams.failure_alert_rows(daily, SETTINGS.contact_email), store, "alerts")
     return daily
+
+
+# Daily jobs over several tables ------------------------------------------------------------
+
+def conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.conversion_funnel(_t(spark, base_dir, "openings"), _t(spark, base_dir, "views"),
+                                     _t(spark, base_dir, "applicants"), REPORT_PERIOD)
+
+
+def explain_missing_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.explain_missing_jobs(_t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"),
+                                       feed_xml.current_feed(_t(spark, base_dir, "feed_docs")))
+
+
+def opening_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapshots.opening_audit_trail(_t(spark, base_dir, "openings"), _t(spark, base_dir, "opening_changes"))
+
+
+def anonymize_applicants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retention.anonymize_applicants(
+        spark, _t(spark, base_dir, "applicants"), _t(spark, base_dir, "envelopes"), _t(spark, base_dir, "resume_files"),
+        FEED_AS_OF, RETENTION_DAYS, new_folder(spark, "anonymize_applicants"))
+
+
+def run_ab_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ab_plan.run_ab_tests(
+        spark, _t(spark, base_dir, "campaigns"), _t(spark, base_dir, "openings"), _t(spark, base_dir, "applicants"),
+        _t(spark, base_dir, "views"), new_folder(spark, "run_ab_tests"))
+
+
+def sync_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_plan.sync_board(
+        spark, _t(spark, base_dir, "openings"), _t(spark, base_dir, "opening_changes"), _t(spark, base_dir, "postings"),
+        _t(spark, base_dir, "currencies"), SETTINGS, SYNC_AS_OF, new_folder(spark, "sync_board"))

@@ -1,10 +1,13 @@
 """Hand-made rows with expected values worked out by hand."""
 
 import datetime as dt
+from decimal import Decimal
 
 from hireflow.config import Period, Settings
 from hireflow.operators import candidates, experiments, health, ingest, reports, snapshots, syndication
-from hireflow.plans import repost
+from hireflow.plans import experiments as ab_plan
+from hireflow.plans import feed as feed_plan
+from hireflow.plans import repost, retention
 from hireflow.sources.feed_xml import read_written_jobs
 from hireflow.sources.storage import new_folder
 from tests.helpers import table, ts
@@ -145,3 +148,96 @@ def test_chosen_and_failed_openings_are_posted_once(spark):
     grown = spark.read.parquet(f"{second}/postings")
     assert grown.count() == 5 == grown.select("posting_id").distinct().count()
     assert repost.retry_failed_postings(spark, jobs, grown, money, cfg, as_of, third).count() == 0
+
+
+def test_views_turn_into_accepted_candidates(spark):
+    day, period = dt.date(2026, 1, 1), Period(dt.date(2026, 1, 1), dt.date(2026, 1, 31))
+    jobs = openings(spark, {"job_id": "J1"}, {"job_id": "J2"}, {"job_id": "J3", "company": "acme"}, {"job_id": "J4", "company": "None"})
+    views = table(spark, "views", [{"job_id": j, "day": d, "views": n} for j, d, n in (
+        ("J1", day, 4), ("J1", day, 4), ("J2", dt.date(2026, 1, 31), 2), ("J2", dt.date(2026, 2, 1), 50), ("gone", day, 9))])
+    people = applicants(spark, {"applicant_id": "1"}, {"applicant_id": "2", "status": "Accepted"}, {"applicant_id": "3", "status": "Replied"},
+                        {"applicant_id": "4", "job_id": "J2"}, {"applicant_id": "5", "job_id": "J3"}, {"applicant_id": "6", "job_id": "gone"},
+                        {"applicant_id": "7", "created_at": ts("2026-02-01 00:00:00")})
+    got = {tuple(r) for r in reports.conversion_funnel(jobs, views, people, period).collect()}
+    assert got == {("Acme", 10, 4, 2, 1, 40.0, 50.0, 25.0), ("acme", 0, 1, 0, 0, 0.0, 0.0, 0.0), ("None", 0, 0, 0, 0, 0.0, 0.0, 0.0)}
+
+
+def test_every_missing_job_has_its_first_reason(spark):
+    full = {"description": "d", "city": "Ulm"}
+    jobs = openings(spark, *[full | {"job_id": f"J{i}"} | more for i, more in enumerate((
+        {}, {"post_enabled": False}, {"status": "Closed"}, {}, {}, {}, {"city": ""}, {}, {}))])
+    later = ts("2026-01-02 00:00:00")
+    ledger = postings(spark, {"posting_id": "a", "job_id": "J4", "status": "Removed"},
+                      {"posting_id": "b", "job_id": "J4", "status": "Error", "error_message": "no", "created_at": later},
+                      {"posting_id": "c", "job_id": "J5", "status": "Error"}, {"posting_id": "d", "job_id": "J5", "status": "Removed"},
+                      {"posting_id": "e", "job_id": "J6"}, {"posting_id": "f", "job_id": "J7"},
+                      {"posting_id": "g", "job_id": "J8"}, {"posting_id": "h", "job_id": "J8", "status": "Error", "created_at": later})
+    listed = spark.createDataFrame([("J0",), (None,)], "referencenumber string")
+    got = {r.job_id: tuple(r)[1:] for r in health.explain_missing_jobs(jobs, ledger, listed).collect()}
+    assert got == {"J1": ("not_flagged", None, None, None), "J2": ("not_open", None, None, None), "J3": ("never_posted", None, None, None),
+                   "J4": ("failed", "b", "Error", "no"), "J5": ("not_live", "d", "Removed", None), "J6": ("incomplete", "e", "Posted", None),
+                   "J7": ("feed_outdated", "f", "Posted", None), "J8": ("feed_outdated", "h", "Error", None)}
+
+
+def test_audit_trail_lists_each_changed_field(spark):
+    jobs = openings(spark, {"job_id": "J1", "city": "Ulm"}, {"job_id": "J2"})
+    change = lambda seq, job, **more: {"seq": seq, "origin": "user", "change_type": "update", "changed_at": JAN, "job_id": job, "job_title": "T",
+                                       "company": "Acme", "status": "Open", "post_enabled": True, "created_at": JAN, "city": "Ulm"} | more
+    changes = table(spark, "opening_changes", [
+        change(3, "J1", city=""), change(1, "J1", lower_range=Decimal("10.00")), change(1, "J1", lower_range=Decimal("10.00")),
+        change(2, "J1", lower_range=Decimal("10.00"), post_enabled=False), change(9, "J1", city=None), change(4, "J9", city=None)])
+    expected = {(1, "lower_range", None, "10.00"), (2, "post_enabled", "true", "false"), (3, "post_enabled", "false", "true"),
+                (3, "lower_range", "10.00", None), (3, "city", "Ulm", ""), (9, "city", "", None), (4, "job_title", None, "T"),
+                (4, "company", None, "Acme"), (4, "status", None, "Open"), (4, "post_enabled", None, "true")}
+    for width in (1, 2, 100):
+        rows = snapshots.opening_audit_trail(jobs, changes, width).collect()
+        assert len(rows) == len(expected) and {(r.seq, r.field, r.old_value, r.new_value) for r in rows} == expected
+
+
+def test_old_personal_data_is_stripped_everywhere(spark):
+    cutoff, before = ts("2026-03-03 00:00:00"), ts("2026-03-02 23:59:59")
+    people = applicants(spark, *[{"applicant_id": i, "email": "ann@x.test", "phone": "1", "source": "Fair", "created_at": t} for i, t in (("1", before), ("2", cutoff))])
+    log = table(spark, "envelopes", [{"envelope_id": i, "body": b"{}", "received_at": t} for i, t in (("1", before), ("2", cutoff))])
+    files = table(spark, "resume_files", [{"resume_url": "u", "path": i, "size_bytes": 1, "fetched_at": t} for i, t in (("1", before), ("2", cutoff))])
+    for _ in range(2):
+        folder = new_folder(spark, "test_retention")
+        rows = retention.anonymize_applicants(spark, people, log, files, dt.datetime(2026, 6, 1), 90, folder).collect()
+        assert {(r.applicant_id, r.anonymized, r.email, r.phone, r.source) for r in rows} == {("1", True, None, None, "Fair"), ("2", False, "ann@x.test", "1", "Fair")}
+        people, log = (spark.read.parquet(f"{folder}/{name}") for name in ("applicants", "envelopes"))
+        assert {(r.envelope_id, bytes(r.body)) for r in log.collect()} == {("1", b""), ("2", b"{}")}
+        assert [r.path for r in spark.read.parquet(f"{folder}/resume_files_to_delete").collect()] == ["1"]
+
+
+def test_a_day_of_ab_tests_can_run_twice(spark):
+    day = dt.date(2026, 1, 1)
+    test = lambda i, **more: {"campaign_id": i, "test_name": "n", "test_variable": "Job Title", "traffic_split": 50, "base_job_id": "J1",
+                              "start_date": day, "end_date": day, "created_at": JAN} | more
+    campaigns = table(spark, "campaigns", [test("1", status="Active"), test("2", status="Active", base_job_id="gone"), test("4", status="Planning"),
+                                           test("3", status="Completed", a_job_id="JA", b_job_id="JB"), test("5", status="Completed")])
+    people = applicants(spark, *[{"applicant_id": f"{j}{i}", "job_id": j} for j, n in (("JA", 30), ("JB", 10)) for i in range(n)])
+    views = table(spark, "views", [{"job_id": j, "day": d, "views": 50} for j, d in (("JA", day), ("JA", day), ("JB", day), ("JB", dt.date(2026, 1, 2)))])
+    jobs = openings(spark, {"job_id": "J1"})
+    for first in (True, False):
+        folder = new_folder(spark, "test_ab_day")
+        rows = {r.campaign_id: r for r in ab_plan.run_ab_tests(spark, campaigns, jobs, people, views, folder).collect()}
+        assert {i: r.action for i, r in rows.items()} == {"1": "launched" if first else None, "2": "rejected", "3": "completed", "4": None, "5": "completed"}
+        done = rows["3"]
+        assert (done.a_views, done.a_conversion, done.b_views, done.b_conversion, done.winner, done.significant) == (100, 30.0, 50, 20.0, "No Significant Difference", False)
+        # Expected 26.67 and 13.33 applications: chi-square 3.33^2 / 26.67 + 3.33^2 / 13.33 = 1.25.
+        assert abs(done.confidence - 1.25 / 3.84 * 95) < 1e-9 and rows["5"].a_views == 0 and rows["4"].winner is None
+        campaigns, jobs = spark.read.parquet(f"{folder}/campaigns"), spark.read.parquet(f"{folder}/launch/openings")
+        assert jobs.count() == 3 and rows["1"].a_job_id != rows["1"].b_job_id
+
+
+def test_nightly_sync_lists_changed_and_new_jobs(spark):
+    jobs = openings(spark, {"job_id": "J1"}, {"job_id": "J2", "post_enabled": False})
+    changes = table(spark, "opening_changes", [{"seq": i, "origin": "import", "change_type": "insert", "changed_at": JAN, "job_id": j, "job_title": t, "company": "Acme",
+                                                "status": "Closed", "post_enabled": True, "created_at": JAN} for i, j, t in ((1, "J1", "new title"), (2, "J3", "third"))])
+    ledger = postings(spark, {"posting_id": "1", "job_id": "J1"}, {"posting_id": "2", "job_id": "J1", "status": "Active"}, {"posting_id": "3", "job_id": "gone"})
+    for added in (True, False):
+        folder = new_folder(spark, "test_sync")
+        rows = feed_plan.sync_board(spark, jobs, changes, ledger, table(spark, "currencies", []), Settings(), dt.datetime(2026, 7, 1), folder).collect()
+        assert {(r.referencenumber, r.posting_id, r.added, r.title) for r in rows} == {
+            ("J1", "1", False, "new title"), ("J1", "2", False, "new title"), ("J3", None if added else "JBP-J3", added, "third")}
+        jobs, ledger = spark.read.parquet(f"{folder}/posted/openings"), spark.read.parquet(f"{folder}/board/postings")
+        assert {r.job_id: r.board_job_id for r in jobs.collect()} == {"J1": None, "J2": None, "J3": "J3"}
