@@ -4,7 +4,8 @@ Each tree of the forest is one sorted order of the documents by a different run
 that are near each other in an order and share a prefix of it are candidates. How long that prefix is depends
 on the region: among few documents the first three values decide, in a crowded region the order goes on to
 further values, so the most similar documents still stand side by side. Each candidate pair is then confirmed
-on the full shingle sets.
+on the full shingle sets. Documents of a crowded region that are still outside its largest group are looked up
+among all of its documents, so no link depends on standing side by side.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ TREES = 20
 DEPTH = 9
 #: Documents that are compared with each one, after it in a tree's order.
 NEIGHBOURS = 3
+#: Documents of a region that one task compares with as many others.
+BLOCK = 4096
 #: Parts of the hash range of which a sketch keeps the smallest member, as one byte.
 SKETCH = 192
 #: Estimates spread by 0.03 around a similarity of 0.8.
@@ -78,27 +81,47 @@ def _orders(profiles: DataFrame) -> DataFrame:
 
 
 def _neighbours(batches):
-    """Pairs of rows of one region that stand at most NEIGHBOURS apart; `batches` are in order."""
+    """Pairs of rows of one region that stand at most NEIGHBOURS apart; `batches` are in order.
+
+    Regions with more rows than that are crowded: each of their rows is also given alone, without b. So are the
+    rows at either end of a partition, as their region may go on in the next one."""
+    reach = NEIGHBOURS + 1
+    alone = lambda region, ids: {"region": region, "a": ids, "b": pa.nulls(len(ids), pa.int64())}
     last = None
     for batch in batches:
         region, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("region", "id"))
-        if last is not None:
+        if last is None:
+            yield alone(region[:reach], ids[:reach])
+        else:
             region, ids = np.r_[last[0], region], np.r_[last[1], ids]
         old = 0 if last is None else len(last[0])
-        for k in range(1, NEIGHBOURS + 1):
+        for k in range(1, reach):
             at = np.arange(max(k, old), len(ids))
             at = at[region[at] == region[at - k]]
-            yield {"a": np.minimum(ids[at], ids[at - k]), "b": np.maximum(ids[at], ids[at - k])}
-        last = region[-NEIGHBOURS:], ids[-NEIGHBOURS:]
+            yield {"region": region[at], "a": np.minimum(ids[at], ids[at - k]), "b": np.maximum(ids[at], ids[at - k])}
+        at = np.arange(max(reach, old), len(ids))
+        at = at[region[at] == region[at - reach]]
+        at = np.unique(np.concatenate([at - k for k in range(reach + 1)]))
+        yield alone(region[at], ids[at])
+        last = region[-reach:], ids[-reach:]
+    if last is not None:
+        yield alone(*last)
+
+
+def _similar(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Estimated similarity of sketches, row by row."""
+    return ((x == y) & (x > 0)).sum(axis=1) / ((x > 0) | (y > 0)).sum(axis=1)
+
+
+def _sketches(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH)
 
 
 def _estimates(batches):
     for batch in batches:
         if not batch.num_rows:
             continue
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("of_a", "of_b"))
-        full = ((x > 0) | (y > 0)).sum(axis=1)
-        estimate = ((x == y) & (x > 0)).sum(axis=1) / full
+        estimate = _similar(_sketches(batch.column("of_a")), _sketches(batch.column("of_b")))
         keep = estimate >= LEAST_ESTIMATE
         yield {"a": batch.column("a").filter(pa.array(keep)), "b": batch.column("b").filter(pa.array(keep)), "estimate": estimate[keep]}
 
@@ -136,15 +159,51 @@ def _with_both(pairs: DataFrame, table: DataFrame, columns: dict[str, str]) -> D
     return pairs
 
 
-def _centres(near: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Each document with the centre of each of its regions: the member that resembles the most neighbours.
+def _looked_up(percent: int):
+    """Candidates between the strays of a block and its other rows, of other groups and of fitting sizes."""
+    def job(block: pa.Table) -> pa.Table:
+        stray = block.column("stray").to_numpy()
+        ids, group, size = (block.column(c).to_numpy() for c in ("id", "component", "n_shingles"))
+        sketch = _sketches(block.column("sketch"))
+        among = np.flatnonzero(~stray)
+        found = [np.zeros((0, 2), np.int64)]
+        for i in np.flatnonzero(stray):
+            at = among[(group[among] != group[i]) & (100 * np.minimum(size[among], size[i]) >= percent * np.maximum(size[among], size[i]))]
+            at = at[_similar(sketch[at], sketch[i:i + 1]) >= LEAST_ESTIMATE]
+            found.append(np.c_[np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])])
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    In a crowded region a much changed copy may resemble only the least changed ones, none of them beside it."""
-    degree = near.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-    members = _orders(firsts.join(degree.select("id"), "id", "left_semi")).select("region", "id")
-    centre = members.join(degree, "id").groupBy("region").agg(F.max(F.struct("degree", "id")).alias("top"))
-    return members.join(centre.select("region", F.col("top.id").alias("centre")), "region").where("id != centre").select(
-        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
+    return job
+
+
+def _strays(crowded: DataFrame, firsts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Candidates that the orders may have missed: pairs of a stray and any document of its region.
+
+    Strays are the documents of a crowded region outside its largest group. They are looked up in blocks, so a
+    region of any size is spread over tasks."""
+    rows = crowded.join(groups, F.col("id") == F.col("node"), "left").select("region", "id", F.coalesce("component", "id").alias("component"))
+    largest = rows.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top")).where("n > top.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    rows = rows.join(largest, "region").select(
+        "region", "id", "component", (F.col("component") != F.col("top.component")).alias("outside"),
+        blocks(F.col("n") - F.col("top.n")).alias("of_strays"), blocks(F.col("n")).alias("of_all"))
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    strays = rows.where("outside").select("region", "id", "component", F.lit(True).alias("stray"), own(F.col("of_strays")).alias("x"), each("of_all").alias("y"))
+    others = rows.select("region", "id", "component", F.lit(False).alias("stray"), each("of_strays").alias("x"), own(F.col("of_all")).alias("y"))
+    return strays.unionByName(others).join(firsts.select("id", "n_shingles", "sketch"), "id").groupBy("region", "x", "y").applyInArrow(
+        _looked_up(percent), "a long, b long").distinct()
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """`groups` (node, component) after `links` between documents of different groups; documents in none are their own."""
+    group = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+    more = components(links.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+        F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    moved = groups.join(more, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
+    return moved.unionByName(more.join(groups, F.col("old") == F.col("node"), "left_anti").select(F.col("old").alias("node"), F.col("new").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -157,7 +216,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     document in links. Ties in any order are broken by doc_id.
 
     Equal sets are joined first and compared as one. First each document's best candidate is confirmed; of the
-    other candidates, those that could still connect two groups."""
+    other candidates, those that could still connect two groups; then what strays of crowded regions find."""
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     profiles = saved(map_batches(docs, _profiles(shingle), "id long, n_shingles long, set_a long, set_b long, "
                                  "signature array<int>, sketch binary"), "near-duplicates")
@@ -168,13 +227,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     order = ["region", *[f"next{k}" for k in range(3, DEPTH, 2)], "id"]
     forest = _orders(firsts).repartitionByRange(*order).sortWithinPartitions(*order)
-    pairs = map_batches(forest, _neighbours, "a long, b long").where("a != b").distinct()
-    estimated = lambda some: saved(map_batches(_with_both(some, firsts, {"sketch": "of"}), _estimates,
-                                               "a long, b long, estimate double"), "near-duplicates")
-    near = estimated(pairs)
-    near = near.unionByName(estimated(_centres(near, firsts))).distinct()
+    found = saved(map_batches(forest, _neighbours, "region long, a long, b long"), "near-duplicates")
+    crowded = found.where("b is null").select("region", F.col("a").alias("id")).distinct()
+    near = saved(map_batches(_with_both(found.where("a != b").select("a", "b").distinct(), firsts, {"sketch": "of"}), _estimates,
+                             "a long, b long, estimate double"), "near-duplicates")
 
-    linked = near.select(F.col("a").alias("id")).unionByName(near.select(F.col("b").alias("id"))).distinct()
+    linked = near.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowded.select("id")).distinct()
     # Linked documents grow with the corpus, so they aren't broadcast where they would still fit.
     members = saved(map_batches(docs.join(linked.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), _sets(shingle), "id long, members binary")
                     .join(firsts.select("id", "n_shingles"), "id"), "near-duplicates")
@@ -188,7 +246,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     group = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
     open_pairs = near.join(group("a"), "a", "left").join(group("b"), "b", "left").where(
         "coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
-    groups = components(sure.unionByName(confirm(open_pairs)))
+    groups = saved(_joined(groups, confirm(open_pairs)), "near-duplicates")
+    groups = _joined(groups, confirm(_strays(crowded, firsts, groups, percent).join(near, ["a", "b"], "left_anti")))
 
     named = sets.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
