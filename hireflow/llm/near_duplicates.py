@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +22,16 @@ from hireflow.llm.words import Words, in_slices, mix, shingles
 
 #: A pair at similarity 0.8 shares the first three values of no tree with a chance of 0.488 ** 20, 6e-7.
 TREES = 20
+#: A region's number, modulo this, is its tree.
+TREE_CODES = 32
 #: MinHash values in a tree's order: three for the region, then six more.
 DEPTH = 9
 #: Documents that are compared with each one, after it in a tree's order.
 NEIGHBOURS = 3
 #: Documents of a region that one task compares with as many others.
 BLOCK = 4096
+#: Shingles of those documents together, which bounds a task's memory when texts are long.
+BLOCK_SHINGLES = 4_000_000
 #: Parts of the hash range of which a sketch keeps the smallest member, as one byte.
 SKETCH = 192
 #: Estimates spread by 0.03 around a similarity of 0.8.
@@ -71,12 +76,12 @@ def _profiles(size: int):
 
 
 def _orders(profiles: DataFrame) -> DataFrame:
-    """Each set once per tree, with the hash of its region and the values that follow."""
+    """Each set once per tree, with the number of its region (a hash and the tree) and the values that follow."""
     value = lambda tree, k: F.get("signature", (tree * 3 + k) % _HASHES)
     tree = F.col("tree")
     pair = lambda k: F.shiftleft(value(tree, k).cast("long"), 32).bitwiseOR(value(tree, k + 1))
     return profiles.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        F.xxhash64("tree", *[value(tree, k) for k in range(3)]).alias("region"),
+        F.xxhash64("tree", *[value(tree, k) for k in range(3)]).bitwiseAND(-TREE_CODES).bitwiseOR(tree).alias("region"),
         *[pair(k).alias(f"next{k}") for k in range(3, DEPTH, 2)], "id")
 
 
@@ -160,41 +165,60 @@ def _with_both(pairs: DataFrame, table: DataFrame, columns: dict[str, str]) -> D
 
 
 def _looked_up(percent: int):
-    """Candidates between the strays of a block and its other rows, of other groups and of fitting sizes."""
+    """Links between the strays of a block and its other rows: as few as join their groups.
+
+    A pair is looked at in the first tree whose region it shares. A stray's likeliest partners come first, and
+    once one of a group is confirmed, the others of that group are done."""
     def job(block: pa.Table) -> pa.Table:
+        tree = block.column("region")[0].as_py() % TREE_CODES
         stray = block.column("stray").to_numpy()
-        ids, group, size = (block.column(c).to_numpy() for c in ("id", "component", "n_shingles"))
+        ids, size = (block.column(c).to_numpy() for c in ("id", "n_shingles"))
+        group = block.column("component").to_numpy().copy()
         sketch = _sketches(block.column("sketch"))
+        before = pc.list_flatten(block.column("signature")).to_numpy().reshape(-1, TREES, 3)[:, :tree]
+        members = [np.frombuffer(m, np.uint32) for m in block.column("members").to_pylist()]
         among = np.flatnonzero(~stray)
-        found = [np.zeros((0, 2), np.int64)]
+        links = []
         for i in np.flatnonzero(stray):
             at = among[(group[among] != group[i]) & (100 * np.minimum(size[among], size[i]) >= percent * np.maximum(size[among], size[i]))]
-            at = at[_similar(sketch[at], sketch[i:i + 1]) >= LEAST_ESTIMATE]
-            found.append(np.c_[np.minimum(ids[at], ids[i]), np.maximum(ids[at], ids[i])])
-        pairs = np.concatenate(found)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            at = at[~(before[at] == before[i]).all(axis=2).any(axis=1)]
+            estimate = _similar(sketch[at], sketch[i:i + 1])
+            at = at[np.argsort(-estimate, kind="stable")][:np.count_nonzero(estimate >= LEAST_ESTIMATE)]
+            while len(at):
+                k = at[0]
+                shared = np.intersect1d(members[i], members[k], True).size
+                if 100 * shared >= percent * (size[i] + size[k] - shared):
+                    links.append((ids[i], ids[k]))
+                    group[group == group[k]] = group[i]
+                    at = at[group[at] != group[i]]
+                else:
+                    at = at[1:]
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return job
 
 
-def _strays(crowded: DataFrame, firsts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidates that the orders may have missed: pairs of a stray and any document of its region.
+def _stray_links(crowded: DataFrame, firsts: DataFrame, members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links that the orders may have missed: between a stray and any document of its region.
 
     Strays are the documents of a crowded region outside its largest group. They are looked up in blocks, so a
     region of any size is spread over tasks."""
-    rows = crowded.join(groups, F.col("id") == F.col("node"), "left").select("region", "id", F.coalesce("component", "id").alias("component"))
-    largest = rows.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top")).where("n > top.n")
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    rows = rows.join(largest, "region").select(
+    rows = crowded.join(firsts.select("id", "n_shingles"), "id").join(groups, F.col("id") == F.col("node"), "left").select(
+        "region", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    largest = rows.groupBy("region", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).groupBy("region").agg(
+        F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "component", "size")).alias("top")).where("n > top.n")
+    blocks = lambda n, size: F.greatest(F.ceil(n / BLOCK), F.ceil(size / BLOCK_SHINGLES)).cast("int")
+    rows = rows.drop("n_shingles").join(largest, "region").select(
         "region", "id", "component", (F.col("component") != F.col("top.component")).alias("outside"),
-        blocks(F.col("n") - F.col("top.n")).alias("of_strays"), blocks(F.col("n")).alias("of_all"))
+        blocks(F.col("n") - F.col("top.n"), F.col("size") - F.col("top.size")).alias("of_strays"),
+        blocks(F.col("n"), F.col("size")).alias("of_all"))
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     strays = rows.where("outside").select("region", "id", "component", F.lit(True).alias("stray"), own(F.col("of_strays")).alias("x"), each("of_all").alias("y"))
     others = rows.select("region", "id", "component", F.lit(False).alias("stray"), each("of_strays").alias("x"), own(F.col("of_all")).alias("y"))
-    return strays.unionByName(others).join(firsts.select("id", "n_shingles", "sketch"), "id").groupBy("region", "x", "y").applyInArrow(
-        _looked_up(percent), "a long, b long").distinct()
+    return strays.unionByName(others).join(firsts.select("id", "signature", "sketch"), "id").join(members, "id").groupBy(
+        "region", "x", "y").applyInArrow(_looked_up(percent), "a long, b long")
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -247,7 +271,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     open_pairs = near.join(group("a"), "a", "left").join(group("b"), "b", "left").where(
         "coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
     groups = saved(_joined(groups, confirm(open_pairs)), "near-duplicates")
-    groups = _joined(groups, confirm(_strays(crowded, firsts, groups, percent).join(near, ["a", "b"], "left_anti")))
+    groups = _joined(groups, _stray_links(crowded, firsts, members, groups, percent))
 
     named = sets.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
