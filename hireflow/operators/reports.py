@@ -55,10 +55,36 @@ def filter_applicants(
     return scoped
 
 
+def daily_applications(applicants: DataFrame, scope: ReportScope) -> DataFrame:
+    """Applications in the period counted per opening, source and day: job_id, source, created_at, applications.
+
+    The other reports take these rows in place of applicants, so several of
+    them need one scan. created_at is the day's first application.
+    """
+    return (
+        applicants.where(_applicant_filter(scope, False))
+        .groupBy("job_id", "source", F.to_date("created_at").alias("day"))
+        .agg(F.min("created_at").alias("created_at"), F.count(F.lit(1)).alias("applications"))
+        .drop("day")
+    )
+
+
+def _count(rows: DataFrame) -> Column:
+    """Applications that ``rows`` stand for: applicants, or the counts of ``daily_applications``."""
+    return F.sum("applications") if "applications" in rows.columns else F.count(F.lit(1))
+
+
+def _count_channel(rows: DataFrame, channel: str) -> Column:
+    through = F.col("source") == F.lit(channel)
+    if "applications" not in rows.columns:
+        return count_where(through)
+    return F.coalesce(F.sum(F.when(through, F.col("applications"))), F.lit(0).cast("bigint"))
+
+
 def _per_job(scoped: DataFrame, channel: str) -> DataFrame:
     return scoped.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        count_where(F.col("source") == F.lit(channel)).alias("channel"),
+        _count(scoped).alias("total"),
+        _count_channel(scoped, channel).alias("channel"),
     )
 
 
@@ -98,7 +124,7 @@ def time_to_apply(applicants: DataFrame, openings: DataFrame, scope: ReportScope
     per_day = (
         applicants.where(_applicant_filter(scope, True))
         .groupBy("job_id", F.to_date("created_at").alias("applied_on"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_count(applicants).alias("n"))
     )
     owners = _scoped_openings(openings, scope).select(
         "job_id", "company", F.to_date("created_at").alias("opened_on")
@@ -127,7 +153,7 @@ def source_share(applicants: DataFrame, openings: DataFrame, scope: ReportScope)
     counts = (
         filter_applicants(applicants, openings, scope)
         .groupBy(source_name(F.col("source")).alias("source"))
-        .agg(F.count(F.lit(1)).alias("applications"))
+        .agg(_count(applicants).alias("applications"))
     )
     # The windows run over the small per-source aggregate only.
     everything = Window.partitionBy()
@@ -146,8 +172,8 @@ def weekly_trend(applicants: DataFrame, openings: DataFrame, scope: ReportScope)
         filter_applicants(applicants, openings, scope)
         .groupBy(week_start(F.col("created_at")).alias("week_start"))
         .agg(
-            F.count(F.lit(1)).alias("total"),
-            count_where(F.col("source") == F.lit(scope.channel)).alias("channel"),
+            _count(applicants).alias("total"),
+            _count_channel(applicants, scope.channel).alias("channel"),
         )
         .select("week_start", "total", "channel",
                 percent(F.col("channel"), F.col("total")).alias("channel_percent"))

@@ -15,8 +15,10 @@ def application_report(spark: SparkSession, applicants: DataFrame, openings: Dat
     """Applicant-source report: per company volume, share, speed, sources, top opening and advice.
 
     Writes the KPI, source, weekly trend, top job and recommendation tables
-    under ``folder``; the period and channel come from ``scope``.
+    under ``folder``; the period and channel come from ``scope``. Applicants
+    are scanned once: every table derives from their daily counts.
     """
+    applicants = spark.read.parquet(write_snapshot(reports.daily_applications(applicants, scope), folder, "daily_applications"))
     metrics = reports.company_metrics(applicants, openings, scope)
     recs = metrics.select("company", "total", F.posexplode(reports.recommendation_codes(metrics)).alias("pos", "code"))
     write_snapshots([

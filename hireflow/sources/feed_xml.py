@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.columns import xml_element, xml_text
@@ -217,14 +217,12 @@ def feed_changes(docs: DataFrame) -> DataFrame:
     Documents are ordered by fetched_at, then path. A job is keyed by its
     referencenumber; unchanged jobs give no row.
     """
-    candidates = _parsed(docs).where("well_formed").select("path", "fetched_at")
-    newest = candidates.agg(F.max(F.struct("fetched_at", "path")).alias("m")).select(
-        F.col("m.path").alias("path"), F.lit(1).alias("age"))
-    previous = (candidates.join(newest, "path", "left_anti")
-                .agg(F.max(F.struct("fetched_at", "path")).alias("m"))
-                .select(F.col("m.path").alias("path"), F.lit(2).alias("age")))
-    ranked = newest.unionByName(previous).where(F.col("path").isNotNull())
-    jobs = read_feed(docs.join(ranked.select("path", "age"), "path")).join(ranked.select("path", "age"), "path")
+    newest_first = [F.desc("fetched_at"), F.desc("path")]
+    ranked = (_parsed(docs).where(F.col("well_formed") & F.col("path").isNotNull())
+              .groupBy("path").agg(F.max("fetched_at").alias("fetched_at"))
+              .orderBy(*newest_first).limit(2)
+              .select("path", F.row_number().over(Window.orderBy(*newest_first)).alias("age")))
+    jobs = read_feed(docs.join(ranked, "path", "left_semi")).join(ranked, "path")
     fields = [f for f in JOB_FIELDS if f != "referencenumber"]
     state = F.struct(*[F.col(f) for f in fields])
     per_doc = jobs.groupBy("referencenumber").agg(
