@@ -25,6 +25,7 @@ def test_kpis_read_only_needed_columns(spark, sf):
     assert "ReadSchema: struct<job_id:string,company:string>" in plan
 
 
-def test_distinct_candidates_shuffle_sketches(spark, sf):
+def test_distinct_candidates_shuffle_one_partial_sketch_per_company(spark, sf):
     plan = plan_of(runs.unique_candidates_approx(spark, sf))
-    assert "hll_sketch_agg" in plan and "hll_union_agg" in plan
+    assert "keys=[company" in plan and "partial_hll_sketch_agg" in plan
+    assert "hll_union_agg" not in plan
