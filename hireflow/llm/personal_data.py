@@ -33,8 +33,9 @@ PATTERNS = {
 }
 #: Words on each side of a value that count as its surroundings.
 REACH = 6
-#: Different texts in which a word must stand beside a value before it can give it away.
-LEAST_TEXTS = 4
+#: A word that stands beside a value in so many different texts is judged by that value alone. With fewer, it also
+#: has to stand beside some value of the same kind in this share of its documents.
+LEAST_TEXTS, LEAST_BESIDE = 4, 0.5
 #: Shares of a value's information content from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -103,27 +104,33 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower)
 
 
-def revealing_words(found: DataFrame, documents: DataFrame) -> DataFrame:
+def revealing_words(held: DataFrame, documents: DataFrame) -> DataFrame:
     """Words that give a value away: value, word and share (of the value's information content).
 
-    `found` has a row per value and text that holds it: text_hash, value, near (the words around it).
-    `documents` gives all texts. With N texts, n(v) of them with the value, n(w) with the word and n(v, w) with
-    both side by side, the share is log(N n(v, w) / (n(v) n(w))) / log(N / n(v)). Counts are of different
-    texts, so copies of a text add nothing; all are grouped counts over the whole corpus."""
-    pairs = found.select("text_hash", "value", F.explode("near").alias("word")).distinct()
-    both = pairs.groupBy("value", "word").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS)
-    total = documents.agg(F.approx_count_distinct(F.xxhash64("text"), 0.01).alias("n"))
-    holders = found.select("value", "text_hash").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    beside = pairs.select("word", "text_hash").distinct().groupBy("word").agg(F.count("*").alias("n_beside"))
-    # A word stands in at least as many texts as beside values, so most common words drop out before they are counted.
-    most = F.col("n_both") * F.pow(F.col("n") / F.col("n_value"), 1 - GENERALISE)
-    both = saved(both.join(holders, "value").join(beside, "word").crossJoin(F.broadcast(total)).where(
-        "n > n_value").where(F.col("n_beside") <= most * 1.001).drop("n_beside"), "personal-data")
-    words = documents.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
-    words = words.join(both.select("word").distinct(), "word", "left_semi").distinct().groupBy("word").agg(F.count("*").alias("n_word"))
+    `held` has a row per document with values: text_hash and pairs, an array of kind, value and word for the words
+    around each value, and one without word for the value itself. `documents` gives all texts. With N documents, n(v) of them with the value, n(w) with the
+    word and n(v, w) with both side by side, the share is log(N n(v, w) / (n(v) n(w))) / log(N / n(v)).
+
+    Most values stand in one text only, where chance can put any rare word beside them. What the word does
+    elsewhere tells them apart: see LEAST_BESIDE. All are grouped counts over the whole corpus."""
+    # Counted at once: a value with a word, a value alone (no word), and a kind with a word (no value).
+    of_kind = F.transform(F.filter("pairs", lambda x: x["word"].isNotNull()), lambda x: F.struct(
+        x["kind"].alias("kind"), F.lit(None).cast("string").alias("value"), x["word"].alias("word")))
+    keys = F.array_distinct(F.concat("pairs", of_kind))
+    counts = saved(held.select("text_hash", F.explode(keys).alias("key")).groupBy("key.kind", "key.value", "key.word").agg(
+        F.count("*").alias("n"), F.count_distinct("text_hash").alias("n_texts")), "personal-data")
+    both = counts.where("value is not null and word is not null").withColumnRenamed("n", "n_both")
+    values = counts.where("word is null").select("value", F.col("n").alias("n_value"))
+    beside = counts.where("value is null").select("kind", "word", F.col("n").alias("n_beside"))
+    total = F.broadcast(documents.agg(F.count("*").alias("n")))
+    # Common words drop out before they meet their many values.
+    words = documents.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    rare = saved(words.join(both.groupBy("word").agg(F.max("n_both").alias("most")), "word").crossJoin(total).where(
+        F.col("n_word") <= F.col("most") * F.pow("n", F.lit(1 - GENERALISE)) * 1.001).drop("most"), "personal-data")
     share = F.log(F.col("n") * F.col("n_both") / (F.col("n_value") * F.col("n_word"))) / F.log(F.col("n") / F.col("n_value"))
-    return both.join(words, "word").select(
-        "value", "word", share.alias("share")).where(F.col("share") >= GENERALISE)
+    return both.join(rare, "word").join(values, "value").where("n > n_value").withColumn("share", share).where(
+        F.col("share") >= GENERALISE).join(beside, ["kind", "word"]).where(
+        (F.col("n_texts") >= LEAST_TEXTS) | (F.col("n_beside") >= LEAST_BESIDE * F.col("n_word"))).select("value", "word", "share")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -132,26 +139,28 @@ def personal_data(docs: DataFrame) -> DataFrame:
     Takes doc_id and text of `docs` and returns a row per document: doc_id, text, the arrays of KINDS (start,
     end, value) and words (start, end, value, action: generalise or remove). Places count characters, ends are
     exclusive. Null and empty texts hold nothing. Rows that are equal in doc_id and text have equal results."""
-    found = saved(find_values(docs).withColumn("row", F.xxhash64("doc_id", "text")), "personal-data")
-    named = lambda kind: F.transform(kind, lambda s: F.struct(
-        F.concat(F.lit(f"{kind}:"), F.lower(s["value"])).alias("value"), s["start"].alias("start"), s["end"].alias("end")))
-    values = F.concat(*[named(k) for k in KINDS])
+    found = saved(find_values(docs), "personal-data")
+    no_words = F.array().cast("array<struct<start:int,end:int,value:string,action:string>>")
+    holds = F.greatest(*[F.size(k) for k in KINDS]) > 0
     near = lambda s: F.array_distinct(F.concat(
         F.slice(F.reverse(_words(F.substring(F.col("text"), F.greatest(s["start"] - 99, F.lit(1)), F.least(s["start"], F.lit(100))))), 1, REACH),
         F.slice(_words(F.substring(F.col("text"), s["end"] + 1, F.lit(100))), 1, REACH)))
-    holders = saved(found.select("row", F.xxhash64("text").alias("text_hash"), "text", F.explode(values).alias("s")).select(
-        "row", "text_hash", F.col("s.value").alias("value"), near(F.col("s")).alias("near")), "personal-data")
-    telling = revealing_words(holders.select("text_hash", "value", "near"), found.select("text"))
-    told = holders.select("row", "value", F.explode("near").alias("word")).distinct().join(telling, ["value", "word"]).groupBy(
-        "row", "word").agg(F.max("share").alias("share")).groupBy("row").agg(F.collect_list(F.struct("word", "share")).alias("told"))
-    share = lambda s: F.get(F.filter("told", lambda t: t["word"] == F.lower(s["value"])), 0)["share"]
-    marked = F.transform(_spans(F.col("text"), _WORD), lambda s: F.struct(
+    pairs = lambda kind: F.flatten(F.transform(kind, lambda s: _bind(F.concat(F.lit(f"{kind}:"), F.lower(s["value"])), lambda v: F.transform(
+        F.concat(F.array(F.lit(None).cast("string")), near(s)), lambda w: F.struct(F.lit(kind).alias("kind"), v.alias("value"), w.alias("word"))))))
+    held = saved(found.where(holds).select(F.xxhash64("text").alias("text_hash"), F.array_distinct(
+        F.concat(*[pairs(k) for k in KINDS])).alias("pairs")), "personal-data")
+    telling = revealing_words(held, found.select("text"))
+    # Copies of a text have the same words, so they are looked up once.
+    told = saved(held.select("text_hash", F.explode("pairs").alias("pair")).select("text_hash", "pair.value", "pair.word").distinct().join(
+        telling, ["value", "word"]).groupBy("text_hash", "word").agg(F.max("share").alias("share")).groupBy("text_hash").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("told")), "personal-data")
+    marked = F.transform(_spans(F.col("text"), _WORD), lambda s: _bind(F.try_element_at("told", F.lower(s["value"])), lambda share: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.when(share(s) >= REMOVE, "remove").when(share(s).isNotNull(), "generalise").alias("action")))
-    words = found.select("row", "text").join(told, "row").dropDuplicates(["row"]).select(
-        "row", F.filter(marked, lambda s: s["action"].isNotNull()).alias("words"))
-    return found.join(words, "row", "left").select("doc_id", "text", *KINDS, F.coalesce(
-        "words", F.array().cast("array<struct<start:int,end:int,value:string,action:string>>")).alias("words"))
+        F.when(share >= REMOVE, "remove").when(share.isNotNull(), "generalise").alias("action"))))
+    words = F.when(F.col("told").isNotNull(), F.filter(marked, lambda s: s["action"].isNotNull())).otherwise(no_words)
+    with_values = found.where(holds).withColumn("text_hash", F.xxhash64("text")).join(told, "text_hash", "left")
+    return with_values.select("doc_id", "text", *KINDS, words.alias("words")).unionByName(
+        found.where(~holds).select("doc_id", "text", *KINDS, no_words.alias("words")))
 
 
 def sanitised(found: DataFrame) -> DataFrame:
