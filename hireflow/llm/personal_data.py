@@ -31,8 +31,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20\-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9\-]+[0-9]",
 }
-#: Words on each side of a value that count as its surroundings.
+#: The surroundings of a value reach over so many words of three letters and more on each side, and all terms between.
 REACH = 6
+#: Characters on each side of a value in which its surroundings begin and end.
+_WINDOW = 100
 #: A word that stands beside a value in so many different texts is judged by that value alone. With fewer, it also
 #: has to stand beside some value of the same kind in this share of its documents.
 LEAST_TEXTS, LEAST_BESIDE = 4, 0.5
@@ -40,7 +42,8 @@ LEAST_TEXTS, LEAST_BESIDE = 4, 0.5
 GENERALISE, REMOVE = 0.8, 0.95
 
 _SPACE = r"[\x20\x09-\x0D]"
-_WORD = r"[\p{L}\p{M}]{3,}+"
+#: Names, words and numbers, also joined by underscores as in user names.
+_WORD = r"[\p{L}\p{M}\p{N}]++(?:_++[\p{L}\p{M}\p{N}]++)*+"
 
 
 def _bind(value: Column, use) -> Column:
@@ -104,6 +107,39 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower)
 
 
+def _outside_values() -> Column:
+    """The text with spaces in place of the values of KINDS, so that all places stay."""
+    step = lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(s["end"].alias("at"), F.concat(
+        done["out"], F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))),
+        F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], done["at"]))).alias("out")))
+    blanked = F.aggregate(F.sort_array(F.concat(*KINDS)), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                          lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    return F.when(F.greatest(*[F.size(k) for k in KINDS]) > 0, blanked).otherwise(F.col("text"))
+
+
+def _near(text: Column, span: Column) -> Column:
+    """The different terms around a value. A window that is full may cut its outermost term, which is left out."""
+    whole = lambda window, cut: F.when(F.length(window) > _WINDOW, F.regexp_replace(window, cut, "")).otherwise(window)
+    before = F.substring(text, F.greatest(span["start"] - _WINDOW, F.lit(1)), F.least(span["start"], F.lit(_WINDOW + 1)))
+    after = F.substring(text, span["end"] + 1, F.lit(_WINDOW + 1))
+    reached = lambda words: _bind(words, lambda all_words: F.filter(all_words, lambda _, i: F.size(
+        F.filter(F.slice(all_words, 1, i), lambda w: w.rlike(r"[\p{L}\p{M}]{3}"))) < REACH))
+    return F.array_distinct(F.concat(reached(F.reverse(_words(whole(before, f"^{_WORD}")))), reached(_words(whole(after, f"{_WORD}$")))))
+
+
+def _marked(text: Column) -> Column:
+    """Places and actions of the words in `text` that the map `told` holds. Only these are gathered: texts are long."""
+    kind = "array<struct<start:int,end:int,value:string,action:string>>"
+    mark = lambda at, word, share: F.array(F.struct(at.alias("start"), (at + F.length(word)).alias("end"), word.alias("value"), F.when(
+        share >= REMOVE, "remove").otherwise("generalise").alias("action")))
+    step = lambda done, x: _bind(F.struct((done["at"] + F.length(x["gap"])).alias("at"), F.try_element_at("told", F.lower(x["word"])).alias("share")), lambda b: F.struct(
+        (b["at"] + F.length(x["word"])).alias("at"),
+        F.when(b["share"].isNotNull(), F.concat(done["out"], mark(b["at"], x["word"], b["share"]))).otherwise(done["out"]).alias("out")))
+    words = F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
+    both = _bind(words, lambda w: F.zip_with(F.slice(F.split(text, _WORD, -1), 1, F.size(w)), w, lambda g, v: F.struct(g.alias("gap"), v.alias("word"))))
+    return F.aggregate(both, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out")), step, lambda done: done["out"])
+
+
 def revealing_words(held: DataFrame, documents: DataFrame) -> DataFrame:
     """Words that give a value away: value, word and share (of the value's information content).
 
@@ -142,22 +178,16 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = saved(find_values(docs), "personal-data")
     no_words = F.array().cast("array<struct<start:int,end:int,value:string,action:string>>")
     holds = F.greatest(*[F.size(k) for k in KINDS]) > 0
-    near = lambda s: F.array_distinct(F.concat(
-        F.slice(F.reverse(_words(F.substring(F.col("text"), F.greatest(s["start"] - 99, F.lit(1)), F.least(s["start"], F.lit(100))))), 1, REACH),
-        F.slice(_words(F.substring(F.col("text"), s["end"] + 1, F.lit(100))), 1, REACH)))
     pairs = lambda kind: F.flatten(F.transform(kind, lambda s: _bind(F.concat(F.lit(f"{kind}:"), F.lower(s["value"])), lambda v: F.transform(
-        F.concat(F.array(F.lit(None).cast("string")), near(s)), lambda w: F.struct(F.lit(kind).alias("kind"), v.alias("value"), w.alias("word"))))))
-    held = saved(found.where(holds).select(F.xxhash64("text").alias("text_hash"), F.array_distinct(
+        F.concat(F.array(F.lit(None).cast("string")), _near(F.col("outside"), s)), lambda w: F.struct(F.lit(kind).alias("kind"), v.alias("value"), w.alias("word"))))))
+    held = saved(found.where(holds).withColumn("outside", _outside_values()).select(F.xxhash64("text").alias("text_hash"), F.array_distinct(
         F.concat(*[pairs(k) for k in KINDS])).alias("pairs")), "personal-data")
-    telling = revealing_words(held, found.select("text"))
+    telling = revealing_words(held, found.select(_outside_values().alias("text")))
     # Copies of a text have the same words, so they are looked up once.
     told = saved(held.select("text_hash", F.explode("pairs").alias("pair")).select("text_hash", "pair.value", "pair.word").distinct().join(
         telling, ["value", "word"]).groupBy("text_hash", "word").agg(F.max("share").alias("share")).groupBy("text_hash").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("told")), "personal-data")
-    marked = F.transform(_spans(F.col("text"), _WORD), lambda s: _bind(F.try_element_at("told", F.lower(s["value"])), lambda share: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.when(share >= REMOVE, "remove").when(share.isNotNull(), "generalise").alias("action"))))
-    words = F.when(F.col("told").isNotNull(), F.filter(marked, lambda s: s["action"].isNotNull())).otherwise(no_words)
+    words = F.when(F.col("told").isNotNull(), _bind(_outside_values(), _marked)).otherwise(no_words)
     with_values = found.where(holds).withColumn("text_hash", F.xxhash64("text")).join(told, "text_hash", "left")
     return with_values.select("doc_id", "text", *KINDS, words.alias("words")).unionByName(
         found.where(~holds).select("doc_id", "text", *KINDS, no_words.alias("words")))

@@ -60,13 +60,21 @@ def test_words_that_stand_with_one_person_only_are_found_and_replaced(spark):
 def test_words_beside_values_of_a_single_text_are_judged(spark):
     # Made-up names, addresses and texts.
     rows = [(i, f"please write to {name} at {name[:2]}{i}@x.test about the plan") for i, name in enumerate(["quokka", "wombat", "numbat"])]
-    rows += [(100 + i, f"please write the plan about nothing at all {'rare' if i < 3 else 'often'}") for i in range(400)]
-    rows += [(900, "the rare plan of zed@x.test")]
+    rows += [(100 + i, f"please write to nobody at all about the plan {'rare' if i < 3 else 'often'}") for i in range(400)]
+    rows += [(900, "the rare plan at zed@x.test")]
     found = {r.doc_id: {w.value: w.action for w in r.words} for r in personal_data(spark.createDataFrame(rows, DOCS)).collect()}
     assert [found[i] for i in range(3)] == [{name: "remove"} for name in ("quokka", "wombat", "numbat")]
     assert not any(words for i, words in found.items() if i >= 100), "a word that mostly stands elsewhere tells nothing"
 
 
+def test_numbers_and_short_names_give_values_away_but_values_do_not(spark):
+    # Made-up customers, addresses and texts.
+    rows = [(1, "customer 48213 ann@x.test wrote"), (2, "customer red_fox7 wrote from 10.1.2.3"), (3, "customer 李雷 or Xu, bob@x.test cid@y.test, wrote")]
+    rows += [(100 + i, "a customer or an other wrote from here") for i in range(200)]
+    found = {r.doc_id: {w.value for w in r.words} for r in personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[i] for i in (1, 2, 3)] == [{"48213"}, {"red_fox7"}, {"李雷", "Xu"}]
+
+
 def test_no_documents_and_clashing_columns(spark):
     assert personal_data(spark.createDataFrame([], DOCS)).count() == 0
     docs = spark.createDataFrame([(1, "mail a@b.cc", "x")], f"{DOCS}, email string")
