@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from hireflow.llm.steps import map_batches
 
-#: Elements whose content isn't text of the page.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: Elements whose content isn't text of the page. A head may lack its end tag, so what it holds is named instead.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title|\Z)", re.I | re.S)
 #: Tags that end a line of text.
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|aside|blockquote|pre|hr|main|form|dl|dt|dd|body|figure|option)\b[^>]*>", re.I)

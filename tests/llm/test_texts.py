@@ -14,7 +14,7 @@ from hireflow.llm.personal_data import find_values, personal_data, personal_data
 from hireflow.llm.quality_rules import quality, text_counts
 from hireflow.llm.toxicity import toxicity
 from hireflow.llm.url_filter import cut, judge_urls
-from hireflow.llm.warc_derivatives import build_record, derivatives, digest, split_headers
+from hireflow.llm.warc_derivatives import build_record, derivatives, digest, page_text, split_headers
 
 DOCS = "doc_id long, text string"
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -199,3 +199,8 @@ def test_derivatives_lead_back_to_their_response(spark):
         assert version == "WARC/1.1" and headers["WARC-Refers-To"] == r.refers_to == "<urn:uuid:1>" and r.source_digest == "sha1:SOURCE"
         assert headers["WARC-Block-Digest"] == r.block_digest == digest(block[:int(headers["Content-Length"])])
     assert dict(split_headers(gzip.decompress(bytes(out["metadata"].record)))[1])["WARC-Concurrent-To"] == out["conversion"].record_id
+
+
+def test_page_without_end_of_head_keeps_its_text():
+    assert page_text("<html><head><title>x</title><style>p {}</style><body><p>Whole article text</p></body></html>") == "Whole article text"
+    assert page_text("<head><meta name=a><title>x</title></head><p>One</p>") == "One"
