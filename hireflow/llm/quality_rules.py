@@ -80,17 +80,33 @@ def common_lines(lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_texts")).where(F.col("n_texts") > MOST_TEXTS)
 
 
+def _lost(docs: DataFrame) -> DataFrame:
+    """What documents hold of their host's common lines: row, n_common_chars and places (of the lines, from 0)."""
+    found = saved(_lines(docs), "quality-lines")
+    common = common_lines(found).withColumnRenamed("source", "_source").withColumnRenamed("line", "_line")
+    lines = found.drop("text_hash").distinct()
+    return lines.join(common, (F.col("line") == F.col("_line")) & F.col("source").eqNullSafe(F.col("_source"))).groupBy("row").agg(
+        F.sum("line_chars").alias("n_common_chars"), F.collect_list("place").alias("places"))
+
+
+def without_common_lines(docs: DataFrame) -> DataFrame:
+    """`docs` (doc_id, text, source and others) with each text without its host's common lines.
+
+    These are the lines whose characters `quality` counts. Other lines stay as they are and in order."""
+    lost = _lost(docs).select(F.col("row").alias("_row"), F.col("places").alias("_places"))
+    rest = _bind(F.split("text", "\n"), lambda lines: F.array_join(F.transform(F.array_except(
+        F.sequence(F.lit(0), F.size(lines) - 1), "_places"), lambda i: F.get(lines, i)), "\n"))
+    return docs.join(lost, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row"), "left").withColumn(
+        "text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
+
+
 def quality(docs: DataFrame) -> DataFrame:
     """Judge every document by its counts and by what remains of it without its host's common lines.
 
     Takes doc_id, text and source of `docs` and returns the columns of `text_counts` but text and source, then
     kept (false if base_failed or if less than LEAST_LEFT percent of its characters remain) and n_common_chars
     (those in common lines). Copies of a text count once towards a line's limit. A null source is a host of its own."""
-    found = saved(_lines(docs), "quality-lines")
-    common = common_lines(found).withColumnRenamed("source", "_source").withColumnRenamed("line", "_line")
-    lines = found.drop("text_hash").distinct()
-    lost = lines.join(common, (F.col("line") == F.col("_line")) & F.col("source").eqNullSafe(F.col("_source"))).groupBy("row").agg(
-        F.sum("line_chars").alias("n_common_chars"))
+    lost = _lost(docs).drop("places")
     rows = text_counts(docs).withColumn("row", F.xxhash64("doc_id", F.col("text")))
     left = F.col("word_chars") - F.col("n_common_chars")
     return rows.drop("text", "source").join(lost, "row", "left").withColumn(

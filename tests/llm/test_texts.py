@@ -11,7 +11,7 @@ import pytest
 
 from hireflow.llm.decontamination import benchmark_overlaps, without_benchmarks
 from hireflow.llm.personal_data import find_values, personal_data, personal_data_digest, sanitised
-from hireflow.llm.quality_rules import quality, text_counts
+from hireflow.llm.quality_rules import quality, text_counts, without_common_lines
 from hireflow.llm.toxicity import toxicity
 from hireflow.llm.url_filter import cut, judge_urls
 from hireflow.llm.warc_derivatives import build_record, derivatives, digest, page_text, split_headers
@@ -115,6 +115,16 @@ def test_documents_of_common_lines_are_rejected_within_their_host(spark):
     assert all(got[100 + i].kept for i in range(30)), "copies of a text count once"
 
 
+def test_common_lines_are_removed_from_texts_of_their_host(spark):
+    rows = [(i, f"Menu {i % 10}\n\nown line {'abcdefghijklmnopqrstuvwxyz'[i]}\nmenu 1", "shop") for i in range(25)] + [(50, "Menu 1\nother", "blog"), (51, None, "shop"), (52, "menu 7", "shop")]
+    docs = spark.createDataFrame(rows, f"{DOCS}, source string")
+    got = {r.doc_id: r.text for r in without_common_lines(docs).collect()}
+    assert got[0] == "\nown line a" and got[24] == "\nown line y"
+    assert (got[50], got[51], got[52]) == ("Menu 1\nother", None, "")
+    counted = {r.doc_id: r.word_chars - r.n_common_chars for r in quality(docs).collect()}
+    assert counted == {i: len("".join((text or "").split())) for i, text in got.items()}
+
+
 def test_toxicity_ranks_held_out_documents_and_never_reads_their_labels(spark):
     rng = random.Random(4)
     # Made-up insults among made-up words.
