@@ -62,10 +62,15 @@ def payload(headers: dict[str, str], body: bytes) -> bytes:
                 break
         body = b"".join(out) if out else body
     if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        out, rest = [], body
         try:
-            return zlib.decompressobj(47).decompress(body)
+            while rest and (not out or rest.startswith(b"\x1f\x8b")):  # a gzip body can have several members
+                member = zlib.decompressobj(47)
+                out.append(member.decompress(rest))
+                rest = member.unused_data
         except zlib.error:
-            return body
+            return b"".join(out) or body
+        return b"".join(out)
     return body
 
 

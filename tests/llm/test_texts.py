@@ -14,7 +14,7 @@ from hireflow.llm.personal_data import find_values, personal_data, personal_data
 from hireflow.llm.quality_rules import quality, text_counts, without_common_lines
 from hireflow.llm.toxicity import toxicity
 from hireflow.llm.url_filter import cut, judge_urls
-from hireflow.llm.warc_derivatives import build_record, derivatives, digest, page_text, split_headers
+from hireflow.llm.warc_derivatives import build_record, derivatives, digest, page_text, payload, split_headers
 
 DOCS = "doc_id long, text string"
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -214,3 +214,9 @@ def test_derivatives_lead_back_to_their_response(spark):
 def test_page_without_end_of_head_keeps_its_text():
     assert page_text("<html><head><title>x</title><style>p {}</style><body><p>Whole article text</p></body></html>") == "Whole article text"
     assert page_text("<head><meta name=a><title>x</title></head><p>One</p>") == "One"
+
+
+def test_all_members_of_a_gzip_body_are_read():
+    headers = {"content-encoding": "gzip"}
+    assert payload(headers, gzip.compress(b"one ") + gzip.compress(b"two") + b"\0\0") == b"one two"
+    assert payload(headers, b"plain") == b"plain" and payload(headers, b"") == b""
