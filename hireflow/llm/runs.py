@@ -1,7 +1,8 @@
 """Corpus jobs over a folder of tables, with the parameters of a sample deployment.
 
 Each takes (spark, folder) and reads `<folder>/<table>.parquet`: documents (doc_id, text, lang, source, n_chars),
-labels (doc_id, toxic), benchmark (item_id, text) or pages (page_id, url, html).
+labels (doc_id, toxic), benchmark (item_id, text), pages (page_id, url, html) or conversations (conv_id, turn, role,
+text).
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hireflow.llm.decontamination import benchmark_overlaps
 from hireflow.llm.near_duplicates import near_duplicates
 from hireflow.llm.personal_data import personal_data_digest
+from hireflow.llm.phrases import collocations
 from hireflow.llm.quality_rules import quality
 from hireflow.llm.repeated_text import repeated_text_digest
 from hireflow.llm.source_mix import mix_sources
+from hireflow.llm.token_alignment import token_alignment
 from hireflow.llm.token_files import tokenized
 from hireflow.llm.toxicity import toxicity
 from hireflow.llm.url_filter import judge_urls
@@ -79,3 +82,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word runs."""
     return near_duplicates(table(spark, folder, "documents"), 4, 80)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment(table(spark, folder, "documents"), tokenizer_file(), model)[0]

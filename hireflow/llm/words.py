@@ -8,13 +8,15 @@ Python object. Equal words have equal 64-bit hashes; different words share one w
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
 #: Odd, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: What stands between words: space and the control characters 9 to 13.
+GAPS = b"\t\n\v\f\r "
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -33,8 +35,24 @@ def mix(x: np.ndarray) -> np.ndarray:
 _CODE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+#: Tables of powers up to this size are kept between slices.
+_KEPT_POWERS = 1 << 21
+
+
+@lru_cache(maxsize=2)
+def _kept_powers(base: int) -> np.ndarray:
+    out = _powers(_KEPT_POWERS, base)
+    out.flags.writeable = False
+    return out
+
+
 def powers(n: int, base: int = _BASE) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1) modulo 2**64, built by doubling."""
+    """base ** 0 .. base ** (n - 1) modulo 2**64, not to be written to."""
+    return _kept_powers(base)[:n] if n <= _KEPT_POWERS else _powers(n, base)
+
+
+def _powers(n: int, base: int) -> np.ndarray:
+    """The table, built by doubling."""
     out = np.ones(max(n, 1), np.uint64)
     done, step = 1, base
     while done < n:
@@ -58,12 +76,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """Words of a column of texts: hash, byte range, and each text's range of words."""
+    """Words of a column of texts: hash, byte range, and each text's range of words. `gaps` are the characters
+    that stand between words."""
 
-    def __init__(self, column: pa.Array, lower: bool = True):
+    def __init__(self, column: pa.Array, lower: bool = True, gaps: bytes = GAPS):
         data, self.text_starts = text_bytes(column)
         self.data = _LOWER[data] if lower else data
-        space = _SPACE[self.data]
+        space = np.isin(np.arange(256), list(gaps))[self.data]
         edge = np.ones(len(space), bool)
         edge[1:] = space[:-1]
         inner = self.text_starts[:-1][self.text_starts[:-1] < len(space)]
@@ -97,7 +116,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def in_slices(batches, limit: int = 8_000_000, column: str = "text"):
+def in_slices(batches, limit: int = 2_000_000, column: str = "text"):
     """Arrow batches cut so that each holds about `limit` bytes of text; a longer text comes alone."""
     for batch in batches:
         sizes = np.diff(text_bytes(batch.column(column))[1])
