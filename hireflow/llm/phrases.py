@@ -94,15 +94,15 @@ def _counted(sizes: range, known):
                 hashes, at, n = np.unique(hashes, return_index=True, return_counts=True)
                 first = first[at]
                 yield {"lang": [phrases.lang[t] for t in phrases.text[first].tolist()], "phrase": pa.array(phrases.written(first, size), pa.binary()).cast(pa.string()),
-                       "size": np.full(len(first), size), "hash": hashes.view(np.int64), "n": n}
+                       "hash": hashes.view(np.int64), "n": n}
 
     return job
 
 
 def exact_counts(docs: DataFrame, sizes: range, known=None) -> DataFrame:
-    """How often each phrase of these sizes occurs in its language: lang, phrase, size, hash, n."""
-    parts = map_batches(docs, _counted(sizes, known), "lang string, phrase string, size int, hash long, n long")
-    return parts.groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.first("hash").alias("hash"), F.sum("n").alias("n"))
+    """How often each phrase of these sizes occurs in its language: lang, phrase, hash, n."""
+    parts = map_batches(docs, _counted(sizes, known), "lang string, phrase string, hash long, n long")
+    return parts.groupBy("lang", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n"))
 
 
 def _summaries(sizes: range, known, buckets: int):
@@ -111,15 +111,16 @@ def _summaries(sizes: range, known, buckets: int):
         for batch in in_slices(batches):
             phrases = Phrases(batch)
             hashes, n = np.unique(np.concatenate([phrases.of(size, known.value)[1] for size in sizes]), return_counts=True)
-            # The high bits deal the phrases out, so a partition is a range of the sorted hashes.
+            # The high half deals the phrases out, so a partition is a range of the sorted hashes. Inside one the low
+            # half names them: two phrases that share it only seem more frequent until they are counted exactly.
             bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             own, start = np.unique(bucket, return_index=True)
             ends = [*start[1:].tolist(), len(hashes)][:len(own)]
             parts = [slice(a, b) for a, b in zip(start.tolist(), ends, strict=True)]
             masses = [int(n[p].sum()) for p in parts]
             yield {"bucket": own, "with_phrases": [False] * len(own), "mass": masses, "phrases": [b""] * len(own), "counts": [b""] * len(own)}
-            yield {"bucket": own, "with_phrases": [True] * len(own), "mass": masses, "phrases": [hashes[p].tobytes() for p in parts],
-                   "counts": [n[p].astype(np.int64).tobytes() for p in parts]}
+            yield {"bucket": own, "with_phrases": [True] * len(own), "mass": masses, "phrases": [hashes[p].astype("<u4").tobytes() for p in parts],
+                   "counts": [n[p].astype("<u4").tobytes() for p in parts]}
 
     return job
 
@@ -128,30 +129,34 @@ class MisraGries:
     """Counters for at most `capacity` items. An item that occurs more than mass / capacity times keeps one."""
 
     def __init__(self, capacity: int):
-        self.capacity, self.held = capacity, 0
+        self.capacity, self.held, self.lost = capacity, 0, 0
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
 
     def merge(self, items: np.ndarray, counts: np.ndarray) -> None:
-        """Add the counters of another summary."""
+        """Add the counters of another summary that has lost nothing."""
         self.parts.append((items, counts))
         self.held += len(items)
         if self.held > 2 * self.capacity:
-            self.shrink()
+            self._shrink()
 
-    def shrink(self) -> np.ndarray:
+    def _shrink(self) -> None:
         """Add equal items up; if too many are left, all lose what the first one beyond the capacity has."""
-        if not self.parts:
-            return np.zeros(0, np.uint64)
         items, counts = (np.concatenate(x) for x in zip(*self.parts, strict=True))
         order = np.argsort(items)
-        items, counts = items[order], counts[order]
-        starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]]) if len(items) else np.zeros(0, np.int64)
-        items, counts = items[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+        items, counts = items[order], counts[order].astype(np.int64)
+        starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]][:len(items)])
+        items, counts = items[starts], np.add.reduceat(counts, starts)
         if len(items) > self.capacity:
-            counts = counts - np.partition(counts, -self.capacity - 1)[-self.capacity - 1]
-            items, counts = items[counts > 0], counts[counts > 0]
+            loss = np.partition(counts, -self.capacity - 1)[-self.capacity - 1]
+            self.lost += int(loss)
+            items, counts = items[counts > loss], counts[counts > loss] - loss
         self.parts, self.held = [(items, counts)], len(items)
-        return items
+
+    def frequent(self, least: int) -> np.ndarray:
+        """The items that may occur `least` times: with what all have lost, their counters reach it."""
+        self._shrink()
+        items, counts = self.parts[0]
+        return items[counts + self.lost >= least]
 
 
 def _survivors(least: int):
@@ -162,22 +167,21 @@ def _survivors(least: int):
             for row in batch.to_pylist():
                 if row["bucket"] != bucket:
                     if summary:
-                        yield {"hash": summary.shrink().view(np.int64)}
+                        yield {"hash": summary.frequent(least)}
                     bucket, mass, summary = row["bucket"], 0, None
                 if not row["with_phrases"]:
                     mass += row["mass"]
                     continue
                 summary = summary or MisraGries(mass // least + 1)
-                summary.merge(np.frombuffer(row["phrases"], np.uint64), np.frombuffer(row["counts"], np.int64))
+                summary.merge(np.frombuffer(row["phrases"], "<u4"), np.frombuffer(row["counts"], "<u4"))
         if summary:
-            yield {"hash": summary.shrink().view(np.int64)}
+            yield {"hash": summary.frequent(least)}
 
     return job
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
-    """Words of `docs` (lang, text), and phrases of 2 to `longest` words that occur `least` times: lang, phrase, size,
-    hash, n."""
+    """Words of `docs` (lang, text), and phrases of 2 to `longest` words that occur `least` times: lang, phrase, n."""
     words = saved(exact_counts(docs, range(1, 2)), "phrase-words")
     mass = words.agg(F.sum("n")).first()[0] or 0
     sizes, buckets = range(2, longest + 1), max(1, math.ceil(mass * (longest - 1) / PARTITION_MASS))
@@ -185,7 +189,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     summaries = map_batches(docs, _summaries(sizes, common, buckets), _SUMMARIES)
     dealt = summaries.repartition(buckets, "bucket").sortWithinPartitions("bucket", "with_phrases")
     survivors = _bitmap(map_batches(dealt, _survivors(least), "hash long"), "hash")
-    return words, saved(exact_counts(docs, sizes, survivors).where(F.col("n") >= least), "phrase-counts")
+    return words, saved(exact_counts(docs, sizes, survivors).drop("hash").where(F.col("n") >= least), "phrase-counts")
 
 
 def _parts(column: str, start, size) -> Column:
@@ -210,7 +214,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, percent: in
     'und'. Repeated rows count each time."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words, phrases = frequent_phrases(docs, longest, least)
-    known = words.where(F.col("n") >= least).unionByName(phrases).select("lang", F.col("phrase").alias("part"), "n")
+    phrases = phrases.withColumn("size", F.size(F.split("phrase", " ")))
+    known = words.where(F.col("n") >= least).drop("hash").unionByName(phrases.drop("size")).withColumnRenamed("phrase", "part")
     cuts = phrases.select("lang", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
     cuts = cuts.withColumns({"left": _parts("phrase", F.lit(1), F.col("cut")), "right": _parts("phrase", F.col("cut") + 1, F.lit(longest))})
     for side, count in (("left", "l"), ("right", "r")):

@@ -25,7 +25,7 @@ from hireflow.llm.encoders import byte_level_encoder
 from hireflow.llm.steps import map_batches, saved
 from hireflow.llm.words import in_slices
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: A single space before a word. Neither tokenizer joins it to what stands before it.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 #: An id pair is one number: the first tokenizer's id times this, plus the second's id.

@@ -72,5 +72,5 @@ def test_summaries_keep_frequent_items():
     for part in np.array_split(items, 60):
         summary.merge(*np.unique(part, return_counts=True))
         assert summary.held <= 2 * summary.capacity + len(part)
-    found = summary.shrink()
-    assert set(range(30)) <= set(found.tolist()) and len(found) <= summary.capacity
+    found = summary.frequent(101)
+    assert set(range(30)) == set(found.tolist())
