@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +26,15 @@ from hireflow.llm.encoders import byte_level_encoder
 from hireflow.llm.steps import map_batches, saved
 from hireflow.llm.words import in_slices
 
-SLICE_BYTES = 1_000_000
+#: Bytes of text that are aligned together. Their row stays small enough for Spark to shuffle in bulk.
+SLICE_BYTES = 500_000
 #: A single space before a word. Neither tokenizer joins it to what stands before it.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 #: An id pair is one number: the first tokenizer's id times this, plus the second's id.
 _SHIFT = 1 << 32
 
 _BLOCK = ("block long, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, digests array<string>, "
-          "sizes array<bigint>, words binary, links array<int>, link_sizes array<int>, pairs array<bigint>, counts array<bigint>")
+          "sizes array<bigint>, words binary, links binary, link_sizes binary, pairs array<bigint>, counts array<bigint>")
 
 
 class Aligner:
@@ -118,6 +120,14 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor().compress(numbers.astype("<i4").tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "<i4")
+
+
 def _align_blocks(shared):
     def job(batches):
         from pyspark import TaskContext
@@ -135,8 +145,8 @@ def _align_blocks(shared):
                    "n_a": [_sums(per_word(last_a)[codes], sizes)], "n_b": [_sums(per_word(last_b)[codes], sizes)],
                    "n_groups": [_sums(per_word(last_a & last_b)[codes], sizes)],
                    "digests": [[hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts.to_pylist()]],
-                   "sizes": [sizes], "words": [codes.astype("<i4").tobytes()], "links": [_column(pa.table({"p": place}), "p").to_numpy()],
-                   "link_sizes": [per_word(slice(None))], "pairs": [counts["pair"].to_numpy()], "counts": [counts["n_sum"].to_numpy()]}
+                   "sizes": [sizes], "words": [_packed(codes)], "links": [_packed(place.to_numpy())], "link_sizes": [_packed(per_word(slice(None)))],
+                   "pairs": [counts["pair"].to_numpy()], "counts": [counts["n_sum"].to_numpy()]}
             block += 1
 
     return job
@@ -148,8 +158,8 @@ def _scored(batches):
         for row in range(batch.num_rows):
             value = lambda name, batch=batch, row=row: batch.column(name)[row]
             array = lambda name, value=value: value(name).values.to_numpy()
-            pairs, sizes, link_sizes, links = map(array, ("pairs", "sizes", "link_sizes", "links"))
-            codes = np.frombuffer(value("words").as_py(), "<i4")
+            pairs, sizes = array("pairs"), array("sizes")
+            codes, links, link_sizes = (_unpacked(value(c).as_py()) for c in ("words", "links", "link_sizes"))
             by_word = np.zeros((2, len(link_sizes)), np.int64)
             if len(pairs):
                 totals = value("totals").values

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,17 +29,17 @@ from hireflow.llm.steps import map_batches, running_total
 from hireflow.llm.words import in_slices
 from hireflow.sources.storage import new_folder
 
-#: Documents and bytes of ids that the shared dictionary is trained on; the dictionary only affects size.
+#: Documents that the shared dictionary is trained on, and their characters at most: it serves short documents, and
+#: only affects size.
 SAMPLE_DOCS = 400
-SAMPLE_BYTES = 4_000_000
+SAMPLE_CHARS = 10_000
 DICTIONARY_BYTES = 65_536
 BLOCK_BYTES = 4_000_000
-#: Distinct pieces of text whose ids a Python worker keeps.
-KEPT_PIECES = 1_000_000
+#: Characters of distinct pieces of text whose ids a task keeps.
+KEPT_CHARS = 2_000_000
 
 _BLOCK = ("part int, number int, doc_ids array<bigint>, offsets array<bigint>, n_tokens array<bigint>, "
           "dictionary_hash string, frames binary")
-_encoders: dict[bytes, Encoder] = {}
 _SPACE_BEFORE_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -53,12 +54,12 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         #: Whether an id's text begins with a space, which the vocabulary writes as a visible letter.
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.pieces: dict[str, bytes] = {}
+        self.kept = 0
 
     @staticmethod
     def cut(text: str) -> list[str]:
@@ -82,24 +83,30 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.cut(t) for t in texts]
-        if len(self.pieces) > KEPT_PIECES:
-            self.pieces.clear()
-        self._learn(list(set().union(*cut) - self.pieces.keys()))
-        return [b"".join(map(self.pieces.__getitem__, c)) for c in cut]
+        new = list(set().union(*cut) - self.pieces.keys())
+        self._learn(new)
+        out = [b"".join(map(self.pieces.__getitem__, c)) for c in cut]
+        self.kept += sum(map(len, new))
+        if self.kept > KEPT_CHARS:
+            self.forget()
+        return out
 
+    def forget(self) -> None:
+        self.pieces, self.kept = {}, 0
 
+
+@lru_cache(maxsize=1)
 def _encoder(tokenizer: bytes) -> Encoder:
-    key = hashlib.sha256(tokenizer).digest()
-    if key not in _encoders:
-        _encoders[key] = Encoder(tokenizer)
-    return _encoders[key]
+    return Encoder(tokenizer)
 
 
 def _train(docs: DataFrame, tokenizer: bytes, end: bytes) -> bytes:
-    """A dictionary from the documents with the smallest hashes; empty if there is too little text."""
-    picked = docs.where("length(text) > 0").select(F.substring("text", 1, SAMPLE_BYTES // SAMPLE_DOCS).alias("text"),
-                                                   F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(SAMPLE_DOCS)
-    samples = [ids + end for ids in Encoder(tokenizer).encode([r.text for r in picked.collect()])]
+    """A dictionary from the short documents with the smallest hashes; empty if there is too little text."""
+    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("text", F.xxhash64("doc_id", "text").alias("h"))
+    # The hashes alone are ranked first, so only the chosen texts reach the driver.
+    picked = [r.h for r in short.select("h").distinct().orderBy("h").limit(SAMPLE_DOCS).collect()]
+    texts = sorted(r.text for r in short.where(F.col("h") <= picked[-1]).dropDuplicates(["h"]).collect()) if picked else []
+    samples = [ids + end for ids in Encoder(tokenizer).encode(texts)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -134,8 +141,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             return {"part": [part], "number": [number], "doc_ids": pa.array([ids], pa.list_(pa.int64())), "offsets": [np.cumsum([0, *map(len, frames)])],
                     "n_tokens": [counts], "dictionary_hash": [name], "frames": [b"".join(frames)]}
 
-        for batch in in_slices(batches, BLOCK_BYTES):
-            encoded = _encoder(shared.value).encode([t or "" for t in batch.column("text").to_pylist()])
+        encoder = _encoder(shared.value)
+        for batch in in_slices(batches):
+            encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
             for doc_id, data in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 ids.append(doc_id)
                 counts.append(len(data) // 4 + 1)
@@ -145,6 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                     yield block()
                     number += 1
                     ids, counts, frames, held = [], [], [], 0
+        encoder.forget()
         if ids:
             yield block()
 

@@ -31,7 +31,6 @@ def test_files_hold_what_the_tokenizer_gives(spark, vocabulary):
     folder = new_folder(spark, "test-token-files")
     write_token_files(spark.createDataFrame(rows, DOCS), folder, vocabulary, 2)
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     ids = {i: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for i, t in rows}
     got, start = {r.doc_id: r for r in token_file_index(spark, folder).collect()}, 0
     for i in sorted(ids):
@@ -98,13 +97,34 @@ def test_mix_meets_targets_exactly_and_is_repeatable(spark):
     assert mix_sources(docs.limit(0), [1.0]).count() == 0
 
 
-def test_pipeline_drops_what_its_stages_reject(spark, data_root):
-    folder = f"{data_root}/sf0.001"
+def test_pipeline_drops_what_its_stages_reject(spark, tmp_path):
+    """Made-up documents: one in four is toxic, ten are copies, and ten hold a benchmark item."""
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
+    item = prose(40)
+    rows = [(i, prose(80) + (" you zorkhead vilefool blarghole, you zorkhead" * 3 if i % 4 == 0 else ""), "en", "web", 0) for i in range(800)]
+    rows += [(1000 + i, rows[2 * i + 1][1] + " end", "en", "web", 0) for i in range(10)]
+    rows += [(2000 + i, f"{prose(30)} {item} {prose(30)}", "en", "web", 0) for i in range(10)]
+    folder = str(tmp_path)
+    for name, data, schema in (("documents", rows, f"{DOCS}, lang string, source string, n_chars long"), ("benchmark", [(1, item)], "item_id long, text string"),
+                               ("labels", [(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")):
+        spark.createDataFrame(data, schema).write.parquet(f"{folder}/{name}.parquet")
     docs = kept = spark.read.parquet(f"{folder}/documents.parquet")
-    sizes = []
+    left = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = saved(stage(spark, kept, folder), "test-stage")
         assert kept.columns == docs.columns
-        sizes.append(kept.count())
-    assert docs.count() > sizes[0] >= sizes[1] >= sizes[2] > 0
-    assert corpus_pipeline.run(spark, folder).count() == sizes[-1]
+        left.append({r.doc_id for r in kept.select("doc_id").collect()})
+    clean = {i for i, *_ in rows if i >= 800 or i % 4}
+    assert left[0] == clean
+    assert left[1] == clean - {1000 + i for i in range(10)}
+    assert left[2] == {i for i in left[1] if i < 2000}
+    assert left[3] and left[3] <= left[2]
+    assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == left[3]
+
+
+def test_stages_take_no_documents(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    none = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    assert [stage(spark, none, folder).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
