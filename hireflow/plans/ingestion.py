@@ -42,12 +42,10 @@ def ingest_applications(
     judged_path = write_snapshot(ingest.judge_envelopes(envelopes, postings, openings, applicants, cfg),
                                  folder, "judged")
     judged = spark.read.parquet(judged_path)
-    new = ingest.build_applicants(judged.where(F.col("outcome") == "accepted"), cfg.channel)
+    new = ingest.build_applicants(judged.where(F.col("outcome") == "accepted"), cfg.channel, resume_files)
     write_snapshot(new, folder, "new_applicants")
     new = spark.read.parquet(f"{folder}/new_applicants")
-    resumes = None if resume_files is None else ingest.resume_catalog(
-        judged.where(F.col("outcome") == "accepted"), resume_files)
-    fresh = ingest.as_history_rows(new, resumes).join(applicants.select("applicant_id"), "applicant_id", "left_anti")
+    fresh = ingest.as_history_rows(new).join(applicants.select("applicant_id"), "applicant_id", "left_anti")
     recipients = ingest.notification_recipients(staff, cfg.contact_email)
     known = (*known_sources, cfg.channel)
     write_snapshots([

@@ -204,7 +204,7 @@ def export_integration_report(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "openings"), _t(spark, base_dir, "postings"),
         _t(spark, base_dir, "applicants"), REPORT_PERIOD, CHANNEL)
     return export.export_report(report, new_folder(spark, "export_integration_report"),
-                                "integration_report", FEED_AS_OF)
+                                "integration_report", FEED_AS_OF, single_file=True)
 
 
 def merge_opening_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,7 +358,12 @@ def decode_applications(spark: SparkSession, base_dir: str) -> DataFrame:
 def _judged(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.judge_envelopes(
         _t(spark, base_dir, "envelopes"), _t(spark, base_dir, "postings"), _t(spark, base_dir, "openings"),
-        _t(spark, base_dir, "applicants"), SETTINGS)
+        _t(spark, base_dir, "applicants"), SETTINGS, keep_body=False)
+
+
+def _new_applicants(spark: SparkSession, base_dir: str) -> DataFrame:
+    accepted = _judged(spark, base_dir).where(F.col("outcome") == "accepted")
+    return ingest.build_applicants(accepted, CHANNEL, _t(spark, base_dir, "resume_files"))
 
 
 def _decoded_first(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,8 +385,7 @@ def dedupe_applications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_applicants(spark: SparkSession, base_dir: str) -> DataFrame:
-    accepted = _judged(spark, base_dir).where(F.col("outcome") == "accepted")
-    return ingest.build_applicants(accepted, CHANNEL)
+    return _new_applicants(spark, base_dir)
 
 
 def notification_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -389,9 +393,8 @@ def notification_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def applicant_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
-    new = ingest.build_applicants(_judged(spark, base_dir).where(F.col("outcome") == "accepted"), CHANNEL)
     recipients = ingest.notification_recipients(_t(spark, base_dir, "staff"), SETTINGS.contact_email)
-    return ingest.applicant_notifications(new, recipients, SETTINGS)
+    return ingest.applicant_notifications(_new_applicants(spark, base_dir), recipients, SETTINGS)
 
 
 def register_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -534,7 +537,8 @@ def stream_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     store = new_folder(spark, "stream_applications")
     streams.stream_applications(
         spark, _stream(spark, base_dir, "envelopes"), _t(spark, base_dir, "postings"),
-        _t(spark, base_dir, "openings"), _t(spark, base_dir, "applicants"), SETTINGS, store)
+        _t(spark, base_dir, "openings"), _t(spark, base_dir, "applicants"), SETTINGS, store,
+        resume_files=_t(spark, base_dir, "resume_files"))
     return streams.stream_outcomes(spark, store)
 
 

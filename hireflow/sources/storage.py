@@ -12,6 +12,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path for it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder."""
     sc = spark.sparkContext

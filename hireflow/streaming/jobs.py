@@ -17,7 +17,8 @@ from hireflow.plans.feed import pair_posting_ids, regenerate_feed
 from hireflow.plans.ingestion import outcome_rows
 from hireflow.schemas import schema
 from hireflow.sources import feed_xml
-from hireflow.streaming.store import attempt_path, done_attempts, new_attempt, read_done, write_attempt
+from hireflow.streaming.store import (
+    attempt_path, compact, done_attempt, last_done, new_attempt, read_done, write_attempt)
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -36,7 +37,8 @@ def _outcome_schema() -> StructType:
 
 def stream_applications(spark: SparkSession, envelope_stream: DataFrame, postings: DataFrame,
                         openings: DataFrame, applicants: DataFrame, cfg: Settings, store: str,
-                        available_now: bool = True, checkpoint: str | None = None):
+                        available_now: bool = True, checkpoint: str | None = None,
+                        resume_files: DataFrame | None = None):
     """Ingest deliveries per micro-batch with the batch job's outcomes.
 
     Envelope ids judged by an earlier micro-batch are replays and add nothing;
@@ -47,7 +49,7 @@ def stream_applications(spark: SparkSession, envelope_stream: DataFrame, posting
     app_schema = schema("applicants")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done_attempts(spark, store, "outcomes"):
+        if done_attempt(spark, store, "outcomes", batch_id):
             return
         attempt = new_attempt()
         seen = read_done(spark, store, "outcomes", _outcome_schema(), "outcomes", before=batch_id).select(
@@ -57,7 +59,7 @@ def stream_applications(spark: SparkSession, envelope_stream: DataFrame, posting
         fresh = batch.join(seen, "envelope_id", "left_anti")
         judged = ingest.judge_envelopes(fresh, postings, openings, history, cfg)
         j = spark.read.parquet(write_attempt(judged, store, "judged", batch_id, attempt))
-        new = ingest.as_history_rows(ingest.build_applicants(j.where(F.col("outcome") == "accepted"), cfg.channel))
+        new = ingest.as_history_rows(ingest.build_applicants(j.where(F.col("outcome") == "accepted"), cfg.channel, resume_files))
         rejected = j.where(F.col("outcome") != "accepted").select(
             "envelope_id", "received_at", "signature", F.col("outcome").alias("reason"), "body")
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -66,6 +68,8 @@ def stream_applications(spark: SparkSession, envelope_stream: DataFrame, posting
                 f.result()
         # Outcomes last: their commit marks the micro-batch as done.
         write_attempt(outcome_rows(j), store, "outcomes", batch_id, attempt)
+        compact(spark, store, "outcomes", _outcome_schema(), "outcomes", batch_id)
+        compact(spark, store, "applicants", app_schema, "outcomes", batch_id)
 
     return _run(envelope_stream, handle, checkpoint or f"{store}/_checkpoint", available_now)
 
@@ -98,7 +102,7 @@ def stream_postings(spark: SparkSession, change_stream: DataFrame, postings: Dat
     feed_cfg = dataclasses.replace(cfg, method="XML_FEED")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done_attempts(spark, store, "posted"):
+        if done_attempt(spark, store, "posted", batch_id):
             return
         attempt = new_attempt()
         earlier = read_done(spark, store, "posted", _posted_schema(), "posted", before=batch_id).select("job_id")
@@ -116,6 +120,7 @@ def stream_postings(spark: SparkSession, change_stream: DataFrame, postings: Dat
                             feed_cfg.feed_publisher_url, as_of)
         # The posted rows last: their commit marks the micro-batch as done.
         write_attempt(posted.select(*POSTED_STREAM_COLUMNS), store, "posted", batch_id, attempt)
+        compact(spark, store, "posted", _posted_schema(), "posted", batch_id)
 
     return _run(change_stream, handle, f"{store}/_checkpoint", available_now)
 
@@ -138,17 +143,15 @@ def refresh_feed_stream(spark: SparkSession, posting_stream: DataFrame, openings
     ledger_schema = schema("postings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = done_attempts(spark, store, "done")
-        if batch_id in done:
+        if done_attempt(spark, store, "done", batch_id):
             return
         attempt = new_attempt()
         version = F.struct(F.greatest("last_sync_at", "posted_at", "created_at"), *ledger_schema.fieldNames())
         newest = batch.groupBy("posting_id").agg(F.max(version).alias("v")).select(
             *[F.col(f"v.{c}") for c in ledger_schema.fieldNames()])
         ledger = spark.read.parquet(write_attempt(newest, store, "ledger", batch_id, attempt))
-        earlier = max((b for b in done if b < batch_id), default=None)
-        if earlier is not None:
-            stored = spark.read.parquet(f"{attempt_path(store, 'refresh', earlier, done[earlier])}/postings")
+        if earlier := last_done(spark, store, "done"):
+            stored = spark.read.parquet(f"{attempt_path(store, 'refresh', *earlier)}/postings")
             ledger = ledger.unionByName(stored.join(ledger.select("posting_id"), "posting_id", "left_anti"))
         regenerate_feed(spark, ledger, openings, cfg, as_of, attempt_path(store, "refresh", batch_id, attempt))
         # A marker written after the feed and the flagged ledger: the micro-batch is done.
@@ -159,7 +162,7 @@ def refresh_feed_stream(spark: SparkSession, posting_stream: DataFrame, openings
 
 def latest_feed(spark: SparkSession, store: str, openings: DataFrame, cfg: Settings) -> DataFrame:
     """Jobs of the newest complete feed written by the refresh stream, read back with their ledger ids."""
-    batch_id, attempt = max(done_attempts(spark, store, "done").items())
+    batch_id, attempt = last_done(spark, store, "done")
     folder = attempt_path(store, "refresh", batch_id, attempt)
     ledger = spark.read.parquet(f"{folder}/postings")
     return pair_posting_ids(feed_xml.read_written_jobs(spark, f"{folder}/feed"), syndication.build_feed(ledger, openings, cfg))
@@ -167,48 +170,37 @@ def latest_feed(spark: SparkSession, store: str, openings: DataFrame, cfg: Setti
 
 # Daily failure counts ---------------------------------------------------------------------
 
-def failure_counts_stream(posting_stream: DataFrame, failed_statuses=("Error", "Failed"),
-                          lateness: str = "1 day") -> DataFrame:
-    """Distinct failed postings per calendar day of created_at, as an update-mode stream.
+FAILED_STATUSES = ("Error", "Failed")
 
-    The watermark bounds the de-duplication state (each posting counts once);
-    rows more than ``lateness`` behind the newest created_at may be dropped.
-    Days are the stored wall-clock dates, whatever the session time zone, and
-    the count state holds one row per day.
-    """
-    events = (posting_stream.where(F.col("status").isin(*failed_statuses))
-              .withColumn("event_time", F.col("created_at").cast("timestamp"))
-              .withWatermark("event_time", lateness)
-              .dropDuplicatesWithinWatermark(["posting_id"]))
-    return events.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("failed"))
+
+def _failure_schema() -> StructType:
+    return StructType.fromDDL("day date, posting_id string")
 
 
 def stream_failure_alerts(spark: SparkSession, posting_stream: DataFrame, store: str,
                           available_now: bool = True):
-    """Run the daily failure counts; each micro-batch writes its updated days."""
-    counts = failure_counts_stream(posting_stream)
+    """Gather the failed postings of each day as ledger rows arrive.
 
+    Each micro-batch writes its distinct (day, posting) pairs, few rows beside
+    the ledger. They are counted when they are read, so a day is exact however
+    late its rows arrive and however they are split into micro-batches, and no
+    state has to be bounded by a watermark. Days are those of created_at.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done_attempts(spark, store, "counts"):
+        if done_attempt(spark, store, "failures", batch_id):
             return
-        write_attempt(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), store, "counts", batch_id,
-                      new_attempt())
+        failed = batch.where(F.col("status").isin(*FAILED_STATUSES)).select(
+            F.to_date("created_at").alias("day"), "posting_id").distinct()
+        write_attempt(failed, store, "failures", batch_id, new_attempt())
+        compact(spark, store, "failures", _failure_schema(), "failures", batch_id)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{store}/_checkpoint"))
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
-    q = query.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return _run(posting_stream, handle, f"{store}/_checkpoint", available_now)
 
 
 def daily_failures(spark: SparkSession, store: str) -> DataFrame:
-    """Latest count per day across the stream's micro-batches, with an alert per day."""
-    counts = read_done(spark, store, "counts", StructType.fromDDL("day date, failed bigint, batch_id bigint"),
-                       "counts")
-    latest = counts.groupBy("day").agg(F.max_by("failed", "batch_id").alias("failed"))
-    return latest.select("day", F.col("failed").cast("bigint").alias("failed"))
+    """Failed postings per day over all micro-batches, each posting once."""
+    failures = read_done(spark, store, "failures", _failure_schema(), "failures")
+    return failures.groupBy("day").agg(F.count_distinct("posting_id").alias("failed"))
 
 
 def failure_alert_rows(daily: DataFrame, recipient: str | None) -> DataFrame:

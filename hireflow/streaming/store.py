@@ -15,11 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from hireflow.sources.storage import filesystem
 
 
 def committed(spark: SparkSession, path: str) -> bool:
@@ -47,29 +43,61 @@ def write_attempt(df: DataFrame, store: str, table: str, batch_id: int, attempt:
     return path
 
 
-def done_attempts(spark: SparkSession, store: str, marker: str) -> dict[int, str]:
-    """Micro-batch id -> attempt id, for every micro-batch whose marker table committed."""
-    root = f"{store}/{marker}"
-    if not exists(spark, root):
-        return {}
-    fs, path = filesystem(spark, root)
-    done: dict[int, str] = {}
-    for batch in fs.listStatus(path):
-        batch_id = int(str(batch.getPath().getName()).split("=")[1])
-        for attempt in fs.listStatus(batch.getPath()):
-            name = str(attempt.getPath().getName())
-            if committed(spark, f"{root}/{batch.getPath().getName()}/{name}"):
-                done[batch_id] = name.split("=")[1]
-                break
-    return done
+def done_attempt(spark: SparkSession, store: str, marker: str, batch_id: int) -> str | None:
+    """The attempt whose marker table committed for this micro-batch."""
+    folder = f"{store}/{marker}/batch={batch_id:012d}"
+    if not exists(spark, folder):
+        return None
+    fs, path = filesystem(spark, folder)
+    names = sorted(str(a.getPath().getName()) for a in fs.listStatus(path))
+    return next((n.split("=")[1] for n in names if committed(spark, f"{folder}/{n}")), None)
+
+
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    if not exists(spark, folder):
+        return []
+    fs, path = filesystem(spark, folder)
+    return sorted(int(str(b.getPath().getName()).split("=")[1]) for b in fs.listStatus(path))
+
+
+def last_done(spark: SparkSession, store: str, marker: str) -> tuple[int, str] | None:
+    """The newest done micro-batch and its attempt, None if there is none."""
+    for batch_id in reversed(_batches(spark, f"{store}/{marker}")):
+        if attempt := done_attempt(spark, store, marker, batch_id):
+            return batch_id, attempt
+    return None
 
 
 def read_done(spark: SparkSession, store: str, table: str, schema: StructType, marker: str,
               before: int | None = None) -> DataFrame:
-    """A table's rows from the committed attempt of each done micro-batch (optionally before a batch id)."""
-    paths = [attempt_path(store, table, b, a) for b, a in sorted(done_attempts(spark, store, marker).items())
-             if before is None or b < before]
+    """A table's rows from the committed attempt of each done micro-batch (optionally before a batch id).
+
+    Micro-batches that ``compact`` has gathered are read from its newest table,
+    so only the few after it are looked up one by one.
+    """
+    gathered, paths = -1, []
+    for last in reversed(_batches(spark, f"{store}/compact-{table}")):
+        if (before is None or last < before) and (attempt := done_attempt(spark, store, f"compact-{table}", last)):
+            gathered, paths = last, [attempt_path(store, f"compact-{table}", last, attempt)]
+            break
+    for batch_id in _batches(spark, f"{store}/{marker}"):
+        if gathered < batch_id and (before is None or batch_id < before) and (
+                attempt := done_attempt(spark, store, marker, batch_id)):
+            paths.append(attempt_path(store, table, batch_id, attempt))
     if not paths:
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(*paths)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+#: Micro-batches between two compactions.
+COMPACT_EVERY = 25
+
+
+def compact(spark: SparkSession, store: str, table: str, schema: StructType, marker: str, batch_id: int) -> None:
+    """After every COMPACT_EVERY micro-batches, gather the table's rows up to ``batch_id`` in one table.
+
+    The single micro-batches stay; readers just don't need them any more."""
+    if (batch_id + 1) % COMPACT_EVERY == 0 and not done_attempt(spark, store, f"compact-{table}", batch_id):
+        rows = read_done(spark, store, table, schema, marker, before=batch_id + 1)
+        write_attempt(rows.hint("rebalance"), store, f"compact-{table}", batch_id, new_attempt())

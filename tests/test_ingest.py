@@ -164,6 +164,19 @@ def test_built_applicant_fields(spark):
                               "Q2: Question 2\nA2: yes\n\n")
 
 
+def test_applicants_without_title_and_with_resume(spark):
+    judged = spark.createDataFrame(
+        [("e1", ts("2026-01-02 03:04:05"), "J1", None, "Ann", "u1"), ("e2", ts("2026-01-02 03:04:05"), "J1", "Nurse", "Bo", "u2"),
+         ("e3", ts("2026-01-02 03:04:05"), "J1", "Nurse", "Cy", None)],
+        "envelope_id string, received_at timestamp_ntz, job_id string, title string, name string, resume_url string").selectExpr(
+        "*", *[f"cast(null as string) {c}" for c in ("email", "phone", "application_id", "date")],
+        "cast(null as array<struct<question:string,answer:string>>) answers")
+    files = table(spark, "resume_files", [{"resume_url": "u1", "path": p, "size_bytes": 1, "fetched_at": ts(f"2026-01-0{k} 00:00:00")}
+                                          for k, p in ((1, "old"), (2, "new"))])
+    got = {r.envelope_id: (r.applied_title, r.resume_path) for r in ingest.build_applicants(judged, "JobBoard", files).collect()}
+    assert got == {"e1": ("", "new"), "e2": ("Nurse", None), "e3": ("Nurse", None)}
+
+
 def test_resume_file_names(spark):
     decoded = spark.createDataFrame([("e1", "u1", "Ann O'Neil "), ("e2", "u2", None), ("e3", "u3", "Zoë")],
                                     "envelope_id string, resume_url string, name string")
