@@ -3,7 +3,9 @@ goodness-of-fit chi-square verdict, conclusions and winner promotion."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.columns import is_blank
@@ -274,3 +276,43 @@ def measured_metrics(campaigns: DataFrame, applicants: DataFrame, views: DataFra
     shown = traffic_split_check(campaigns, views).select("campaign_id", "variant", "views")
     return variant_metrics(campaigns, applicants).drop("views", "rate").join(shown, ["campaign_id", "variant"]).withColumn(
         "rate", F.coalesce(F.try_divide(F.col("applications") * 100.0, F.col("views")), F.lit(0.0)))
+
+
+STOP_EVIDENCE = math.log(20)  # a false alarm in at most one of twenty tests, however often it is looked at
+
+
+def sequential_ab_verdicts(campaigns: DataFrame, applicants: DataFrame, views: DataFrame) -> DataFrame:
+    """The first day on which each A/B test could have stopped with a reliable winner.
+
+    Every day on which both variants were viewed adds variant A's applications
+    beyond its share of that day's views to a running sum. The evidence is a
+    mixture likelihood ratio of that sum against no difference, which stays
+    valid at every look, so a test may be watched daily and stopped at once.
+    Views and applications are summed per opening and day before they meet the
+    campaigns. Without a day to stop, the numbers are those of the last day.
+    """
+    day = F.coalesce(F.col("application_date"), F.to_date("created_at"))
+    variants = campaigns.select("campaign_id", "start_date", "end_date", F.inline(F.array(
+        F.struct(F.lit(True).alias("is_a"), F.col("a_job_id").alias("job_id")),
+        F.struct(F.lit(False).alias("is_a"), F.col("b_job_id").alias("job_id"))))).where(F.col("job_id").isNotNull())
+    tested = variants.select("job_id").distinct()
+    daily = (views.select("job_id", "day", "views", F.lit(0).alias("applications"))
+             .unionByName(applicants.select("job_id", day.alias("day"), F.lit(0).alias("views"), F.lit(1).alias("applications")))
+             .join(tested, "job_id", "left_semi").groupBy("job_id", "day").agg(F.sum("views").alias("views"), F.sum("applications").alias("applications")))
+    of = lambda side, column: F.coalesce(F.sum(F.when(side, F.col(column))), F.lit(0))
+    a, b = F.col("is_a"), ~F.col("is_a")
+    both = variants.join(daily, "job_id").where(F.col("day").between(F.col("start_date"), F.col("end_date"))).groupBy("campaign_id", "day").agg(
+        of(a, "views").alias("a_views"), of(b, "views").alias("b_views"), of(a, "applications").alias("a"), of(b, "applications").alias("b")
+    ).where("a_views > 0 and b_views > 0")
+    upto = Window.partitionBy("campaign_id").orderBy("day")
+    expected = (F.col("a") + F.col("b")) * F.col("a_views") / (F.col("a_views") + F.col("b_views"))
+    sums = both.select("campaign_id", "day", F.sum(F.col("a") + F.col("b")).over(upto).alias("n"), F.sum(F.col("a") - expected).over(upto).alias("lead"))
+    looks = sums.withColumn("evidence", F.col("lead") ** 2 / (2 + F.col("n") / 2) - F.log(1 + F.col("n") / 4) / 2)
+    look = F.struct("day", "n", "lead", "evidence")
+    stops = F.col("evidence") >= STOP_EVIDENCE
+    ends = looks.groupBy("campaign_id").agg(F.min(F.when(stops, look)).alias("stop"), F.max(look).alias("last"))
+    shown = F.coalesce("stop", "last")
+    return campaigns.select("campaign_id").join(ends, "campaign_id", "left").select(
+        "campaign_id", F.col("stop.day").alias("stop_day"),
+        F.when(F.col("stop").isNull(), NO_DIFFERENCE).when(F.col("stop.lead") > 0, VARIANT_A).otherwise(VARIANT_B).alias("winner"),
+        F.coalesce(shown["n"], F.lit(0)).cast("bigint").alias("applications"), F.coalesce(shown["evidence"], F.lit(0.0)).alias("log_evidence"))

@@ -69,3 +69,39 @@ def opening_audit_trail(openings: DataFrame, changes: DataFrame, range_width: in
     return compared.select("seq", "job_id", "changed_at", "origin", F.inline(
         F.filter(fields, lambda f: ~f["old_value"].eqNullSafe(f["new_value"])))).select(
         "seq", "field", "job_id", "changed_at", "origin", "old_value", "new_value")
+
+
+OFFERED = ("job_title", "status", "currency", "lower_range", "upper_range")
+
+
+def opening_at_application(applications: DataFrame, openings: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each application's opening offered when it arrived, beside what it offers now.
+
+    ``applications`` holds envelope_id, job_id and received_at. In force is the
+    job's change with the greatest seq of those changed by then, else the stored
+    opening. An opening's changes and applications are put in one order of time
+    and the newest state is carried along, hour by hour first, so neither a busy
+    opening nor one with many changes has to fit into one task, and no pairs of
+    applications and changes are built. ``recorded`` is false where the state at
+    that time isn't kept; ``changed_since`` tells whether any value differs now.
+    """
+    state = F.struct("seq", *OFFERED)
+    moved = changes.dropDuplicates(["seq"]).select("job_id", F.col("changed_at").alias("at"), state.alias("state"))
+    came = applications.select("job_id", F.col("received_at").alias("at"), "envelope_id")
+    events = moved.unionByName(came, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "at"))
+    hours = events.groupBy("job_id", "hour").agg(F.max("state").alias("newest"))
+    earlier = Window.partitionBy("job_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("job_id", "hour", F.max("newest").over(earlier).alias("carried"))
+    # Equal times share a frame, so a change counts for applications of the same moment.
+    inner = F.max("state").over(Window.partitionBy("job_id", "hour").orderBy("at"))
+    met = events.withColumn("inner", inner).where(F.col("envelope_id").isNotNull()).join(carried, ["job_id", "hour"]).select(
+        "envelope_id", "job_id", F.col("at").alias("received_at"), F.greatest("inner", "carried").alias("s"))
+    now = merge_opening_changes(openings, changes).select("job_id", F.struct(*OFFERED).alias("now"))
+    stored = openings.select("job_id", F.col("modified_at").alias("stored_at"), F.struct(*OFFERED).alias("stored"))
+    known = now.join(stored, "job_id", "left")
+    offered = F.when(F.col("s").isNotNull(), F.struct(*[F.col(f"s.{c}").alias(c) for c in OFFERED])).otherwise(F.col("stored"))
+    rows = met.join(known, "job_id", "left").withColumn("offered", offered)
+    return rows.select(
+        "envelope_id", "job_id", "received_at", F.col("s.seq").alias("seq"), *[F.col(f"offered.{c}").alias(c) for c in OFFERED],
+        (F.col("s").isNotNull() | F.coalesce(F.col("received_at") >= F.col("stored_at"), F.lit(False))).alias("recorded"),
+        (~F.col("offered").eqNullSafe(F.col("now"))).alias("changed_since"))

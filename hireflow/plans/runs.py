@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import Period, ReportScope, Settings
-from hireflow.operators import bulk, candidates, experiments, health, ingest, reports, snapshots, syndication
+from hireflow.operators import bulk, candidates, experiments, health, ingest, reports, snapshots, syndication, trends
 from hireflow.plans import bulk as bulk_plan
 from hireflow.plans import experiments as ab_plan
 from hireflow.plans import feed as feed_plan
@@ -34,6 +34,7 @@ MONITOR_AS_OF = dt.datetime(2026, 5, 15)
 FEED_AS_OF = dt.datetime(2026, 6, 1)
 SYNC_AS_OF = dt.datetime(2026, 7, 1)
 RETENTION_DAYS = 90
+RESPONSE_LIMIT = dt.timedelta(days=90)
 SAMPLE_COMPANY = "Veltrax Freight"
 KNOWN_SOURCES = ("Campaign", "Employee Referral", "Walk In", "Website Listing")
 SETTINGS = Settings(
@@ -602,3 +603,29 @@ def sync_board(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_plan.sync_board(
         spark, _t(spark, base_dir, "openings"), _t(spark, base_dir, "opening_changes"), _t(spark, base_dir, "postings"),
         _t(spark, base_dir, "currencies"), SETTINGS, SYNC_AS_OF, new_folder(spark, "sync_board"))
+
+
+def opening_at_application(spark: SparkSession, base_dir: str) -> DataFrame:
+    accepted = _judged(spark, base_dir).where(F.col("outcome") == "accepted")
+    return snapshots.opening_at_application(accepted, _t(spark, base_dir, "openings"), _t(spark, base_dir, "opening_changes"))
+
+
+def sequential_ab_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.sequential_ab_verdicts(_t(spark, base_dir, "campaigns"), _t(spark, base_dir, "applicants"),
+                                              _t(spark, base_dir, "views"))
+
+
+def time_to_accept_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.time_to_accept_curve(_t(spark, base_dir, "openings"), _t(spark, base_dir, "applicants"), FEED_AS_OF)
+
+
+def application_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.application_change_points(_t(spark, base_dir, "openings"), _t(spark, base_dir, "applicants"), REPORT_PERIOD.end)
+
+
+def missing_board_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hireflow.streaming import jobs as streams
+
+    store = new_folder(spark, "missing_board_responses")
+    streams.watch_board_responses(spark, _stream(spark, base_dir, "postings"), _stream(spark, base_dir, "responses"), store)
+    return streams.missing_responses(spark, store, RESPONSE_LIMIT)

@@ -488,3 +488,66 @@ WITH c AS (SELECT source, count(*) AS applications, lower(trim(source)) AS norma
 SELECT normalized, source, applications FROM c
 WHERE normalized IN (SELECT normalized FROM c GROUP BY normalized HAVING count(*) > 1)
 """
+
+TIME_TO_ACCEPT_SQL = """
+WITH o AS (SELECT job_id, company, CAST(created_at AS DATE) AS born,
+                  CAST(CASE WHEN status = 'Open' THEN TIMESTAMP '2026-06-01'
+                            ELSE least(modified_at, TIMESTAMP '2026-06-01') END AS DATE) AS watched
+           FROM openings WHERE created_at < TIMESTAMP '2026-06-01'),
+a AS (SELECT job_id, min(CAST(x.created_at AS DATE) - born) AS age FROM applicants x JOIN o USING (job_id)
+      WHERE x.status = 'Accepted' AND x.created_at < TIMESTAMP '2026-06-01' AND CAST(x.created_at AS DATE) >= born
+      GROUP BY job_id),
+e AS (SELECT company, age IS NOT NULL AS accepted, coalesce(age, greatest(watched - born, 0)) AS age_days
+      FROM o LEFT JOIN a USING (job_id)),
+s AS (SELECT company, age_days, count(*) FILTER (accepted) AS accepted,
+             (SELECT count(*) FROM e y WHERE y.company = e.company AND y.age_days >= e.age_days) AS at_risk
+      FROM e GROUP BY company, age_days)
+SELECT company, age_days, at_risk, accepted,
+       product(1 - accepted / at_risk) OVER (PARTITION BY company ORDER BY age_days) AS waiting_share
+FROM s WHERE accepted > 0
+"""
+
+# Tries every split of every opening's days, also those without applications.
+APPLICATION_CHANGE_POINTS_SQL = """
+WITH d AS (SELECT job_id, CAST(created_at AS DATE) AS first_day,
+                  CAST(unnest(generate_series(CAST(created_at AS DATE), DATE '2026-05-31', INTERVAL 1 DAY)) AS DATE) AS day
+           FROM openings),
+c AS (SELECT d.job_id, d.first_day, d.day, count(a.job_id) AS n FROM d
+      LEFT JOIN applicants a ON a.job_id = d.job_id AND CAST(a.created_at AS DATE) = d.day GROUP BY ALL),
+s AS (SELECT job_id, day + 1 AS change_day, day - first_day + 1 AS n1, sum(n) OVER (PARTITION BY job_id ORDER BY day) AS c1,
+             count(*) OVER (PARTITION BY job_id) AS days, sum(n) OVER (PARTITION BY job_id) AS total FROM c),
+e AS (SELECT *, 2 * (CASE WHEN c1 > 0 THEN c1 * ln(c1 / n1) ELSE 0 END
+                     + CASE WHEN total > c1 THEN (total - c1) * ln((total - c1) / (days - n1)) ELSE 0 END
+                     - CASE WHEN total > 0 THEN total * ln(total / days) ELSE 0 END) AS evidence
+      FROM s WHERE n1 < days),
+m AS (SELECT *, max(evidence) OVER (PARTITION BY job_id) AS most FROM e)
+SELECT job_id, change_day, c1 / n1 AS mean_before, (total - c1) / (days - n1) AS mean_after, evidence
+FROM m WHERE evidence > 20 AND evidence >= most * (1 - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY change_day) = 1
+"""
+
+SEQUENTIAL_AB_VERDICTS_SQL = """
+WITH v AS (SELECT job_id, day, sum(views) AS views FROM views GROUP BY ALL HAVING sum(views) > 0),
+a AS (SELECT job_id, coalesce(application_date, CAST(created_at AS DATE)) AS day, count(*) AS n FROM applicants GROUP BY ALL),
+d AS (SELECT c.campaign_id, va.day, va.views AS a_views, vb.views AS b_views, coalesce(aa.n, 0) AS a, coalesce(ab.n, 0) AS b
+      FROM campaigns c JOIN v va ON va.job_id = c.a_job_id AND va.day BETWEEN c.start_date AND c.end_date
+      JOIN v vb ON vb.job_id = c.b_job_id AND vb.day = va.day
+      LEFT JOIN a aa ON aa.job_id = c.a_job_id AND aa.day = va.day LEFT JOIN a ab ON ab.job_id = c.b_job_id AND ab.day = va.day),
+s AS (SELECT campaign_id, day, sum(a + b) OVER w AS n, sum(a - (a + b) * a_views / (a_views + b_views)) OVER w AS lead
+      FROM d WINDOW w AS (PARTITION BY campaign_id ORDER BY day)),
+e AS (SELECT *, lead * lead / (2 + n / 2) - ln(1 + n / 4) / 2 AS evidence FROM s),
+p AS (SELECT campaign_id, day, n, lead, evidence, evidence >= ln(20) AS stops FROM e
+      QUALIFY row_number() OVER (PARTITION BY campaign_id ORDER BY evidence >= ln(20) DESC,
+                                 CASE WHEN evidence >= ln(20) THEN day END, day DESC) = 1)
+SELECT campaign_id, CASE WHEN stops THEN day END AS stop_day,
+       CASE WHEN stops AND lead > 0 THEN 'Variant A' WHEN stops THEN 'Variant B' ELSE 'No Significant Difference' END AS winner,
+       coalesce(n, 0) AS applications, coalesce(evidence, 0) AS log_evidence
+FROM campaigns LEFT JOIN p USING (campaign_id)
+"""
+
+MISSING_RESPONSES_SQL = """
+SELECT posting_id, job_id, created_at, created_at + INTERVAL 90 DAY AS due_at FROM postings p
+WHERE method = 'API' AND created_at + INTERVAL 90 DAY < (SELECT max(received_at) FROM responses)
+  AND NOT EXISTS (FROM responses r WHERE r.posting_id = p.posting_id
+                  AND r.received_at BETWEEN p.created_at AND p.created_at + INTERVAL 90 DAY)
+"""

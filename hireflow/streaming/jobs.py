@@ -208,3 +208,47 @@ def failure_alert_rows(daily: DataFrame, recipient: str | None) -> DataFrame:
         F.lit(recipient).alias("recipient"), "day", "failed",
         F.concat(F.lit("Failed jobs on "), F.col("day").cast("string"), F.lit(": "),
                  F.col("failed").cast("string")).alias("message"))
+
+
+# Postings without an answer -----------------------------------------------------------------
+
+def _sent_schema() -> StructType:
+    return StructType.fromDDL("posting_id string, job_id string, created_at timestamp_ntz")
+
+
+def _answer_schema() -> StructType:
+    return StructType.fromDDL("posting_id string, received_at timestamp_ntz")
+
+
+def watch_board_responses(spark: SparkSession, posting_stream: DataFrame, response_stream: DataFrame, store: str,
+                          available_now: bool = True) -> list:
+    """Gather API postings and the board's responses as they arrive, each with its own checkpoint.
+
+    A micro-batch writes only its own rows. Postings and responses meet when
+    ``missing_responses`` reads the store, so neither has to wait for the other
+    in memory and no row can come too late.
+    """
+    def gather(stream: DataFrame, table: str, layout: StructType):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if not done_attempt(spark, f"{store}/{table}", "rows", batch_id):
+                write_attempt(batch.select(*layout.fieldNames()).distinct(), f"{store}/{table}", "rows", batch_id, new_attempt())
+                compact(spark, f"{store}/{table}", "rows", layout, "rows", batch_id)
+
+        return _run(stream, handle, f"{store}/{table}/_checkpoint", available_now)
+
+    return [gather(posting_stream.where(F.col("method") == "API"), "sent", _sent_schema()),
+            gather(response_stream, "answers", _answer_schema())]
+
+
+def missing_responses(spark: SparkSession, store: str, limit: dt.timedelta) -> DataFrame:
+    """API postings without a response within ``limit`` of their creation: posting_id, job_id, created_at, due_at.
+
+    Only those due before the newest response are told; for later ones an answer may still be on its way.
+    """
+    sent = read_done(spark, f"{store}/sent", "rows", _sent_schema(), "rows").distinct().withColumn(
+        "due_at", (F.col("created_at") + F.lit(limit)).cast("timestamp_ntz"))
+    answers = read_done(spark, f"{store}/answers", "rows", _answer_schema(), "rows")
+    newest = answers.agg(F.max("received_at").alias("newest"))
+    due = sent.join(F.broadcast(newest), F.col("due_at") < F.col("newest")).drop("newest")
+    a = answers.withColumnRenamed("posting_id", "answered")
+    return due.join(a, (F.col("posting_id") == F.col("answered")) & F.col("received_at").between(F.col("created_at"), F.col("due_at")), "left_anti")

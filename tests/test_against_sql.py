@@ -7,7 +7,7 @@ from hireflow.plans import runs, runs_sql
 from tests.conftest import normal, rows_of
 
 TABLES = ("openings", "postings", "applicants", "campaigns", "commands", "opening_changes", "responses",
-          "currencies", "staff")
+          "currencies", "staff", "views")
 
 CASES = [
     (runs.load_table_open, runs_sql.LOAD_OPEN_OPENINGS_SQL),
@@ -59,6 +59,10 @@ CASES = [
     (runs.posting_retry_queue, runs_sql.POSTING_RETRY_QUEUE_SQL),
     (runs.closed_but_live, runs_sql.CLOSED_BUT_LIVE_SQL),
     (runs.source_variants, runs_sql.SOURCE_SPELLINGS_SQL),
+    (runs.time_to_accept_curve, runs_sql.TIME_TO_ACCEPT_SQL),
+    (runs.application_change_points, runs_sql.APPLICATION_CHANGE_POINTS_SQL),
+    (runs.sequential_ab_verdicts, runs_sql.SEQUENTIAL_AB_VERDICTS_SQL),
+    (runs.missing_board_responses, runs_sql.MISSING_RESPONSES_SQL),
 ]
 
 
