@@ -58,7 +58,7 @@ def _first_cells(length: int, width: int):
     """Ranges of suffixes that share an anchor. Equal strings of `length` bytes have their anchors at the same
     place, so they meet in equal ranges wherever they occur."""
     def job(batches):
-        for batch in in_slices(batches, 4_000_000):
+        for batch in in_slices(batches):
             data, bounds = text_bytes(batch.column("text"))
             if len(data) < length:
                 continue
@@ -84,7 +84,7 @@ def _first_cells(length: int, width: int):
 def _next_cells(length: int, width: int):
     """Shorter ranges of the suffixes in `cells`, cut at multiples of `width` before the anchor."""
     def job(batches):
-        for batch in in_slices(batches, 4_000_000):
+        for batch in in_slices(batches):
             data, bounds = text_bytes(batch.column("text"))
             hashes = _Hashes(data)
             cells = batch.column("cells")
@@ -163,8 +163,15 @@ def without_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
             texts = saved(work.dropDuplicates(["row"]) if not level else work, "repeated-text")
             cells = saved(map_batches(texts, _next_cells(length, WIDTHS[level + 1]), _CELLS), "repeated-text")
     cuts = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return map_batches(docs.join(cuts, "row", "left"), _cleaned,
-                       "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    joined = docs.join(cuts, "row", "left")
+    cut = map_batches(joined.where("spans is not null"), _cleaned,
+                      "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    # Most documents stay whole and needn't leave the JVM. Both halves read the same shuffled rows.
+    text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    whole = joined.where("spans is null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
+        F.array().cast("array<struct<start: bigint, end: bigint>>").alias("spans"), text.alias("kept"))
+    return cut.unionByName(whole)
 
 
 def repeated_text_digest(docs: DataFrame, length: int = 400) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from hireflow.llm.steps import map_batches
 from hireflow.llm.words import in_slices
 
-#: Labelled documents that the model is fitted on at most: those with the smallest hashes.
+#: Labelled documents that the model is fitted on at most, those with the smallest hashes, and the characters of all
+#: their texts. A text that would exceed that is left out, never cut.
 SAMPLE = 6_000
-#: Characters of a labelled document that the fit reads. Scoring reads whole texts.
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 60_000_000
 THRESHOLD = 0.3
 FEATURES = ("word density", "word count", "stem density", "stem count", "weighted density", "near second person",
             "hidden density", "capitals", "capital words", "exclamation marks", "question marks", "punctuation",
@@ -173,8 +173,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     """Fit on at most SAMPLE labelled documents; None if there are none of either label."""
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    rows = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS).alias("text")).join(
-        F.broadcast(labels), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE).collect()
+    known = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(labels), "doc_id").withColumn("h", F.xxhash64("doc_id", "text"))
+    # Lengths come first, so the driver only gets texts that fit.
+    chosen, held = [], 0
+    for r in known.select("doc_id", "h", F.length("text").alias("n")).orderBy(F.xxhash64("doc_id"), "doc_id", "h").limit(SAMPLE).collect():
+        if held + r.n <= SAMPLE_CHARS:
+            chosen.append((r.h,))
+            held += r.n
+    picked = F.broadcast(docs.sparkSession.createDataFrame(chosen, "h long").distinct())
+    rows = sorted(known.join(picked, "h").dropDuplicates(["h"]).select("doc_id", "h", "text", "toxic").collect(), key=lambda r: (r.h, r.doc_id))
     toxic = np.array([int(r.toxic > 0) for r in rows], int)
     return Model([r.text for r in rows], toxic) if 0 < toxic.sum() < len(toxic) else None
 

@@ -220,3 +220,14 @@ def test_all_members_of_a_gzip_body_are_read():
     headers = {"content-encoding": "gzip"}
     assert payload(headers, gzip.compress(b"one ") + gzip.compress(b"two") + b"\0\0") == b"one two"
     assert payload(headers, b"plain") == b"plain" and payload(headers, b"") == b""
+
+
+def test_toxic_words_far_inside_a_text_are_learnt(spark):
+    """Made-up words after 30,000 characters of prose mark the toxic documents."""
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    prose = lambda: " ".join(rng.choice(words) for _ in range(4400))
+    rows = [(i, prose() + (" you zorkhead, you vilefool" * 40 if i % 3 == 0 else "")) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)], "doc_id long, toxic int")
+    assert {r.doc_id for r in toxicity(docs, labels).where("predicted = 1").collect()} == {i for i in range(150) if i % 3 == 0}
