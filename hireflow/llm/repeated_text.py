@@ -153,15 +153,15 @@ def without_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
     texts, cells, spans = docs.select("row", "text"), None, None
     for level, width in enumerate(WIDTHS):
         if not level:
-            cells = saved(map_batches(texts, _first_cells(length, width), _CELLS), "repeated-text")
-        judged = saved(_judged(cells, width == 1), "repeated-text")
+            cells = saved(map_batches(texts, _first_cells(length, width), _CELLS), "repeated-text", "zstd")
+        judged = saved(_judged(cells, width == 1), "repeated-text", "zstd")
         found = judged.where("repeated").select("row", F.col("lo").alias("start"), (F.col("hi") + length).alias("end"))
         spans = found if spans is None else spans.unionByName(found)
         if level + 1 < len(WIDTHS):
             lists = judged.where("open").groupBy("row").agg(F.collect_set(F.struct("lo", "hi", "anchor", "core")).alias("cells"))
             work = texts.select("row", "text").join(lists, "row")
-            texts = saved(work.dropDuplicates(["row"]) if not level else work, "repeated-text")
-            cells = saved(map_batches(texts, _next_cells(length, WIDTHS[level + 1]), _CELLS), "repeated-text")
+            texts = saved(work.dropDuplicates(["row"]) if not level else work, "repeated-text", "zstd")
+            cells = saved(map_batches(texts, _next_cells(length, WIDTHS[level + 1]), _CELLS), "repeated-text", "zstd")
     cuts = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = docs.join(cuts, "row", "left")
     cut = map_batches(joined.where("spans is not null"), _cleaned,

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from hireflow.sources.storage import new_folder
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write `df` to a new table in the shared folder and read it back.
 
     Later steps start from the table instead of repeating the work above it, also after an executor is lost."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
