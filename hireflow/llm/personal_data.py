@@ -31,19 +31,18 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20\-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9\-]+[0-9]",
 }
-#: The surroundings of a value reach over so many words of three letters and more on each side, and all terms between.
-REACH = 6
-#: Characters on each side of a value in which its surroundings begin and end.
-_WINDOW = 100
+#: The surroundings of a value are so many terms on each side, however long they are. Other values count as terms.
+REACH = 8
 #: A word that stands beside a value in so many different texts is judged by that value alone. With fewer, it also
 #: has to stand beside some value of the same kind in this share of its documents.
 LEAST_TEXTS, LEAST_BESIDE = 4, 0.5
 #: Shares of a value's information content from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
-_SPACE = r"[\x20\x09-\x0D]"
 #: Names, words and numbers, also joined by underscores as in user names.
 _WORD = r"[\p{L}\p{M}\p{N}]++(?:_++[\p{L}\p{M}\p{N}]++)*+"
+#: Stand around the name of a value in a text whose values are replaced. Both are characters without a meaning.
+_OPEN, _CLOSE = "\ue000", "\ue001"
 
 
 def _bind(value: Column, use) -> Column:
@@ -72,20 +71,30 @@ def _valid(kind: str, match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
 
-def _spans(text: Column, pattern: str) -> Column:
-    """Where the pattern matches: an array of start, end (in characters) and value, left to right.
+def _running(numbers: Column, add=lambda a, b: a + b) -> Column:
+    """Running totals of an array, each element included.
+
+    Every pass adds to each element the one that is 1, 2, 4 ... places before it, so very long arrays take few
+    passes. Appending totals one by one would copy the array for each."""
+    total = lambda all_numbers: F.aggregate(
+        F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(all_numbers)), all_numbers,
+        lambda sums, step: F.transform(sums, lambda x, i: F.coalesce(add(x, F.get(sums, i - step)), x)))
+    return _bind(numbers, total)
 
-    What lies between matches and the matches themselves alternate, so running lengths give the places. The
-    running total is kept as the last element's end, and only texts with a match pay for it."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    kind = "array<struct<start:int,end:int,value:string>>"
-    step = lambda done, x: _bind(F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(x["gap"]), lambda at: F.concat(
-        done, F.array(F.struct(at.alias("start"), (at + F.length(x["value"])).alias("end"), x["value"].alias("value")))))
-    places = _bind(matches, lambda m: F.aggregate(
-        F.zip_with(F.slice(gaps, 1, F.size(m)), m, lambda g, v: F.struct(g.alias("gap"), v.alias("value"))),
-        F.array().cast(kind), step))
-    return F.when(text.rlike(pattern), places).otherwise(F.array().cast(kind))
+
+def _parts(text: Column, pattern: str) -> Column:
+    """The text cut after each match of the pattern: an array of gap and value. Behind the last match, value is null."""
+    return F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda g, v: F.struct(
+        g.alias("gap"), v.alias("value")))
+
+
+def _spans(text: Column, pattern: str) -> Column:
+    """Where the pattern matches: an array of start, end (in characters) and value, left to right."""
+    ends = lambda parts: _running(F.transform(parts, lambda x: F.length(x["gap"]) + F.length(x["value"])))
+    places = lambda parts: F.zip_with(parts, ends(parts), lambda x, end: F.struct(
+        (end - F.length(x["value"])).alias("start"), end.alias("end"), x["value"].alias("value")))
+    found = _bind(F.filter(_parts(text, pattern), lambda x: x["value"].isNotNull()), places)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def _valid_spans(kind: str) -> Column:
@@ -107,54 +116,67 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower)
 
 
-def _outside_values() -> Column:
-    """The text with spaces in place of the values of KINDS, so that all places stay."""
-    step = lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(s["end"].alias("at"), F.concat(
-        done["out"], F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))),
-        F.repeat(F.lit(" "), s["end"] - F.greatest(s["start"], done["at"]))).alias("out")))
-    blanked = F.aggregate(F.sort_array(F.concat(*KINDS)), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                          lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return F.when(F.greatest(*[F.size(k) for k in KINDS]) > 0, blanked).otherwise(F.col("text"))
+def _replaced(fill) -> Column:
+    """The column text with `fill(kind, value)` in place of its values.
+
+    Kinds are replaced one after another, the longer ones first: what lies inside an address is no number any more."""
+    def replace(kind: str):
+        new = lambda v: F.when(_valid(kind, v), fill(kind, v)).otherwise(v)
+        return lambda text: F.when(F.size(kind) > 0, F.array_join(F.transform(_parts(text, PATTERNS[kind]), lambda x: F.concat(
+            x["gap"], F.coalesce(new(x["value"]), F.lit("")))), "")).otherwise(text)
+
+    text = F.col("text")
+    for kind in ("email", "ip", "phone", "card"):
+        text = _bind(text, replace(kind))
+    return text
+
+
+def _blanked() -> Column:
+    """The text with spaces in place of its values, so that all places stay."""
+    return _replaced(lambda kind, value: F.repeat(F.lit(" "), F.length(value)))
+
+
+def _named(kind: str, value: Column) -> Column:
+    """A term that stands for a value: its kind and a hash in letters, so that no pattern finds anything in it."""
+    name = F.translate(F.lower(F.hex(F.xxhash64(F.lower(value)))), "0123456789", "ghijklmnop")
+    return F.concat(F.lit(f" {_OPEN}{kind}:"), name, F.lit(f"{_CLOSE} "))
+
 
+def _surroundings() -> Column:
+    """What stands side by side in the column text: an array of different keys.
 
-def _near(text: Column, span: Column) -> Column:
-    """The different terms around a value. A window that is full may cut its outermost term, which is left out."""
-    whole = lambda window, cut: F.when(F.length(window) > _WINDOW, F.regexp_replace(window, cut, "")).otherwise(window)
-    before = F.substring(text, F.greatest(span["start"] - _WINDOW, F.lit(1)), F.least(span["start"], F.lit(_WINDOW + 1)))
-    after = F.substring(text, span["end"] + 1, F.lit(_WINDOW + 1))
-    reached = lambda words: _bind(words, lambda all_words: F.filter(all_words, lambda _, i: F.size(
-        F.filter(F.slice(all_words, 1, i), lambda w: w.rlike(r"[\p{L}\p{M}]{3}"))) < REACH))
-    return F.array_distinct(F.concat(reached(F.reverse(_words(whole(before, f"^{_WORD}")))), reached(_words(whole(after, f"{_WORD}$")))))
+    "kind:name" is a value, "kind:name word" a value with a term around it, and "kind word" a term around any value of
+    that kind."""
+    text = _replaced(_named)
+    terms = F.transform(F.regexp_extract_all(text, F.lit(f"{_OPEN}[a-z]++:[a-z]++{_CLOSE}|{_WORD}"), F.lit(0)), F.lower)
+    is_value = lambda term: F.startswith(term, F.lit(_OPEN))
+    beside = F.array(*[F.lit(k) for k in range(-REACH, REACH + 1) if k])
 
+    def keys(all_terms: Column) -> Column:
+        around = lambda i: F.filter(F.transform(beside, lambda k: F.get(all_terms, i + k)), lambda w: ~is_value(w))
+        of_value = lambda term, words: _bind(F.translate(term, _OPEN + _CLOSE, ""), lambda v: F.concat(
+            F.array(v), F.transform(words, lambda w: F.concat_ws(" ", v, w)),
+            F.transform(words, lambda w: F.concat_ws(" ", F.substring_index(v, ":", 1), w))))
+        return F.flatten(F.transform(all_terms, lambda term, i: F.when(is_value(term), of_value(term, around(i))).otherwise(
+            F.array().cast("array<string>"))))
 
-def _marked(text: Column) -> Column:
-    """Places and actions of the words in `text` that the map `told` holds. Only these are gathered: texts are long."""
-    kind = "array<struct<start:int,end:int,value:string,action:string>>"
-    mark = lambda at, word, share: F.array(F.struct(at.alias("start"), (at + F.length(word)).alias("end"), word.alias("value"), F.when(
-        share >= REMOVE, "remove").otherwise("generalise").alias("action")))
-    step = lambda done, x: _bind(F.struct((done["at"] + F.length(x["gap"])).alias("at"), F.try_element_at("told", F.lower(x["word"])).alias("share")), lambda b: F.struct(
-        (b["at"] + F.length(x["word"])).alias("at"),
-        F.when(b["share"].isNotNull(), F.concat(done["out"], mark(b["at"], x["word"], b["share"]))).otherwise(done["out"]).alias("out")))
-    words = F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
-    both = _bind(words, lambda w: F.zip_with(F.slice(F.split(text, _WORD, -1), 1, F.size(w)), w, lambda g, v: F.struct(g.alias("gap"), v.alias("word"))))
-    return F.aggregate(both, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out")), step, lambda done: done["out"])
+    return F.array_distinct(_bind(terms, keys))
 
 
 def revealing_words(held: DataFrame, documents: DataFrame) -> DataFrame:
     """Words that give a value away: value, word and share (of the value's information content).
 
-    `held` has a row per document with values: text_hash and pairs, an array of kind, value and word for the words
-    around each value, and one without word for the value itself. `documents` gives all texts. With N documents, n(v) of them with the value, n(w) with the
-    word and n(v, w) with both side by side, the share is log(N n(v, w) / (n(v) n(w))) / log(N / n(v)).
+    `held` has a row per document with values: text_hash and keys, what stands side by side in it. `documents` gives
+    all texts. With N documents, n(v) of them with the value, n(w) with the word and n(v, w) with both side by side, the
+    share is log(N n(v, w) / (n(v) n(w))) / log(N / n(v)).
 
     Most values stand in one text only, where chance can put any rare word beside them. What the word does
     elsewhere tells them apart: see LEAST_BESIDE. All are grouped counts over the whole corpus."""
-    # Counted at once: a value with a word, a value alone (no word), and a kind with a word (no value).
-    of_kind = F.transform(F.filter("pairs", lambda x: x["word"].isNotNull()), lambda x: F.struct(
-        x["kind"].alias("kind"), F.lit(None).cast("string").alias("value"), x["word"].alias("word")))
-    keys = F.array_distinct(F.concat("pairs", of_kind))
-    counts = saved(held.select("text_hash", F.explode(keys).alias("key")).groupBy("key.kind", "key.value", "key.word").agg(
-        F.count("*").alias("n"), F.count_distinct("text_hash").alias("n_texts")), "personal-data")
+    head, word = F.substring_index("key", " ", 1), F.when(F.instr("key", " ") > 0, F.substring_index("key", " ", -1))
+    is_value = F.instr(head, ":") > 0
+    counts = saved(held.select("text_hash", F.explode("keys").alias("key")).groupBy("key").agg(
+        F.count("*").alias("n"), F.count_distinct("text_hash").alias("n_texts")).select(
+        F.substring_index(head, ":", 1).alias("kind"), F.when(is_value, head).alias("value"), word.alias("word"), "n", "n_texts"), "personal-data")
     both = counts.where("value is not null and word is not null").withColumnRenamed("n", "n_both")
     values = counts.where("word is null").select("value", F.col("n").alias("n_value"))
     beside = counts.where("value is null").select("kind", "word", F.col("n").alias("n_beside"))
@@ -178,36 +200,46 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = saved(find_values(docs), "personal-data")
     no_words = F.array().cast("array<struct<start:int,end:int,value:string,action:string>>")
     holds = F.greatest(*[F.size(k) for k in KINDS]) > 0
-    pairs = lambda kind: F.flatten(F.transform(kind, lambda s: _bind(F.concat(F.lit(f"{kind}:"), F.lower(s["value"])), lambda v: F.transform(
-        F.concat(F.array(F.lit(None).cast("string")), _near(F.col("outside"), s)), lambda w: F.struct(F.lit(kind).alias("kind"), v.alias("value"), w.alias("word"))))))
-    held = saved(found.where(holds).withColumn("outside", _outside_values()).select(F.xxhash64("text").alias("text_hash"), F.array_distinct(
-        F.concat(*[pairs(k) for k in KINDS])).alias("pairs")), "personal-data")
-    telling = revealing_words(held, found.select(_outside_values().alias("text")))
+    with_values = found.where(holds).withColumn("text_hash", F.xxhash64("text"))
+    held = saved(with_values.select("text_hash", _surroundings().alias("keys")), "personal-data")
+    telling = revealing_words(held, found.select(_blanked().alias("text")))
+    pairs = held.select("text_hash", F.explode("keys").alias("key")).where("key like '%:% %'").select(
+        "text_hash", F.substring_index("key", " ", 1).alias("value"), F.substring_index("key", " ", -1).alias("word"))
+    told = saved(pairs.join(telling, ["value", "word"]).groupBy("text_hash", "word").agg(F.max("share").alias("share")), "personal-data")
     # Copies of a text have the same words, so they are looked up once.
-    told = saved(held.select("text_hash", F.explode("pairs").alias("pair")).select("text_hash", "pair.value", "pair.word").distinct().join(
-        telling, ["value", "word"]).groupBy("text_hash", "word").agg(F.max("share").alias("share")).groupBy("text_hash").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("told")), "personal-data")
-    words = F.when(F.col("told").isNotNull(), _bind(_outside_values(), _marked)).otherwise(no_words)
-    with_values = found.where(holds).withColumn("text_hash", F.xxhash64("text")).join(told, "text_hash", "left")
-    return with_values.select("doc_id", "text", *KINDS, words.alias("words")).unionByName(
+    texts = with_values.join(told.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    words = texts.select("text_hash", F.explode(_bind(_blanked(), lambda text: _spans(text, _WORD))).alias("at")).select(
+        "text_hash", "at.*", F.lower("at.value").alias("word")).join(told, ["text_hash", "word"])
+    action = F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise").alias("action")
+    words = words.groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end", "value", action))).alias("words"))
+    return with_values.join(words, "text_hash", "left").select(
+        "doc_id", "text", *KINDS, F.coalesce("words", no_words).alias("words")).unionByName(
         found.where(~holds).select("doc_id", "text", *KINDS, no_words.alias("words")))
 
 
 def sanitised(found: DataFrame) -> DataFrame:
     """The texts of `personal_data` without what it found: doc_id and text.
 
-    A value becomes its kind in angle brackets, a generalised word <word>, and a removed one goes. Where
-    findings overlap, the one that begins first counts, then the longer one."""
+    A value becomes its kind in angle brackets, a generalised word <word>, and a removed one goes. Findings that
+    overlap are replaced together, by the label of the one that begins first, then of the longer one."""
     tag = lambda column, label: F.transform(column, lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("minus_end"), label(s).alias("label")))
-    kind = lambda k: tag(k, lambda s: F.lit(f"<{k}>"))
+    kind = lambda k: lambda s: F.lit(f"<{k}>")
     word = tag("words", lambda s: F.when(s["action"] == "remove", "").otherwise("<word>"))
-    spans = F.sort_array(F.concat(*[kind(k) for k in KINDS], word))
-    step = lambda done, s: F.when(s["start"] < done["at"], done).otherwise(F.struct(
-        (-s["minus_end"]).alias("at"), F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]), s["label"]).alias("out")))
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return found.select("doc_id", clean.alias("text"))
+    spans = F.sort_array(F.concat(*[tag(k, kind(k)) for k in KINDS], word))
+    # Four bytes a character: a piece is found without reading what lies before it. Each begins with a byte order
+    # mark, which decoding takes away.
+    piece = lambda wide, start, size: F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * size)), "UTF-32")
+
+    def joined(found_spans: Column, wide: Column) -> Column:
+        done = _running(F.transform(found_spans, lambda s: -s["minus_end"]), F.greatest)
+        return _bind(done, lambda ends: F.concat(F.array_join(F.transform(found_spans, lambda s, i: _bind(
+            F.coalesce(F.get(ends, i - 1), F.lit(0)), lambda at: F.when((i == 0) | (s["start"] >= at), F.concat(
+                piece(wide, at, s["start"] - at), s["label"])).otherwise(""))), ""), _bind(
+            F.element_at(ends, -1), lambda at: piece(wide, at, F.length("text") - at))))
+
+    clean = _bind(spans, lambda s: _bind(F.encode("text", "UTF-32"), lambda wide: joined(s, wide)))
+    return found.select("doc_id", F.when(F.greatest(*[F.size(k) for k in (*KINDS, "words")]) > 0, clean).otherwise(F.col("text")).alias("text"))
 
 
 def personal_data_digest(docs: DataFrame) -> DataFrame:

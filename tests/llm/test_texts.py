@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -231,3 +232,14 @@ def test_toxic_words_far_inside_a_text_are_learnt(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)], "doc_id long, toxic int")
     assert {r.doc_id for r in toxicity(docs, labels).where("predicted = 1").collect()} == {i for i in range(150) if i % 3 == 0}
+
+
+def test_a_text_of_very_many_addresses_takes_seconds(spark):
+    # Made-up addresses.
+    text = " ".join(f"n{i} é n{i}@x.test" for i in range(30_000))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "﻿nobody﻿")], DOCS)
+    started = time.monotonic()
+    found = personal_data(docs)
+    got = {r.doc_id: r.text for r in sanitised(found).collect()}
+    assert time.monotonic() - started < 60
+    assert got == {1: " ".join(["  <email>"] * 30_000), 2: "﻿nobody﻿"}, "every other word stands beside these addresses only"
