@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import Period, ReportScope, Settings
-from hireflow.operators import bulk, candidates, experiments, health, ingest, reports, snapshots, syndication, trends
+from hireflow.operators import bulk, candidates, drivers, experiments, health, ingest, reports, snapshots, syndication, trends
 from hireflow.plans import bulk as bulk_plan
 from hireflow.plans import experiments as ab_plan
 from hireflow.plans import feed as feed_plan
@@ -629,3 +629,9 @@ def missing_board_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     store = new_folder(spark, "missing_board_responses")
     streams.watch_board_responses(spark, _stream(spark, base_dir, "postings"), _stream(spark, base_dir, "responses"), store)
     return streams.missing_responses(spark, store, RESPONSE_LIMIT)
+
+
+def application_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    observed = drivers.opening_features(_t(spark, base_dir, "openings"), _t(spark, base_dir, "applicants"), _t(spark, base_dir, "views"))
+    path = write_snapshot(observed, new_folder(spark, "application_drivers"), "observed")
+    return drivers.application_drivers(spark.read.parquet(path))
