@@ -1,10 +1,12 @@
-"""Candidates as people: one profile from all applications of an e-mail address."""
+"""Candidates as people: profiles of e-mail addresses, and the same person under several addresses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireflow.functions.columns import blank_to_null
+from hireflow.operators.components import components
 from hireflow.operators.reports import candidate_key
 
 _LATEST = ("applicant_name", "phone", "resume_path")
@@ -37,3 +39,29 @@ def candidate_profiles(applicants: DataFrame, openings: DataFrame) -> DataFrame:
             F.max("last_at").alias("last_applied_at"), F.max("accepted").alias("accepted"))
         .withColumnRenamed("address", "email")
     )
+
+
+def candidate_matches(applicants: DataFrame) -> DataFrame:
+    """Which applications come from the same person: applicant_id, person_id, applications and addresses.
+
+    Two applications match if they share the e-mail address, the profile page, or
+    both phone number and name. Addresses and names compare without surrounding
+    spaces and case, phone numbers by their digits; what is missing or blank matches
+    nothing. Matches carry over. person_id is the person's smallest applicant_id.
+
+    Everyone who shares a feature is linked to the smallest of them, so a feature
+    that very many share gives one link each and no pairs.
+    """
+    feature = lambda kind, value, name: F.struct(F.lit(kind).alias("kind"), value.alias("value"), name.alias("name"))
+    features = F.array(
+        feature("email", candidate_key(F.col("email")), F.lit("")),
+        feature("profile", blank_to_null(F.col("profile_url")), F.lit("")),
+        feature("phone", blank_to_null(F.regexp_replace("phone", "[^0-9]", "")), candidate_key(F.col("applicant_name"))))
+    shared = applicants.select("applicant_id", F.inline(features)).where("value is not null and name is not null")
+    first = shared.groupBy("kind", "value", "name").agg(F.min("applicant_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = shared.join(first, ["kind", "value", "name"]).select(F.col("applicant_id").alias("a"), F.col("first").alias("b"))
+    found = applicants.select("applicant_id", candidate_key(F.col("email")).alias("address")).join(
+        components(links), F.col("applicant_id") == F.col("node"), "left").select(
+        "applicant_id", "address", F.coalesce("component", "applicant_id").alias("person_id"))
+    people = found.groupBy("person_id").agg(F.count("*").alias("applications"), F.count_distinct("address").alias("addresses"))
+    return found.join(people, "person_id").select("applicant_id", "person_id", "applications", "addresses")

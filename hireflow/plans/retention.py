@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.config import ts_lit
-from hireflow.functions.columns import blank_to_null
+from hireflow.operators.reports import candidate_key
 from hireflow.sources.payloads import decode_applications
 from hireflow.sources.storage import write_snapshot, write_snapshots
 
@@ -35,11 +35,6 @@ def anonymize_applicants(spark: SparkSession, applicants: DataFrame, envelopes:
     return written.select("applicant_id", old.alias("anonymized"), *[c for c in written.columns if c != "applicant_id"])
 
 
-def _address(email: Column) -> Column:
-    """An email address as people compare them; NULL for a blank one."""
-    return blank_to_null(F.lower(F.trim(email)))
-
-
 def records_of_people(people: DataFrame, applicants: DataFrame, deliveries: DataFrame, resume_files: DataFrame) -> DataFrame:
     """Every stored record about the given people: email, table_name and record_id, each once.
 
@@ -49,7 +44,7 @@ def records_of_people(people: DataFrame, applicants: DataFrame, deliveries: Data
     """
     record = lambda rows, table, key: rows.select("person", F.lit(table).alias("table_name"), F.col(key).alias("record_id"))
     wanted = people.select(F.col("email").alias("person"))
-    theirs = lambda rows: rows.withColumn("person", _address(F.col("email"))).join(wanted, "person")
+    theirs = lambda rows: rows.withColumn("person", candidate_key(F.col("email"))).join(wanted, "person")
     applied, sent = theirs(applicants.select("applicant_id", "email", "resume_path")), theirs(deliveries)
     files = resume_files.select("path", "resume_url")
     by_path = applied.join(files, applied.resume_path == files.path)
@@ -70,15 +65,15 @@ def erase_candidates(spark: SparkSession, people: DataFrame, applicants: DataFra
     are. Deliveries are erased whatever their signature; bodies that hold no
     application stay. Running again on what was written finds nothing.
     """
-    people = people.select(_address(F.col("email")).alias("email")).where("email is not null").distinct()
+    people = people.select(candidate_key(F.col("email")).alias("email")).where("email is not null").distinct()
     # Ids of deliveries can repeat with other bodies, so a delivery is known by both. Bodies are parsed once.
     log = envelopes.withColumn("body_hash", F.sha2("body", 256))
     decoded = decode_applications(log).select("envelope_id", "body_hash", "email", "resume_url")
-    sent = decoded.withColumn("address", _address(F.col("email"))).join(people.select(F.col("email").alias("address")), "address", "left_semi")
+    sent = decoded.withColumn("address", candidate_key(F.col("email"))).join(people.select(F.col("email").alias("address")), "address", "left_semi")
     sent = spark.read.parquet(write_snapshot(sent.drop("address"), folder, "deliveries"))
     found = spark.read.parquet(write_snapshot(records_of_people(people, applicants, sent, resume_files), folder, "erased"))
 
-    marked = applicants.withColumn("address", _address(F.col("email"))).join(
+    marked = applicants.withColumn("address", candidate_key(F.col("email"))).join(
         people.select(F.col("email").alias("address"), F.lit(True).alias("erased")), "address", "left")
     kept = F.col("erased").isNull()
     next_people = marked.select(*[F.when(kept, F.col(c)).alias(c) if c in PERSONAL_FIELDS else F.col(c) for c in applicants.columns])
