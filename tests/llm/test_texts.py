@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import itertools
+import math
 import random
 import re
 import time
@@ -14,7 +16,7 @@ from hireflow.llm.decontamination import benchmark_overlaps, without_benchmarks
 from hireflow.llm.personal_data import find_values, personal_data, personal_data_digest, sanitised
 from hireflow.llm.quality_rules import quality, text_counts, without_common_lines
 from hireflow.llm.toxicity import toxicity
-from hireflow.llm.url_filter import cut, judge_urls
+from hireflow.llm.url_filter import cut, judge_urls, split_names
 from hireflow.llm.warc_derivatives import build_record, derivatives, digest, page_text, payload, split_headers
 
 DOCS = "doc_id long, text string"
@@ -190,6 +192,56 @@ def test_run_together_names_are_split_and_blocked(spark):
     assert cut("gardennews", {(0, 6): 50, (6, 4): 40, (6, 3): 90}, 1000) == ["garden", "news"]
 
 
+def test_names_are_learnt_from_the_pages_behind_them(spark):
+    # Made-up pages: some about gambling, whose addresses hold no listed word.
+    rng = random.Random(3)
+    bad, good = ["lucky", "spin", "roulette", "wheel", "dice"], ["garden", "news", "recipe", "school", "train"]
+    prose = " ".join(bad + good + ["the", "and", "with"]) + " "
+    pages, hidden = [], {}
+    for i in range(120):
+        words, topic = (bad, "casino jackpot poker ") if i % 3 == 0 else (good, "")
+        host = "".join(rng.sample(words, 2))
+        text = None if i >= 90 else f"<p>{prose * 3}{topic * 2}</p>"
+        if text is None:
+            hidden[i] = "block" if topic else "allow"
+        pages.append((i, f"http://{host}.test/{rng.choice(words)}/{i}", text))
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), {}).collect()}
+    assert {i: got[i] for i in hidden} == hidden
+
+
+def test_long_urls_and_long_words_are_split_whole(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    names = ["the" + long + "news", "thedonaudampfschifffahrtx", "ab" * 50_000]
+    texts = spark.createDataFrame([(f"the news {long} " * 9,)], "text string")
+    got = {r.name: r.words for r in split_names(spark.createDataFrame([(n,) for n in names], "name string"), texts).collect()}
+    assert got[names[0]] == ["the", long, "news"]
+    assert got[names[1]][0] == "the" and got[names[2]] == [names[2]]
+    urls = ["http://x.test/" + "a/" * 50_000, "http://x.test/" + "thenews" * 15_000, "http://x.test/a", "http://x.test/a"]
+    rows = [(i, u, "the news", "clash") for i, u in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, id string")
+    assert [r.verdict for r in judge_urls(pages, {}).collect()] == ["allow"] * 4
+    assert judge_urls(pages.limit(0), {}).count() == 0
+
+
+def test_cut_finds_the_likeliest_of_all_ways():
+    rng = random.Random(9)
+    for _ in range(200):
+        name = "".join(rng.choice("ab") for _ in range(rng.randint(1, 9)))
+        counts = {(s, n): rng.randint(0, 50) for s in range(len(name)) for n in range(1, len(name) - s + 1) if rng.random() < 0.4}
+
+        def odds(words):
+            out, at = 0.0, 0
+            for word in words:
+                n = counts.get((at, len(word)))
+                out += max(-2.5 * len(word), -math.inf if n is None else math.log(max(n, 3))) - math.log(110)
+                at += len(word)
+            return out
+
+        ways = [[name[a:b] for a, b in itertools.pairwise([0, *places, len(name)])]
+                for k in range(len(name)) for places in itertools.combinations(range(1, len(name)), k)]
+        assert math.isclose(odds(cut(name, counts, 100)), max(map(odds, ways)))
+
+
 def test_derivatives_lead_back_to_their_response(spark):
     page = "<html><head><title>A &amp; B</title></head><body><h1>Head</h1><script>x()</script><p>One<b>two</b>\n three</p></body></html>".encode()
     packed = gzip.compress(page)
