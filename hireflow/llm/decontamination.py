@@ -7,6 +7,7 @@ up with a place in a document, and the words around it are then compared one by
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,9 @@ from hireflow.llm.words import Words, in_slices, mix
 
 #: 1: the word must be equal; 0: it may differ.
 MASKS = ("1110101", "1011011", "11111")
+#: Further masks for items of up to SHORT_ITEM words, in which a replaced word leaves no room for the others.
+SHORT_MASKS = ("111", "11011")
+SHORT_ITEM = 10
 #: Words that an overlap needs, or the whole item where it is shorter, and the share of them that is equal.
 LEAST_WORDS = 13
 LEAST_EQUAL = 0.8
@@ -28,6 +32,8 @@ SHORTEST_ITEM = 5
 BLOCK_BYTES = 16_000_000
 
 _FILTER_BITS = 24
+#: Pairs of places with equal seeds that are compared at a time.
+_PAIRS = 1_000_000
 
 
 def _seeds(words: np.ndarray, bounds: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -50,13 +56,22 @@ class _Items:
     def __init__(self, ids: list, texts: list[str]):
         words = Words(pa.array(texts, pa.string()))
         self.ids, self.words, self.bounds = ids, words.hashes, words.bounds
-        self.seeds = []
-        for mask in MASKS:
+        self.seeds, places, n_places = [], [], 0
+        for mask in MASKS + SHORT_MASKS:
             at, hashes = _seeds(self.words, self.bounds, mask)
+            if mask in SHORT_MASKS:
+                item = np.searchsorted(self.bounds, at, "right") - 1
+                short = self.bounds[item + 1] - self.bounds[item] <= SHORT_ITEM
+                at, hashes = at[short], hashes[short]
+            if not len(at):
+                continue
             order = np.argsort(hashes, kind="stable")
             known = np.zeros(1 << _FILTER_BITS, bool)
             known[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-            self.seeds.append((mask, hashes[order], at[order], known))
+            self.seeds.append((mask, hashes[order], n_places, known))
+            places.append(at[order])
+            n_places += len(at)
+        self.places = np.concatenate(places) if places else np.zeros(0, np.int64)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
@@ -83,25 +98,35 @@ def _best_stretch(equal: np.ndarray) -> tuple[int, int]:
     return int(begins[best]), int(ends[last[best]])
 
 
+def _lined_up(words: Words, items: _Items) -> Iterator[np.ndarray]:
+    """Where seeds line up documents with items: rows of document, item and distance, in bounded portions.
+
+    A phrase that many items share, standing often in a document, gives far more pairs than either has words."""
+    hits = [np.zeros((0, 3), np.int64)]
+    for mask, hashes, offset, known in items.seeds:
+        here, seen = _seeds(words.hashes, words.bounds, mask)
+        maybe = known[seen >> np.uint64(64 - _FILTER_BITS)]
+        here, seen = here[maybe], seen[maybe]
+        first, last = np.searchsorted(hashes, seen, "left"), np.searchsorted(hashes, seen, "right")
+        hits.append(np.stack([here, first + offset, last - first], axis=1)[last > first])
+    hits = np.concatenate(hits)
+    hits = hits[np.argsort(hits[:, 0], kind="stable")]
+    for portion in np.split(hits, np.flatnonzero(np.diff(np.cumsum(hits[:, 2]) // _PAIRS)) + 1):
+        here, first, many = portion.T
+        there = items.places[np.repeat(first, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]
+        here = np.repeat(here, many)
+        doc = np.searchsorted(words.bounds, here, "right") - 1
+        item = np.searchsorted(items.bounds, there, "right") - 1
+        yield np.unique(np.stack([doc, item, here - there], axis=1), axis=0)
+
+
 def _search(block):
     def job(batches):
         items = _Items(*block.value)
         for batch in in_slices(batches):
             words = Words(batch.column("text"))
-            places = []
-            for mask, hashes, at, known in items.seeds:
-                here, seen = _seeds(words.hashes, words.bounds, mask)
-                maybe = known[seen >> np.uint64(64 - _FILTER_BITS)]
-                here, seen = here[maybe], seen[maybe]
-                first, last = np.searchsorted(hashes, seen, "left"), np.searchsorted(hashes, seen, "right")
-                many = last - first
-                there = at[np.repeat(first, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]
-                here = np.repeat(here, many)
-                doc = np.searchsorted(words.bounds, here, "right") - 1
-                item = np.searchsorted(items.bounds, there, "right") - 1
-                places.append(np.stack([doc, item, here - there], axis=1))
             found: dict[tuple[int, int], tuple[int, int, int]] = {}
-            for doc, item, shift in np.unique(np.concatenate(places), axis=0):
+            for doc, item, shift in itertools.chain.from_iterable(_lined_up(words, items)):
                 a, b = items.bounds[item], items.bounds[item + 1]
                 lo, hi = max(a, words.bounds[doc] - shift), min(b, words.bounds[doc + 1] - shift)
                 equal = items.words[lo:hi] == words.hashes[lo + shift:hi + shift]

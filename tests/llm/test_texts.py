@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hireflow.llm import decontamination
 from hireflow.llm.decontamination import benchmark_overlaps, without_benchmarks
 from hireflow.llm.personal_data import find_values, personal_data, personal_data_digest, sanitised
 from hireflow.llm.quality_rules import quality, text_counts, without_common_lines
@@ -165,6 +166,26 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_any_fifth_of_the_inner_words_may_be_replaced(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_PAIRS", 50)
+    items, docs = [], []
+    for size in range(5, 17):
+        item = [f"w{size}x{k}" for k in range(size)]
+        items.append((size, " ".join(item)))
+        for places in itertools.chain.from_iterable(itertools.combinations(range(1, size - 1), k) for k in range(size // 5 + 1)):
+            docs.append((len(docs), size, "before it " + " ".join("other" if k in places else w for k, w in enumerate(item)) + " after it"))
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, size int, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found.collect()} == {(i, size, 2, size) for i, size, _ in docs}
+
+
+def test_phrases_that_items_and_documents_repeat(spark):
+    phrase = "which of the following is true "
+    items = [(i, phrase * 3 + f"about subject{i}") for i in range(300)]
+    docs = [(1, phrase * 400), (2, "which of the following is " + "another text " * 9), (1, phrase * 400)]
+    found = benchmark_overlaps(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert Counter(r.doc_id for r in found) == {1: 600} and {r.n_words for r in found} == {18}
+
+
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
