@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireflow.config import Period, StatusSets, ts_lit
@@ -185,3 +185,30 @@ def explain_missing_jobs(openings: DataFrame, postings: DataFrame, listed: DataF
               .otherwise("feed_outdated"))
     return missing.select("job_id", reason.alias("reason"), F.col("latest.posting_id").alias("posting_id"),
                           F.col("latest.status").alias("posting_status"), F.col("latest.error_message").alias("error_message"))
+
+
+def delivery_gaps(envelopes: DataFrame, longest: dt.timedelta) -> DataFrame:
+    """Silences of the webhook that lasted longer than ``longest``: last_before, first_after.
+
+    A gap of that length can't lie within one slot of the same length, so each
+    slot's first and last delivery are enough. The window over all slots has a
+    row per slot of the log's time span, however many deliveries there are.
+    """
+    slots = envelopes.groupBy(F.window("received_at", f"{int(longest.total_seconds())} seconds").alias("slot")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    following = F.lead("first").over(Window.orderBy("slot.start"))
+    gaps = slots.select(F.col("last").alias("last_before"), following.alias("first_after"))
+    return gaps.where(F.col("first_after") - F.col("last_before") > F.lit(longest))
+
+
+def delivery_repeats(envelopes: DataFrame) -> DataFrame:
+    """Per day of first receipt: envelopes, those received more than once, those sent again later, all deliveries.
+
+    Senders repeat what they got no answer for, so a day with many repeats
+    points at answers that were slow or lost.
+    """
+    once = envelopes.groupBy("envelope_id").agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    return once.groupBy(F.to_date("first").alias("day")).agg(
+        F.count(F.lit(1)).alias("envelopes"), F.count_if(F.col("n") > 1).alias("repeated"),
+        F.count_if(F.col("last") > F.col("first")).alias("sent_again"), F.sum("n").alias("deliveries"))

@@ -35,6 +35,7 @@ FEED_AS_OF = dt.datetime(2026, 6, 1)
 SYNC_AS_OF = dt.datetime(2026, 7, 1)
 RETENTION_DAYS = 90
 RESPONSE_LIMIT = dt.timedelta(days=90)
+LONGEST_SILENCE = dt.timedelta(minutes=30)
 SAMPLE_COMPANY = "Veltrax Freight"
 KNOWN_SOURCES = ("Campaign", "Employee Referral", "Walk In", "Website Listing")
 SETTINGS = Settings(
@@ -423,6 +424,14 @@ def daily_ingest_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingestion.daily_ingest_outcomes(_judged(spark, base_dir))
 
 
+def delivery_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.delivery_gaps(_t(spark, base_dir, "envelopes"), LONGEST_SILENCE)
+
+
+def delivery_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.delivery_repeats(_t(spark, base_dir, "envelopes"))
+
+
 # A/B tests ----------------------------------------------------------------------------------
 
 def validate_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:

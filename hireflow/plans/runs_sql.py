@@ -551,3 +551,16 @@ WHERE method = 'API' AND created_at + INTERVAL 90 DAY < (SELECT max(received_at)
   AND NOT EXISTS (FROM responses r WHERE r.posting_id = p.posting_id
                   AND r.received_at BETWEEN p.created_at AND p.created_at + INTERVAL 90 DAY)
 """
+
+DELIVERY_GAPS_SQL = """
+SELECT lag(received_at) OVER (ORDER BY received_at) AS last_before, received_at AS first_after FROM envelopes
+QUALIFY first_after - last_before > INTERVAL 30 MINUTE
+"""
+
+DELIVERY_REPEATS_SQL = """
+WITH e AS (SELECT envelope_id, min(received_at) AS first, count(*) AS n, count(DISTINCT received_at) AS times
+           FROM envelopes GROUP BY ALL)
+SELECT CAST(first AS DATE) AS day, count(*) AS envelopes, count(*) FILTER (n > 1) AS repeated,
+       count(*) FILTER (times > 1) AS sent_again, sum(n) AS deliveries
+FROM e GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from hireflow.plans import runs, runs_sql
 from tests.conftest import normal, rows_of
 
 TABLES = ("openings", "postings", "applicants", "campaigns", "commands", "opening_changes", "responses",
-          "currencies", "staff", "views")
+          "currencies", "staff", "views", "envelopes")
 
 CASES = [
     (runs.load_table_open, runs_sql.LOAD_OPEN_OPENINGS_SQL),
@@ -63,6 +63,8 @@ CASES = [
     (runs.application_change_points, runs_sql.APPLICATION_CHANGE_POINTS_SQL),
     (runs.sequential_ab_verdicts, runs_sql.SEQUENTIAL_AB_VERDICTS_SQL),
     (runs.missing_board_responses, runs_sql.MISSING_RESPONSES_SQL),
+    (runs.delivery_gaps, runs_sql.DELIVERY_GAPS_SQL),
+    (runs.delivery_repeats, runs_sql.DELIVERY_REPEATS_SQL),
 ]
 
 

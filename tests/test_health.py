@@ -51,3 +51,14 @@ def test_failure_summary_only_when_failures(spark):
     rows = health.failure_summary(health.failure_alerts(p, as_of), as_of).collect()
     assert [(r.failed, r.message) for r in rows] == [(1, "Failed jobs in last 24hrs: 1")]
     assert health.failure_summary(health.failure_alerts(p, dt.datetime(2024, 2, 1)), as_of).count() == 0
+
+
+def test_gaps_and_repeats_of_webhook_deliveries(spark):
+    times = ["10:00", "10:29", "10:59", "11:30", "11:30", "13:00", "13:01"]
+    rows = [{"envelope_id": e, "received_at": ts(f"2024-01-02 {t}")} for e, t in zip("abcddac", times, strict=True)]
+    envelopes = table(spark, "envelopes", rows)
+    gaps = {tuple(r) for r in health.delivery_gaps(envelopes, dt.timedelta(minutes=30)).collect()}
+    at = lambda t: ts(f"2024-01-02 {t}")
+    assert gaps == {(at("10:59"), at("11:30")), (at("11:30"), at("13:00"))}
+    assert [tuple(r) for r in health.delivery_repeats(envelopes).collect()] == [(dt.date(2024, 1, 2), 4, 3, 2, 7)]
+    assert health.delivery_gaps(envelopes.limit(0), dt.timedelta(minutes=30)).count() == 0
