@@ -46,9 +46,9 @@ def records_of_people(people: DataFrame, applicants: DataFrame, deliveries: Data
     wanted = people.select(F.col("email").alias("person"))
     theirs = lambda rows: rows.withColumn("person", candidate_key(F.col("email"))).join(wanted, "person")
     applied, sent = theirs(applicants.select("applicant_id", "email", "resume_path")), theirs(deliveries)
-    files = resume_files.select("path", "resume_url")
-    by_path = applied.join(files, applied.resume_path == files.path)
-    by_url = sent.select("person", "resume_url").join(files, "resume_url")
+    # Repeated rows would multiply in the joins.
+    by_path = applied.select("person", F.col("resume_path").alias("path")).distinct().join(resume_files.select("path").distinct(), "path")
+    by_url = sent.select("person", "resume_url").distinct().join(resume_files.select("path", "resume_url").distinct(), "resume_url")
     found = record(applied, "applicants", "applicant_id").unionByName(record(sent, "envelopes", "envelope_id")).unionByName(
         record(by_path, "resume_files", "path")).unionByName(record(by_url, "resume_files", "path"))
     return found.withColumnRenamed("person", "email").distinct()

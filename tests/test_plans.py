@@ -1,6 +1,9 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+from hireflow.operators.reports import candidate_key
 from hireflow.plans import runs
+from hireflow.sources.payloads import decode_applications
+from tests.helpers import table
 
 
 def plan_of(df) -> str:
@@ -29,3 +32,9 @@ def test_distinct_candidates_shuffle_one_partial_sketch_per_company(spark, sf):
     plan = plan_of(runs.unique_candidates_approx(spark, sf))
     assert "keys=[company" in plan and "partial_hll_sketch_agg" in plan
     assert "hll_union_agg" not in plan
+
+
+def test_conditions_on_decoded_fields_do_not_repeat_the_parsing(spark):
+    decoded = decode_applications(table(spark, "envelopes", []))
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    assert 0 < parses(decoded.where(candidate_key(decoded.email).isNotNull())) == parses(decoded)
