@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from hireflow.llm.source_mix import mix_sources, mixed_documents, source_targets
 from hireflow.llm.steps import running_total, saved
-from hireflow.llm.token_files import read_token_ids, token_file_index, tokenized, write_token_files
+from hireflow.llm.token_files import Encoder, read_token_ids, token_file_index, tokenized, write_token_files
 from hireflow.sources.storage import new_folder
 
 DOCS = "doc_id long, text string"
@@ -40,6 +40,19 @@ def test_files_hold_what_the_tokenizer_gives(spark, vocabulary):
     assert {r.doc_id: r.ids for r in read_token_ids(spark, folder, some).collect()} == {i: ids[i].tolist() for i in some[:2]}
 
 
+def test_words_are_encoded_once(vocabulary):
+    """Also when there are many, with or without a mark behind them."""
+    with open(vocabulary, "rb") as f:
+        encoder = Encoder(f.read())
+    rng = random.Random(3)
+    texts = ["".join(f" {''.join(rng.choices('aeinorstéÜ', k=9))}{rng.choice(['', '', ',', '.', '?!', "'s"])}" for _ in range(1000)) for _ in range(250)]
+    first, learned = encoder.encode(texts), []
+    encoder._learn = learned.extend
+    assert encoder.encode(texts) == first and not learned
+    plain = Tokenizer.from_file(vocabulary)
+    assert first[:20] == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts[:20]]
+
+
 def test_token_files_of_odd_tables(spark, vocabulary):
     assert tokenized(spark.createDataFrame([], DOCS), vocabulary, 2).count() == 0
     odd = spark.createDataFrame([(1, "a b", 1), (1, "a b", 2), (None, "c", 3)], f"{DOCS}, n_tokens long")
