@@ -53,6 +53,25 @@ def test_words_are_encoded_once(vocabulary):
     assert first[:20] == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts[:20]]
 
 
+def test_plain_pieces_need_no_search_for_words(vocabulary):
+    """Letters, digits, marks and single line breaks go to the model as they are."""
+    plain = Tokenizer.from_file(vocabulary)
+    encoder = Encoder(plain.to_str().encode())
+    rng = random.Random(5)
+    pieces = [" " + "\n".join("".join(rng.choices("theionÉß019.,$&!", k=rng.randint(1, 9))) for _ in range(rng.randint(1, 3))) for _ in range(5000)]
+    searched, search = [], encoder.tokenizer
+    encoder.tokenizer = type("Search", (), {"encode_batch_fast": lambda _, texts, **options: searched.extend(texts) or search.encode_batch_fast(texts, **options)})()
+    assert encoder.encode(["".join(pieces)]) == [np.array(plain.encode("".join(pieces), add_special_tokens=False).ids, "<u4").tobytes()]
+    assert not "".join(searched)
+
+
+def test_added_tokens_inside_words_are_found(vocabulary):
+    plain = Tokenizer.from_file(vocabulary)
+    plain.add_tokens(["ionth"])
+    text = "the nationthe, ionth1 and\nionthe"
+    assert Encoder(plain.to_str().encode()).encode([text]) == [np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_token_files_of_odd_tables(spark, vocabulary):
     assert tokenized(spark.createDataFrame([], DOCS), vocabulary, 2).count() == 0
     odd = spark.createDataFrame([(1, "a b", 1), (1, "a b", 2), (None, "c", 3)], f"{DOCS}, n_tokens long")
