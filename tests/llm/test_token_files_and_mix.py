@@ -53,6 +53,18 @@ def test_words_are_encoded_once(vocabulary):
     assert first[:20] == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts[:20]]
 
 
+def test_common_words_outlast_a_full_table(vocabulary, monkeypatch):
+    """Words that keep occurring are encoded once, however many others come between."""
+    monkeypatch.setattr("hireflow.llm.token_files.KEPT_CHARS", 5000)
+    with open(vocabulary, "rb") as f:
+        encoder = Encoder(f.read())
+    rng, learned, learn = random.Random(8), [], encoder._learn
+    encoder._learn = lambda new: (learned.extend(new), learn(new))
+    for _ in range(50):
+        encoder.encode([" common words stay" + "".join(f" {''.join(rng.choices('aeinorst', k=12))}" for _ in range(100))])
+    assert len(encoder.pieces) < 1000 and learned.count(" common") == learned.count(" words") == 1
+
+
 def test_plain_pieces_need_no_search_for_words(vocabulary):
     """Letters, digits, marks and single line breaks go to the model as they are."""
     plain = Tokenizer.from_file(vocabulary)
