@@ -3,11 +3,13 @@
 import hashlib
 import random
 from collections import Counter
+from glob import glob
 from itertools import combinations
 
 from hireflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from hireflow.llm.repeated_text import repeated_text_digest, without_repeated_text
 from hireflow.operators.components import components
+from hireflow.sources.storage import shared_dir
 
 DOCS = "doc_id long, text string"
 
@@ -37,6 +39,15 @@ def test_repeated_text_equals_a_count_of_all_strings(spark):
     assert got == repeats(rows, 200)
 
 
+def test_only_tables_that_the_result_needs_stay(spark):
+    """Found ranges of four rounds and the texts they lie in; the ranges looked at go as soon as they are judged."""
+    tables = lambda: set(glob(f"{shared_dir(spark).removeprefix('file:')}/hireflow/repeated-text/*"))
+    before, text = tables(), "".join(random.Random(2).choices("abcdef ", k=900))
+    docs = spark.createDataFrame([(1, text), (2, text[100:700]), (3, text[:300])], DOCS)
+    got = {r.doc_id: r.n_removed for r in repeated_text_digest(docs, 400).collect()}
+    assert got == {1: 600, 2: 600, 3: 0} and len(tables() - before) == 5
+
+
 def test_repeated_rows_are_copies_of_each_other(spark):
     text = "".join(random.Random(1).choice("abcdef ") for _ in range(500))
     docs = spark.createDataFrame([(1, text, 7), (1, text, 8), (None, "once", 9)], f"{DOCS}, row long")
